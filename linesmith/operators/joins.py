@@ -1,0 +1,30 @@
+"""Joins against dimension tables with a checked broadcast bound."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is replicated to every executor.
+DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its counted size is within bound.
+
+    The row count is taken first (a distributed count, nothing collected), so
+    the replicated side has a proven size.  Beyond the bound the join is a
+    shuffle sort-merge join, where adaptive execution splits partitions
+    of hot keys.
+    """
+    if dim.count() <= row_limit:
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)
