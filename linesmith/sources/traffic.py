@@ -29,23 +29,27 @@ def report_millis(first_field: Column) -> Column:
 
 
 def parse_traffic(raw: DataFrame) -> DataFrame:
-    """One typed row per input line, with ``usable`` when subscriber and all four counts parse."""
-    f = split_keep_all(F.col("line"), "\t")
-    counts = {name: strict_long(field(f, i)) for i, name in
-              ((6, "up_packets"), (7, "down_packets"), (8, "up_bytes"), (9, "down_bytes"))}
-    msisdn = field(f, 1)
-    usable = msisdn.isNotNull()
-    for c in counts.values():
-        usable = usable & c.isNotNull()
-    return raw.select(
+    """One typed row per input line, with ``usable`` when subscriber and all four counts parse.
+
+    Staged projections: the line is split once, then fields are typed.
+    """
+    split = raw.select("source_file", split_keep_all(F.col("line"), "\t").alias("_f"))
+    f = F.col("_f")
+    typed = split.select(
         "source_file",
         F.timestamp_millis(report_millis(field(f, 0))).alias("report_time"),
-        msisdn.alias("msisdn"),
+        field(f, 1).alias("msisdn"),
         field(f, 2).alias("ap"),
         field(f, 3).alias("client_mac"),
         field(f, 4).alias("host"),
         field(f, 5).alias("category"),
-        *[c.alias(n) for n, c in counts.items()],
+        strict_long(field(f, 6)).alias("up_packets"),
+        strict_long(field(f, 7)).alias("down_packets"),
+        strict_long(field(f, 8)).alias("up_bytes"),
+        strict_long(field(f, 9)).alias("down_bytes"),
         field(f, 10).alias("http_status"),
-        usable.alias("usable"),
     )
+    usable = F.col("msisdn").isNotNull()
+    for c in ("up_packets", "down_packets", "up_bytes", "down_bytes"):
+        usable = usable & F.col(c).isNotNull()
+    return typed.withColumn("usable", usable)

@@ -51,48 +51,45 @@ def is_good_quality(code: Column) -> Column:
     return F.coalesce(code.isin(*GOOD_QUALITY_CODES), F.lit(False))
 
 
-def observation_fields(line_col: str = "line") -> dict[str, Column]:
-    """Named expressions that type one weather line (carriage return already dropped)."""
-    line = F.col(line_col)
-    sign = line.substr(88, 1)
-    digits = line.substr(89, 4)
-    malformed = (F.length(line) < 93) | ~sign.isin("+", "-") | ~all_digits(digits, 4)
-    value = F.when(sign == "-", -digits.cast("int")).otherwise(digits.cast("int"))
-    quality = char_at(line, 93)
-    status = (
-        F.when(malformed, F.lit("malformed"))
-        .when(value == MISSING_TEMPERATURE, F.lit("missing"))
-        .when(~is_good_quality(quality), F.lit("bad_quality"))
-        .otherwise(F.lit("valid"))
-    )
-    in_range = F.length(line) >= 15
-    return {
-        "station_id": _station_id(line),
-        "usaf": F.when(in_range, line.substr(5, 6)),
-        "wban": F.when(in_range, line.substr(11, 5)),
-        "obs_time": compact_minute_utc(line.substr(16, 12)),
-        "year": year_of(line),
-        "temperature": F.when(status.isin("valid", "bad_quality"), value),
-        "quality": quality,
-        "status": status,
-    }
-
-
 def parse_observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
     """Type raw weather lines into observations, one status per line (no deduplication).
 
     ``status`` is ``malformed`` (shorter than 93 characters, no sign at 88 or
     non-digits at 89-92), ``missing`` (+9999), ``bad_quality`` (code at 93 not
     0, 1, 4, 5 or 9) or ``valid``; ``temperature`` is set for the last two.
-    Only the requested columns are computed, so the scan reads no more than
-    it needs.
+    Projections are staged so each piece is computed once per row, and
+    only the requested columns are kept, so the scan reads no more than it
+    needs.
     """
-    clean = raw.select(*[c for c in raw.columns if c != "line"], drop_trailing_cr(F.col("line")).alias("line"))
-    fields = observation_fields("line")
-    out = []
-    for name in columns:
-        out.append(fields[name].alias(name) if name in fields else F.col(name))
-    return clean.select(*out)
+    keep = [c for c in raw.columns if c != "line"]
+    clean = raw.select(*keep, drop_trailing_cr(F.col("line")).alias("line"))
+    line = F.col("line")
+    sign = line.substr(88, 1)
+    digits = line.substr(89, 4)
+    in_range = F.length(line) >= 15
+    stage = clean.select(
+        *keep,
+        "line",
+        ((F.length(line) < 93) | ~sign.isin("+", "-") | ~all_digits(digits, 4)).alias("_malformed"),
+        F.when(sign == "-", -digits.try_cast("int")).otherwise(digits.try_cast("int")).alias("_value"),
+        char_at(line, 93).alias("quality"),
+        _station_id(line).alias("station_id"),
+        F.when(in_range, line.substr(5, 6)).alias("usaf"),
+        F.when(in_range, line.substr(11, 5)).alias("wban"),
+        compact_minute_utc(line.substr(16, 12)).alias("obs_time"),
+        year_of(line).alias("year"),
+    )
+    status = (
+        F.when(F.col("_malformed"), F.lit("malformed"))
+        .when(F.col("_value") == MISSING_TEMPERATURE, F.lit("missing"))
+        .when(~is_good_quality(F.col("quality")), F.lit("bad_quality"))
+        .otherwise(F.lit("valid"))
+    )
+    typed = stage.withColumn("status", status)
+    typed = typed.withColumn(
+        "temperature", F.when(F.col("status").isin("valid", "bad_quality"), F.col("_value"))
+    )
+    return typed.select(*columns)
 
 
 def distinct_lines(df: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
