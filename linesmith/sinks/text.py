@@ -58,3 +58,23 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
         else:
             cols.append(F.when(raw != "", raw).try_cast(fld.dataType).alias(fld.name))
     return read_lines(spark, path).select(*cols)
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Read written text files back as (part, position_in_part, value), in file order.
+
+    ``part`` is the task number in the file name.  The position within a
+    file comes from the split's start offset and the read order inside the
+    split; a distributed prefix count numbers the rows, so large files
+    never gather in one task.
+    """
+    from linesmith.operators.ordering import segmented_prefix_sum
+
+    lines = read_lines(spark, path).select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int").alias("part"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        "value",
+    )
+    numbered = segmented_prefix_sum(lines, ["part"], F.col("_block"), [F.col("_seq")], F.lit(1), "position_in_part")
+    return numbered.select("part", (F.col("position_in_part") + 1).alias("position_in_part"), "value")
