@@ -69,3 +69,30 @@ def latest_wins(df: DataFrame, key: Sequence[str], order: Sequence[str], values:
     """
     best = F.max_by(F.struct(*values), F.struct(*order))
     return df.groupBy(*key).agg(best.alias("_w")).select(*key, *[F.col(f"_w.{v}").alias(v) for v in values])
+
+
+def replace_keys_for_batch(batch: DataFrame, root: str, key: Sequence[str], batch_id: int, schema: StructType | str) -> None:
+    """Fold one micro-batch of absolute per-key values into the table as version ``batch_id + 1``.
+
+    Rows of the batch replace the table's rows with the same key; other
+    rows are kept.  A batch whose version is already committed is skipped,
+    and an interrupted attempt is overwritten, so replaying a batch after a
+    restart changes nothing.
+    """
+    spark = batch.sparkSession
+    version = batch_id + 1
+    versions = committed_versions(spark, root)
+    if version in versions:
+        return
+    earlier = [v for v in versions if v < version]
+    cols = batch.columns
+    if earlier:
+        old = spark.read.schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).parquet(
+            f"{root}/{_VERSION_PREFIX}{earlier[-1]:08d}"
+        )
+        merged = old.join(batch.select(*key), list(key), "left_anti").select(*cols).unionByName(batch)
+    else:
+        merged = batch
+    merged.repartitionByRange(*key).sortWithinPartitions(*key).write.mode("overwrite").parquet(
+        f"{root}/{_VERSION_PREFIX}{version:08d}"
+    )
