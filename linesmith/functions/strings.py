@@ -37,22 +37,34 @@ def is_blank(c: Column) -> Column:
     return c.rlike(rf"^{_LOW_CHARS}*\z")
 
 
-_INTEGER = r"^[+-]?[0-9]+\z"
+_DIGITS = "0123456789"
+
+
+def only_digits(c: Column) -> Column:
+    """True when the text is non-empty and made only of ASCII digits (no regular expression)."""
+    return (F.length(c) > 0) & (F.translate(c, _DIGITS, "") == "")
+
+
+def is_integer_text(c: Column) -> Column:
+    """An optional ``+``/``-`` sign followed by one or more ASCII digits, nothing else."""
+    signed = c.startswith("+") | c.startswith("-")
+    body = F.when(signed, c.substr(F.lit(2), F.length(c))).otherwise(c)
+    return only_digits(body)
 
 
 def strict_long(c: Column) -> Column:
     """Optional sign then ASCII digits, within signed 64 bits; anything else is NULL."""
-    return F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
+    return F.when(is_integer_text(c), c.try_cast("bigint"))
 
 
 def strict_int(c: Column) -> Column:
     """Optional sign then ASCII digits, within signed 32 bits; anything else is NULL."""
-    return F.when(c.rlike(_INTEGER), c.try_cast("int"))
+    return F.when(is_integer_text(c), c.try_cast("int"))
 
 
 def all_digits(c: Column, n: int) -> Column:
     """True when the text is exactly ``n`` ASCII digits."""
-    return c.rlike(rf"^[0-9]{{{n}}}\z")
+    return (F.length(c) == n) & (F.translate(c, _DIGITS, "") == "")
 
 
 def split_dropping_trailing(c: Column, sep: str) -> Column:

@@ -51,34 +51,53 @@ def is_good_quality(code: Column) -> Column:
     return F.coalesce(code.isin(*GOOD_QUALITY_CODES), F.lit(False))
 
 
+# Every fixed field lies in the first 93 characters of a record.
+_HEAD = 93
+
+
+def _typed_stage(raw: DataFrame, keep_line: bool) -> DataFrame:
+    """Cut the fixed fields out of the 93-character head of each line.
+
+    Character positions in a UTF-8 string are found by walking it, and the
+    optional remarks after position 105 can run to a thousand characters,
+    so every field is cut from the short head instead of the whole line.
+    """
+    keep = [c for c in raw.columns if c != "line"]
+    clean = drop_trailing_cr(F.col("line"))
+    head_stage = raw.select(*keep, *([clean.alias("line")] if keep_line else []), clean.substr(1, _HEAD).alias("_head"))
+    head = F.col("_head")
+    sign = head.substr(88, 1)
+    digits = head.substr(89, 4)
+    full = F.length(head) == _HEAD
+    in_range = F.length(head) >= 15
+    return head_stage.select(
+        *keep,
+        *(["line"] if keep_line else []),
+        (~full | ~sign.isin("+", "-") | ~all_digits(digits, 4)).alias("_malformed"),
+        F.when(sign == "-", -digits.try_cast("int")).otherwise(digits.try_cast("int")).alias("_value"),
+        F.when(full, head.substr(93, 1)).alias("quality"),
+        _station_id(head).alias("station_id"),
+        F.when(in_range, head.substr(5, 6)).alias("usaf"),
+        F.when(in_range, head.substr(11, 5)).alias("wban"),
+        compact_minute_utc(head.substr(16, 12)).alias("obs_time"),
+        year_of(head).alias("year"),
+    )
+
+
+def _is_valid() -> Column:
+    return ~F.col("_malformed") & (F.col("_value") != MISSING_TEMPERATURE) & is_good_quality(F.col("quality"))
+
+
 def parse_observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
     """Type raw weather lines into observations, one status per line (no deduplication).
 
     ``status`` is ``malformed`` (shorter than 93 characters, no sign at 88 or
     non-digits at 89-92), ``missing`` (+9999), ``bad_quality`` (code at 93 not
     0, 1, 4, 5 or 9) or ``valid``; ``temperature`` is set for the last two.
-    Projections are staged so each piece is computed once per row, and
-    only the requested columns are kept, so the scan reads no more than it
+    Only the requested columns are kept, so the scan reads no more than it
     needs.
     """
-    keep = [c for c in raw.columns if c != "line"]
-    clean = raw.select(*keep, drop_trailing_cr(F.col("line")).alias("line"))
-    line = F.col("line")
-    sign = line.substr(88, 1)
-    digits = line.substr(89, 4)
-    in_range = F.length(line) >= 15
-    stage = clean.select(
-        *keep,
-        "line",
-        ((F.length(line) < 93) | ~sign.isin("+", "-") | ~all_digits(digits, 4)).alias("_malformed"),
-        F.when(sign == "-", -digits.try_cast("int")).otherwise(digits.try_cast("int")).alias("_value"),
-        char_at(line, 93).alias("quality"),
-        _station_id(line).alias("station_id"),
-        F.when(in_range, line.substr(5, 6)).alias("usaf"),
-        F.when(in_range, line.substr(11, 5)).alias("wban"),
-        compact_minute_utc(line.substr(16, 12)).alias("obs_time"),
-        year_of(line).alias("year"),
-    )
+    stage = _typed_stage(raw, keep_line="line" in columns)
     status = (
         F.when(F.col("_malformed"), F.lit("malformed"))
         .when(F.col("_value") == MISSING_TEMPERATURE, F.lit("missing"))
@@ -111,21 +130,26 @@ def observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -
     return distinct_lines(parse_observations(raw, cols)).select(*columns)
 
 
-def valid_readings(raw: DataFrame, columns: Sequence[str] = ("source_file", "line_no", "station_id", "year", "obs_time", "temperature", "quality"), dedupe: bool = True) -> DataFrame:
+def valid_readings(
+    raw: DataFrame,
+    columns: Sequence[str] = ("source_file", "line_no", "station_id", "year", "obs_time", "temperature", "quality"),
+    dedupe: bool = True,
+) -> DataFrame:
     """Rows whose status is valid.
 
+    The validity test is a plain predicate over the cut fields, so the
+    filter that Catalyst pushes next to the scan stays cheap.
     ``dedupe=False`` skips the line-key shuffle; only aggregates that are
     unchanged by copies of a line (maximum, minimum, distinct sets) may use it.
     """
-    cols = list(dict.fromkeys([*columns, "status"]))
+    cols = list(columns)
     if dedupe:
-        for k in LINE_KEY:
-            if k not in cols:
-                cols.append(k)
-    parsed = parse_observations(raw, cols).where(F.col("status") == "valid")
+        cols += [k for k in LINE_KEY if k not in cols]
+    stage = _typed_stage(raw, keep_line="line" in cols).where(_is_valid())
+    out = stage.withColumn("temperature", F.col("_value")).withColumn("status", F.lit("valid")).select(*cols)
     if dedupe:
-        parsed = distinct_lines(parsed)
-    return parsed.select(*columns)
+        out = distinct_lines(out)
+    return out.select(*columns)
 
 
 # ---------------------------------------------------------------- stations
