@@ -25,12 +25,19 @@ def listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listener_pairs(parsed: DataFrame) -> DataFrame:
-    """(track_id, user_id) of every real listen."""
-    return parsed.where(F.col("listen_status") == "listen").select("track_id", "user_id")
+    """Distinct (track_id, user_id) of real listens.
+
+    Written as a grouping whose filter reads an aggregate flag: a filter on
+    the parsed columns themselves would be pushed under the parsing
+    projection and re-parse each line once per reference.
+    """
+    is_listen = F.col("listen_status") == "listen"
+    grouped = parsed.groupBy("track_id", "user_id").agg(F.max(is_listen).alias("_listen"))
+    return grouped.where(F.col("_listen")).select("track_id", "user_id")
 
 
 def unique_listeners_of(parsed: DataFrame) -> DataFrame:
-    return listener_pairs(parsed).groupBy("track_id").agg(F.count_distinct("user_id").alias("listeners"))
+    return listener_pairs(parsed).groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
 
 
 def unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +86,17 @@ UNIQUE_LISTENERS_SQL = LISTENS_SQL + "SELECT * FROM unique_listeners"
 
 
 def track_totals_of(parsed: DataFrame) -> DataFrame:
-    valid = parsed.where(F.col("sum_valid"))
-    return valid.groupBy("track_id").agg(
-        F.sum("scrobbles").alias("scrobbles"), F.sum("radio").alias("radio_plays"), F.sum("skip").alias("skips")
-    ).select(
+    """Per-track sums over sum-valid lines, as conditional sums with a presence flag."""
+    valid_sum = F.col("sum_valid")
+
+    def total(c):
+        return F.sum(F.when(valid_sum, F.col(c).cast("bigint")))
+
+    agg = parsed.groupBy("track_id").agg(
+        total("scrobbles").alias("scrobbles"), total("radio").alias("radio_plays"), total("skip").alias("skips"),
+        F.max(valid_sum).alias("_present"),
+    )
+    return agg.where(F.col("_present")).select(
         "track_id", (F.col("scrobbles") + F.col("radio_plays")).alias("plays"), "scrobbles", "radio_plays", "skips"
     )
 
@@ -96,21 +110,25 @@ TRACK_TOTALS_SQL = LISTENS_SQL + "SELECT * FROM track_totals"
 
 
 def track_statistics_of(parsed: DataFrame) -> DataFrame:
-    """Both branches in one aggregate; each branch applies its own validity rule."""
+    """Both branches in one aggregate; each branch applies its own validity rule.
+
+    Conditions live inside the aggregates and a presence flag filters the
+    grouped rows, so every line is parsed once.
+    """
     is_listen = F.col("listen_status") == "listen"
     valid_sum = F.col("sum_valid")
-    rows = parsed.where(is_listen | valid_sum)
 
     def total(c):
         return F.coalesce(F.sum(F.when(valid_sum, F.col(c).cast("bigint"))), F.lit(0).cast("bigint"))
 
-    agg = rows.groupBy("track_id").agg(
+    agg = parsed.groupBy("track_id").agg(
         F.count_distinct(F.when(is_listen, F.col("user_id"))).alias("listeners"),
         total("scrobbles").alias("scrobbles"),
         total("radio").alias("radio_plays"),
         total("skip").alias("skips"),
+        F.max(is_listen | valid_sum).alias("_present"),
     )
-    return agg.select(
+    return agg.where(F.col("_present")).select(
         "track_id", "listeners", (F.col("scrobbles") + F.col("radio_plays")).alias("plays"),
         "scrobbles", "radio_plays", "skips",
     )

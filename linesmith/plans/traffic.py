@@ -55,8 +55,17 @@ PARSE_TRAFFIC_RECORDS_SQL = TRAFFIC_SQL + "SELECT * FROM records"
 
 
 def totals_of(records: DataFrame) -> DataFrame:
-    """Per-subscriber sums of usable rows; partial sums fold a hot subscriber map-side."""
-    return records.where(F.col("usable")).groupBy("msisdn").agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
+    """Per-subscriber sums of usable rows; partial sums fold a hot subscriber map-side.
+
+    Usability is applied inside the sums with a presence flag, so each line
+    is split and typed once (a row filter would be re-evaluated under the
+    parsing projection).
+    """
+    usable = F.col("usable")
+    agg = records.groupBy("msisdn").agg(
+        *[F.sum(F.when(usable, F.col(c))).alias(c) for c in TOTAL_COLUMNS], F.max(usable).alias("_present")
+    )
+    return agg.where(F.col("_present")).select("msisdn", *TOTAL_COLUMNS)
 
 
 def traffic_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

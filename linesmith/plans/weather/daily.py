@@ -13,8 +13,8 @@ from linesmith.sources import weather as wx
 
 def daily_max(raw: DataFrame) -> DataFrame:
     """Largest valid reading per station and real calendar day (positions 16-23)."""
-    typed = wx.parse_observations(raw, ["station_id", "temperature", "status", "line"])
-    dated = typed.where(F.col("status") == "valid").select(
+    typed = wx.valid_readings(raw, ["station_id", "temperature", "line"], dedupe=False)
+    dated = typed.select(
         "station_id", compact_date(F.col("line").substr(16, 8)).alias("obs_date"), "temperature"
     )
     return (

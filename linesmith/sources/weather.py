@@ -84,8 +84,22 @@ def _typed_stage(raw: DataFrame, keep_line: bool) -> DataFrame:
     )
 
 
-def _is_valid() -> Column:
-    return ~F.col("_malformed") & (F.col("_value") != MISSING_TEMPERATURE) & is_good_quality(F.col("quality"))
+def is_valid_line(line: Column) -> Column:
+    """Validity read straight off the raw line (before its carriage return is dropped).
+
+    Written on the raw column alone, so when Catalyst places the filter at
+    the scan it copies nothing but column reads: positions 88-93 are the
+    same in the raw and the cleaned line whenever the cleaned line has 93
+    characters.
+    """
+    cleaned_length = F.length(line) - F.when(line.endswith("\r"), 1).otherwise(0)
+    return (
+        (cleaned_length >= 93)
+        & line.substr(88, 1).isin("+", "-")
+        & all_digits(line.substr(89, 4), 4)
+        & (line.substr(88, 5) != "+9999")
+        & line.substr(93, 1).isin(*GOOD_QUALITY_CODES)
+    )
 
 
 def parse_observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
@@ -137,15 +151,14 @@ def valid_readings(
 ) -> DataFrame:
     """Rows whose status is valid.
 
-    The validity test is a plain predicate over the cut fields, so the
-    filter that Catalyst pushes next to the scan stays cheap.
+    The validity test runs on the raw line before any field is cut.
     ``dedupe=False`` skips the line-key shuffle; only aggregates that are
     unchanged by copies of a line (maximum, minimum, distinct sets) may use it.
     """
     cols = list(columns)
     if dedupe:
         cols += [k for k in LINE_KEY if k not in cols]
-    stage = _typed_stage(raw, keep_line="line" in cols).where(_is_valid())
+    stage = _typed_stage(raw.where(is_valid_line(F.col("line"))), keep_line="line" in cols)
     out = stage.withColumn("temperature", F.col("_value")).withColumn("status", F.lit("valid")).select(*cols)
     if dedupe:
         out = distinct_lines(out)

@@ -52,9 +52,7 @@ def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, root:
     """
     root = root or work_path(spark, "streaming_yearly_max")
     lines = read_stream(spark, data_dir, "weather_lines")
-    readings = wx.parse_observations(lines, ["year", "temperature", "status"]).where(
-        (F.col("status") == "valid") & F.col("year").isNotNull()
-    )
+    readings = wx.valid_readings(lines, ["year", "temperature"], dedupe=False).where(F.col("year").isNotNull())
     yearly = readings.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
     _run(yearly, f"{root}/checkpoint", _keyed_sink(f"{root}/result", ["year"], YEAR_MAX_SCHEMA))
     return read_table(spark, f"{root}/result", YEAR_MAX_SCHEMA)
