@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesmith.operators.joins import join_dimension
 
 
 def segmented_prefix_sum(
@@ -38,7 +37,10 @@ def segmented_prefix_sum(
     sizes = keyed.groupBy(*group, "_chunk").agg(F.sum("_value").alias("_total"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, "_chunk", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    joined = join_dimension(local, offsets, [*group, "_chunk"], "inner")
+    # The offset table has one row per chunk.  It is joined without a hint:
+    # adaptive execution measures it after it is built and replicates it
+    # only when it is actually small, otherwise the join stays a shuffle.
+    joined = local.join(offsets, [*group, "_chunk"], "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_chunk", "_value", "_local", "_offset"
     )

@@ -79,10 +79,11 @@ def sort_by_temperature_total(spark: SparkSession, data_dir: str, n: int = 8, ou
     )
     path = write_delimited(laid, output_or_scratch(spark, output, "sort_total"))
     back = _read_sorted_parts(spark, path)
-    global_pos = segmented_prefix_sum(
-        back, [], F.col("part"), [F.col("position_in_part")], F.lit(1), "global_position"
-    )
-    return global_pos.withColumn("global_position", F.col("global_position") + 1)
+    sizes = back.groupBy("part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = back.join(F.broadcast(offsets), "part")
+    return numbered.withColumn("global_position", F.col("_offset") + F.col("position_in_part")).drop("_offset")
 
 
 def sampled_sort_boundaries(
