@@ -1,4 +1,12 @@
-"""Jobs that fold new input batches, one at a time, into stored results."""
+"""Jobs that fold new input batches into stored results, each batch exactly once.
+
+Pending batches are found from the completion markers; all of them are
+folded in one distributed job (each batch's contribution kept apart where
+later steps need it), and only then marked.  Folding several pending
+batches together gives the same stored result as folding them one after
+another, in any order, so a run that applies one batch and a run that
+applies a thousand are the same code path.
+"""
 
 from __future__ import annotations
 
@@ -7,90 +15,116 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.operators.incremental import batch_id, is_applied, mark_applied
+from linesmith.operators.incremental import is_applied, mark_applied
 from linesmith.operators.keyed import committed_versions, read_table, write_version
-from linesmith.plans.listening import STATS_COLUMNS, listener_pairs
+from linesmith.plans.listening import STATS_COLUMNS
 from linesmith.session import work_path
 from linesmith.sources import weather as wx
 from linesmith.sources.listening import parse_listens
 from linesmith.sources.tables import read_raw
 
 YEAR_MAX_SCHEMA = "year int, max_temperature int"
+STATS_SCHEMA = "track_id int, listeners bigint, plays bigint, scrobbles bigint, radio_plays bigint, skips bigint"
 
 
-def load_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """The distinct load folders (second path segment of source_file) of the weather lines.
+def _load_of(source_file):
+    return F.split(source_file, "/").getItem(1)
 
-    Only the folder names reach the driver, never the lines.
-    """
-    seg = F.split(F.col("source_file"), "/").getItem(1)
-    rows = read_raw(spark, data_dir, "weather_lines").select(seg.alias("load")).where(F.col("load").isNotNull()).distinct()
-    return sorted(r.load for r in rows.collect())
+
+def load_folders(spark: SparkSession, data_dir: str) -> list[str]:
+    """The distinct load folders (second path segment of source_file); only names reach the driver."""
+    rows = read_raw(spark, data_dir, "weather_lines").select(_load_of(F.col("source_file")).alias("load"))
+    return sorted(r.load for r in rows.where(F.col("load").isNotNull()).distinct().collect())
 
 
 def merge_year_max(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per year the larger of the stored and the batch maximum; repeating a merge changes nothing."""
-    both = stored.unionByName(batch)
-    return both.groupBy("year").agg(F.max("max_temperature").alias("max_temperature"))
-
-
-def apply_weather_load(spark: SparkSession, data_dir: str, root: str, load: str) -> bool:
-    """Merge one load folder's yearly maxima into the stored result; False when it was applied before."""
-    if is_applied(spark, root, load):
-        return False
-    lines = read_raw(spark, data_dir, "weather_lines")
-    in_load = lines.where(F.split(F.col("source_file"), "/").getItem(1) == load)
-    readings = wx.valid_readings(in_load, ["year", "temperature"], dedupe=False).where(F.col("year").isNotNull())
+    """Per year the larger of the stored and the new maximum; repeating a merge changes nothing."""
+    return stored.unionByName(batch).groupBy("year").agg(F.max("max_temperature").alias("max_temperature"))
+
+
+def apply_weather_loads(spark: SparkSession, data_dir: str, root: str, loads: Iterable[str]) -> list[str]:
+    """Merge the yearly maxima of every not-yet-applied load folder into the stored result.
+
+    Returns the loads applied by this call.  A stop before the markers are
+    written only means the same maxima are merged again, which changes nothing.
+    """
+    pending = sorted({ld for ld in loads if not is_applied(spark, root, ld)})
+    if not pending:
+        return []
+    lines = read_raw(spark, data_dir, "weather_lines").where(_load_of(F.col("source_file")).isin(pending))
+    readings = wx.valid_readings(lines, ["year", "temperature"], dedupe=False).where(F.col("year").isNotNull())
     batch = readings.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
     stored = read_table(spark, f"{root}/result", YEAR_MAX_SCHEMA)
     write_version(merge_year_max(stored, batch), f"{root}/result", ["year"])
-    mark_applied(spark, root, load)
-    return True
+    for ld in pending:
+        mark_applied(spark, root, ld)
+    return pending
 
 
 def incremental_max_temperature_by_year(
     spark: SparkSession, data_dir: str, root: str | None = None, loads: Iterable[str] | None = None
 ) -> DataFrame:
-    """Fold load folders one after another into a stored per-year maximum; return the stored result."""
+    """Fold load folders into a stored per-year maximum and return the stored result.
+
+    ``loads`` picks the batches to apply now (default: every load folder).
+    """
     root = root or work_path(spark, "incremental_yearly_max")
-    for load in (loads if loads is not None else load_folders(spark, data_dir)):
-        apply_weather_load(spark, data_dir, root, load)
+    apply_weather_loads(spark, data_dir, root, loads if loads is not None else load_folders(spark, data_dir))
     return read_table(spark, f"{root}/result", YEAR_MAX_SCHEMA)
 
 
 def listen_files(spark: SparkSession, data_dir: str) -> list[str]:
-    """The distinct listening files (batch names); only names reach the driver."""
+    """The distinct listening files (the batch names); only names reach the driver."""
     rows = read_raw(spark, data_dir, "listen_lines").select("source_file").distinct()
     return sorted(r.source_file for r in rows.collect())
 
 
-def apply_listen_file(spark: SparkSession, data_dir: str, root: str, name: str) -> bool:
-    """Store one file's listener pairs and sums as its own delta, then recompute the stored statistics.
+def _batch_col(source_file):
+    return F.sha2(source_file, 256).substr(1, 32)
+
+
+def apply_listen_files(spark: SparkSession, data_dir: str, root: str, files: Iterable[str]) -> list[str]:
+    """Store each pending file's listener pairs and sums as its own delta, then refresh the statistics.
 
-    Deltas are overwritten in place on a repeat, so a batch interrupted
-    before its marker is simply redone.
+    Deltas are written per batch with dynamic partition overwrite, so a
+    batch redone after a stop replaces exactly its own delta.
     """
-    if is_applied(spark, root, name):
-        return False
-    parsed = parse_listens(read_raw(spark, data_dir, "listen_lines").where(F.col("source_file") == name))
-    bid = batch_id(name)
-    listener_pairs(parsed).distinct().write.mode("overwrite").parquet(f"{root}/pairs/batch={bid}")
-    sums = parsed.where(F.col("sum_valid")).groupBy("track_id").agg(
-        F.sum(F.col("scrobbles").cast("bigint")).alias("scrobbles"),
-        F.sum(F.col("radio").cast("bigint")).alias("radio_plays"),
-        F.sum(F.col("skip").cast("bigint")).alias("skips"),
+    pending = sorted({f for f in files if not is_applied(spark, root, f)})
+    if not pending:
+        return []
+    raw = read_raw(spark, data_dir, "listen_lines").where(F.col("source_file").isin(pending))
+    parsed = parse_listens(raw).withColumn("batch", _batch_col(F.col("source_file")))
+    is_listen = F.col("listen_status") == "listen"
+    pairs = (
+        parsed.groupBy("batch", "track_id", "user_id").agg(F.max(is_listen).alias("_listen"))
+        .where(F.col("_listen")).select("batch", "track_id", "user_id")
+    )
+    valid_sum = F.col("sum_valid")
+
+    def total(c):
+        return F.sum(F.when(valid_sum, F.col(c).cast("bigint")))
+
+    sums = (
+        parsed.groupBy("batch", "track_id")
+        .agg(total("scrobbles").alias("scrobbles"), total("radio").alias("radio_plays"), total("skip").alias("skips"),
+             F.max(valid_sum).alias("_present"))
+        .where(F.col("_present")).drop("_present")
     )
-    sums.write.mode("overwrite").parquet(f"{root}/sums/batch={bid}")
+    for name, df in (("pairs", pairs), ("sums", sums)):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+            f"{root}/{name}"
+        )
     write_version(stats_from_deltas(spark, root), f"{root}/stats", ["track_id"])
-    mark_applied(spark, root, name)
-    return True
+    for f in pending:
+        mark_applied(spark, root, f)
+    return pending
 
 
 def stats_from_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Track statistics over every stored delta: distinct listeners across batches, summed totals."""
-    pairs = spark.read.schema("track_id int, user_id int").parquet(f"{root}/pairs")
-    sums = spark.read.schema("track_id int, scrobbles bigint, radio_plays bigint, skips bigint").parquet(f"{root}/sums")
-    listeners = pairs.groupBy("track_id").agg(F.count_distinct("user_id").alias("listeners"))
+    """Track statistics over every stored delta: listeners distinct across batches, totals summed."""
+    pairs = spark.read.parquet(f"{root}/pairs").select("track_id", "user_id")
+    sums = spark.read.parquet(f"{root}/sums").select("track_id", "scrobbles", "radio_plays", "skips")
+    listeners = pairs.distinct().groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
     totals = sums.groupBy("track_id").agg(*[F.sum(c).alias(c) for c in ("scrobbles", "radio_plays", "skips")])
     zero = F.lit(0).cast("bigint")
     joined = listeners.join(totals, "track_id", "full_outer")
@@ -104,18 +138,12 @@ def stats_from_deltas(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-STATS_SCHEMA = "track_id int, listeners bigint, plays bigint, scrobbles bigint, radio_plays bigint, skips bigint"
-
-
 def incremental_track_statistics(
     spark: SparkSession, data_dir: str, root: str | None = None, files: Iterable[str] | None = None
 ) -> DataFrame:
-    """Apply listening files one at a time; return the stored statistics after the last one."""
+    """Apply listening files (default: all) to the stored statistics and return them."""
     root = root or work_path(spark, "incremental_tracks")
-    for name in (files if files is not None else listen_files(spark, data_dir)):
-        apply_listen_file(spark, data_dir, root, name)
+    apply_listen_files(spark, data_dir, root, files if files is not None else listen_files(spark, data_dir))
     if not committed_versions(spark, f"{root}/stats"):
         return spark.createDataFrame([], STATS_SCHEMA)
     return read_table(spark, f"{root}/stats", STATS_SCHEMA).select(*STATS_COLUMNS)
-
-

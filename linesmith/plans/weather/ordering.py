@@ -208,18 +208,27 @@ FROM valid_readings WHERE temperature > 0 ORDER BY temperature, source_file, lin
 """
 
 
+TIE_SALTS = 64
+
+
 def year_temperature_secondary_sort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Valid readings ranked within each year by descending temperature, one file per year.
 
-    Ranks are computed per (year, temperature) chunk with a prefix count
-    over higher temperatures, so no task ranks a whole year; the output
-    places each year in one file sorted by descending temperature.
+    Ranks are computed per chunk of one temperature (split further among
+    ties) with a prefix count over the chunks before it, so no task ranks a
+    whole year; the output places each year in one file sorted by
+    descending temperature, as the layout asks.
     """
     readings = valid(spark, data_dir, ["year", "temperature", "source_file", "line_no"]).where(
         F.col("year").isNotNull()
     )
+    # Chunks are (descending temperature, salt): readings tied on one
+    # temperature are spread over TIE_SALTS chunks, since any order of ties
+    # is a valid ranking, so even one hot (year, temperature) is split.
+    salt = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(TIE_SALTS))
+    chunk = F.struct((-F.col("temperature")).alias("t"), salt.alias("s"))
     ranked = segmented_prefix_sum(
-        readings, ["year"], -F.col("temperature"), [F.col("source_file"), F.col("line_no")], F.lit(1), "rank_in_year"
+        readings, ["year"], chunk, [F.col("source_file"), F.col("line_no")], F.lit(1), "rank_in_year"
     ).withColumn("rank_in_year", F.col("rank_in_year") + 1)
     laid = ranked.select("year", "rank_in_year", "temperature", "source_file", "line_no").repartition("year").sortWithinPartitions(
         "year", "rank_in_year"
