@@ -84,22 +84,21 @@ def _typed_stage(raw: DataFrame, keep_line: bool) -> DataFrame:
     )
 
 
+# Positions 88-93 of a valid record: a sign and four digits that are not
+# the missing marker +9999, then a good quality code.
+_VALID_TAIL = r"^(?:-[0-9]{4}|\+(?!9999)[0-9]{4})[01459]\z"
+
+
 def is_valid_line(line: Column) -> Column:
-    """Validity read straight off the raw line (before its carriage return is dropped).
+    """Validity read straight off the raw line with one six-character cut and one match.
 
-    Written on the raw column alone, so when Catalyst places the filter at
-    the scan it copies nothing but column reads: positions 88-93 are the
-    same in the raw and the cleaned line whenever the cleaned line has 93
-    characters.
+    Six characters at 88-93 exist only when the line has 93 or more, and a
+    carriage return at 93 fails the quality match, so no length walk is
+    needed; positions 88-93 are the same before and after the return is
+    dropped.  Written on the raw column, so when Catalyst places the filter
+    at the scan it copies nothing but a column read.
     """
-    cleaned_length = F.length(line) - F.when(line.endswith("\r"), 1).otherwise(0)
-    return (
-        (cleaned_length >= 93)
-        & line.substr(88, 1).isin("+", "-")
-        & all_digits(line.substr(89, 4), 4)
-        & (line.substr(88, 5) != "+9999")
-        & line.substr(93, 1).isin(*GOOD_QUALITY_CODES)
-    )
+    return line.substr(88, 6).rlike(_VALID_TAIL)
 
 
 def parse_observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
