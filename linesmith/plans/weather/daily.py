@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.functions.times import compact_date
 from linesmith.plans.weather.base import OBSERVATIONS_SQL, output_or_scratch, weather_lines
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources import weather as wx
@@ -13,10 +12,7 @@ from linesmith.sources import weather as wx
 
 def daily_max(raw: DataFrame) -> DataFrame:
     """Largest valid reading per station and real calendar day (positions 16-23)."""
-    typed = wx.valid_readings(raw, ["station_id", "temperature", "line"], dedupe=False)
-    dated = typed.select(
-        "station_id", compact_date(F.col("line").substr(16, 8)).alias("obs_date"), "temperature"
-    )
+    dated = wx.valid_readings(raw, ["station_id", "obs_date", "temperature"], dedupe=False)
     return (
         dated.where(F.col("obs_date").isNotNull())
         .groupBy("station_id", "obs_date")

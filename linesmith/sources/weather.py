@@ -21,7 +21,7 @@ from linesmith.functions.strings import (
     strict_int,
     strict_long,
 )
-from linesmith.functions.times import compact_minute_utc
+from linesmith.functions.times import compact_date, compact_minute_utc
 
 # Quality codes of a trustworthy air-temperature reading.
 GOOD_QUALITY_CODES = ("0", "1", "4", "5", "9")
@@ -80,6 +80,7 @@ def _typed_stage(raw: DataFrame, keep_line: bool) -> DataFrame:
         F.when(in_range, head.substr(5, 6)).alias("usaf"),
         F.when(in_range, head.substr(11, 5)).alias("wban"),
         compact_minute_utc(head.substr(16, 12)).alias("obs_time"),
+        compact_date(head.substr(16, 8)).alias("obs_date"),
         year_of(head).alias("year"),
     )
 
