@@ -9,6 +9,7 @@ range-clustered and sorted by key so key filters prune row groups.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,14 +76,15 @@ def replace_keys_for_batch(batch: DataFrame, root: str, key: Sequence[str], batc
     """Fold one micro-batch of absolute per-key values into the table as version ``batch_id + 1``.
 
     Rows of the batch replace the table's rows with the same key; other
-    rows are kept.  A batch whose version is already committed is skipped,
-    and an interrupted attempt is overwritten, so replaying a batch after a
-    restart changes nothing.
+    rows are kept.  The version is written in a private attempt folder and
+    moved into place by an atomic rename; a batch whose version is already
+    in place is skipped, so replaying a batch after a restart changes
+    nothing.
     """
     spark = batch.sparkSession
     version = batch_id + 1
     versions = committed_versions(spark, root)
-    if version in versions:
+    if version in versions or fs.exists(spark, f"{root}/{_VERSION_PREFIX}{version:08d}"):
         return
     earlier = [v for v in versions if v < version]
     cols = batch.columns
@@ -93,6 +95,6 @@ def replace_keys_for_batch(batch: DataFrame, root: str, key: Sequence[str], batc
         merged = old.join(batch.select(*key), list(key), "left_anti").select(*cols).unionByName(batch)
     else:
         merged = batch
-    merged.repartitionByRange(*key).sortWithinPartitions(*key).write.mode("overwrite").parquet(
-        f"{root}/{_VERSION_PREFIX}{version:08d}"
-    )
+    attempt = f"{root}/_attempts/{uuid.uuid4().hex}"
+    merged.repartitionByRange(*key).sortWithinPartitions(*key).write.parquet(attempt)
+    fs.rename(spark, attempt, f"{root}/{_VERSION_PREFIX}{version:08d}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linesmith.functions.strings import glob_to_regex
 from linesmith.operators.ordering import global_row_number, segmented_prefix_sum
-from linesmith.session import work_path
+from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_parts
 from linesmith.sources import weather as wx
 from linesmith.sources.tables import read_raw
@@ -99,8 +99,8 @@ def pack_small_files(spark: SparkSession, data_dir: str, output: str | None = No
         F.col("source_file").alias("file_name"),
         F.encode(F.concat_ws("", F.transform("ls", lambda x: F.concat(x["line"], F.lit("\n")))), "UTF-8").alias("content"),
     )
-    path = output if output else work_path(spark, "packed_files")
-    packed.write.mode("overwrite").parquet(path)
+    path = fresh_output(spark, output, "packed_files")
+    packed.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -115,6 +115,6 @@ def compact_small_text_files(spark: SparkSession, data_dir: str, n: int = 4, out
     """Write every word line once into n text files, each source file whole, contiguous and in order."""
     lines = read_raw(spark, data_dir, "text_lines").dropDuplicates(["source_file", "line_no"])
     laid = lines.repartition(n, "source_file").sortWithinPartitions("source_file", "line_no").select("line")
-    path = output if output else work_path(spark, "compacted")
-    laid.write.mode("overwrite").option("lineSep", "\n").text(path)
+    path = fresh_output(spark, output, "compacted")
+    laid.write.option("lineSep", "\n").text(path)
     return read_parts(spark, path).select("part", "position_in_part", F.col("value").alias("line"))

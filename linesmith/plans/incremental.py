@@ -15,10 +15,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.operators.incremental import is_applied, mark_applied
+from linesmith.operators.incremental import batch_id, is_applied, mark_applied
 from linesmith.operators.keyed import committed_versions, read_table, write_version
 from linesmith.plans.listening import STATS_COLUMNS
 from linesmith.session import work_path
+from linesmith.sinks import fs
+from linesmith.sinks.publish import attempt_path, publish
 from linesmith.sources import weather as wx
 from linesmith.sources.listening import parse_listens
 from linesmith.sources.tables import read_raw
@@ -86,8 +88,9 @@ def _batch_col(source_file):
 def apply_listen_files(spark: SparkSession, data_dir: str, root: str, files: Iterable[str]) -> list[str]:
     """Store each pending file's listener pairs and sums as its own delta, then refresh the statistics.
 
-    Deltas are written per batch with dynamic partition overwrite, so a
-    batch redone after a stop replaces exactly its own delta.
+    Each batch's delta is written in a private attempt folder and moved into
+    place by an atomic rename; a batch redone after a stop finds its delta
+    already in place (complete, since renames are atomic) and keeps it.
     """
     pending = sorted({f for f in files if not is_applied(spark, root, f)})
     if not pending:
@@ -111,9 +114,14 @@ def apply_listen_files(spark: SparkSession, data_dir: str, root: str, files: Ite
         .where(F.col("_present")).drop("_present")
     )
     for name, df in (("pairs", pairs), ("sums", sums)):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            f"{root}/{name}"
-        )
+        attempt = attempt_path(root)
+        df.write.partitionBy("batch").parquet(attempt)
+        for f in pending:
+            bid = batch_id(f)
+            src = f"{attempt}/batch={bid}"
+            if not fs.exists(spark, src):
+                df.sparkSession.createDataFrame([], df.drop("batch").schema).write.parquet(src)
+            publish(spark, src, f"{root}/{name}/batch={bid}")
     write_version(stats_from_deltas(spark, root), f"{root}/stats", ["track_id"])
     for f in pending:
         mark_applied(spark, root, f)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linesmith.session import work_path
+from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources.listening import parse_listens
 from linesmith.sources.tables import read_raw
@@ -141,7 +141,7 @@ def track_statistics(spark: SparkSession, data_dir: str, output: str | None = No
     writing.
     """
     stats = track_statistics_of(listens(spark, data_dir))
-    path = write_delimited(stats, output if output else work_path(spark, "track_statistics"), mode="overwrite")
+    path = write_delimited(stats, fresh_output(spark, output, "track_statistics"))
     return read_delimited(spark, path, STATS_SCHEMA)
 
 
@@ -163,10 +163,10 @@ def merge_partial_track_stats(spark: SparkSession, data_dir: str, workdir: str |
 
     Equivalent to a full outer join, written as a union and a grouped sum.
     """
-    base = workdir if workdir else work_path(spark, "partial_track_stats")
+    base = fresh_output(spark, workdir, "partial_track_stats")
     parsed = listens(spark, data_dir)
-    unique_listeners_of(parsed).write.mode("overwrite").parquet(f"{base}/unique_listeners")
-    track_totals_of(parsed).write.mode("overwrite").parquet(f"{base}/track_totals")
+    unique_listeners_of(parsed).write.parquet(f"{base}/unique_listeners")
+    track_totals_of(parsed).write.parquet(f"{base}/track_totals")
     return merge_stored_stats(spark.read.parquet(f"{base}/unique_listeners"), spark.read.parquet(f"{base}/track_totals"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linesmith.functions.strings import field, split_keep_all, strict_int
 from linesmith.operators.ordering import global_row_number
 from linesmith.session import work_path
+from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources.numbers import parse_numbers, parse_pairs
 from linesmith.sources.tables import read_raw
@@ -45,7 +46,7 @@ def sort_pairs(spark: SparkSession, data_dir: str, output: str | None = None) ->
     per-partition counts, so no task ever holds all pairs.
     """
     result = sorted_distinct_pairs(spark, data_dir)
-    path = write_delimited(result.orderBy("position"), output if output else work_path(spark, "sort_pairs"))
+    path = write_delimited(result.orderBy("position"), fresh_output(spark, output, "sort_pairs"))
     return read_delimited(spark, path, "first bigint, second bigint, position bigint")
 
 
@@ -137,7 +138,7 @@ def warehouse_table_scan(spark: SparkSession, data_dir: str, table: str | None =
     """
     name = table or "number_lines_warehouse"
     path = work_path(spark, name)
-    read_raw(spark, data_dir, "number_lines").select("line", "source_file").write.mode("overwrite").parquet(path)
+    read_raw(spark, data_dir, "number_lines").select("line", "source_file").write.parquet(path)
     spark.read.parquet(path).createOrReplaceTempView(name)
     return spark.table(name).select(strict_int(F.col("line")).alias("value"), "line", "source_file")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linesmith.functions.strings import field, split_keep_all
 from linesmith.functions.times import format_epoch_millis_utc
 from linesmith.plans.listening import LISTENS_SQL, listening_rejections, listens
-from linesmith.session import work_path
+from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources.tables import read_raw
 from linesmith.sources.traffic import parse_traffic, report_millis
@@ -71,7 +71,7 @@ def totals_of(records: DataFrame) -> DataFrame:
 def traffic_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per-subscriber packet and byte totals, written as tab-separated text and read back."""
     result = totals_of(traffic(spark, data_dir))
-    path = write_delimited(result, output if output else work_path(spark, "traffic_totals"))
+    path = write_delimited(result, fresh_output(spark, output, "traffic_totals"))
     return read_delimited(spark, path, TOTALS_SCHEMA)
 
 
@@ -87,8 +87,8 @@ def traffic_totals_by_route(spark: SparkSession, data_dir: str, output: str | No
     """Subscriber totals with route 0 for 11-character numbers and 1 otherwise, one output folder per route."""
     totals = totals_of(traffic(spark, data_dir))
     routed = totals.withColumn("route", F.when(F.length("msisdn") == 11, 0).otherwise(1))
-    path = output if output else work_path(spark, "traffic_by_route")
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    path = fresh_output(spark, output, "traffic_by_route")
+    routed.write.partitionBy("route").parquet(path)
     back = spark.read.schema(TOTALS_SCHEMA + ", route int").parquet(path)
     return back.select("msisdn", "route", *TOTAL_COLUMNS)
 
@@ -122,8 +122,8 @@ def load_traffic_table(spark: SparkSession, data_dir: str, output: str | None =
     rows = traffic_import_rows(read_raw(spark, data_dir, "traffic_lines")).where(F.col("ms").isNotNull())
     winner = F.max_by(F.struct("date", "msisdn"), F.struct("ms", "date"))
     table = rows.groupBy("row_key").agg(winner.alias("w")).select("row_key", "w.date", "w.msisdn")
-    path = output if output else work_path(spark, "traffic_table")
-    table.sortWithinPartitions("row_key").write.mode("overwrite").parquet(path)
+    path = fresh_output(spark, output, "traffic_table")
+    table.sortWithinPartitions("row_key").write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -42,13 +42,13 @@ def ingest_weather_archives(spark: SparkSession, data_dir: str, output: str | No
         lines.repartition("archive")
         .sortWithinPartitions("archive", "member", "line_no")
         .select("archive", "line")
-        .write.mode("overwrite")
+        .write
         .option("compression", "gzip")
         .option("lineSep", "\n")
         .partitionBy("archive")
         .text(f"{path}/lines")
     )
-    unreadable_archives(unpacked).write.mode("overwrite").parquet(f"{path}/unreadable")
+    unreadable_archives(unpacked).write.parquet(f"{path}/unreadable")
     return lines
 
 
@@ -69,7 +69,7 @@ def recompress_weather_files(
         .repartition("archive", "file")
         .sortWithinPartitions("archive", "file", "line_no")
         .select("archive", "file", "line")
-        .write.mode("overwrite")
+        .write
         .option("compression", codec)
         .option("lineSep", "\n")
         .partitionBy("archive", "file")

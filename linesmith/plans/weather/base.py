@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linesmith.session import work_path
+from linesmith.sinks.publish import fresh_output
 from linesmith.sources import weather as wx
 from linesmith.sources.tables import read_raw
 
@@ -28,7 +28,8 @@ def valid(spark: SparkSession, data_dir: str, columns: Sequence[str], dedupe: bo
 
 
 def output_or_scratch(spark: SparkSession, output: str | None, label: str) -> str:
-    return output if output else work_path(spark, label)
+    """A fresh folder for this run's output: a new version under ``output``, or a scratch folder."""
+    return fresh_output(spark, output, label)
 
 
 # Typed observations in SQL, one row per distinct (source_file, line_no).  The

@@ -120,8 +120,8 @@ def write_lookup_files(records: DataFrame, path: str, n: int) -> str:
     """
     parted = records.withColumn("part", lookup_part(F.col("temperature"), n))
     laid = parted.repartition(n, "part").sortWithinPartitions("temperature", "source_file", "line_no")
-    laid.write.mode("overwrite").partitionBy("part").parquet(f"{path}/data")
-    parted.groupBy("part", "temperature").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+    laid.write.partitionBy("part").parquet(f"{path}/data")
+    parted.groupBy("part", "temperature").agg(F.count(F.lit(1)).alias("rows")).write.parquet(
         f"{path}/_index"
     )
     return path
@@ -234,5 +234,5 @@ def year_temperature_secondary_sort(spark: SparkSession, data_dir: str, output:
         "year", "rank_in_year"
     )
     path = output_or_scratch(spark, output, "secondary_sort")
-    laid.write.mode("overwrite").parquet(path)
+    laid.write.parquet(path)
     return spark.read.parquet(path)

@@ -21,7 +21,7 @@ def ingest_observations(spark: SparkSession, data_dir: str, output: str | None =
     """
     table = observations(spark, data_dir)
     path = output_or_scratch(spark, output, "observations")
-    table.sortWithinPartitions("station_id", "obs_time").write.mode("overwrite").parquet(path)
+    table.sortWithinPartitions("station_id", "obs_time").write.parquet(path)
     return spark.read.parquet(path).select(*wx.OBSERVATION_COLUMNS)
 
 
@@ -103,7 +103,7 @@ def quarantine_malformed_readings(
     )
     labelled = obs.select("source_file", "line_no", outcome.alias("outcome"), "line")
     path = output_or_scratch(spark, quarantine, "quarantine")
-    labelled.where(F.col("outcome") == "quarantined").write.mode("overwrite").parquet(path)
+    labelled.where(F.col("outcome") == "quarantined").write.parquet(path)
     return labelled
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.session import work_path
+from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources.tables import read_raw
 from linesmith.sources.words import tokenize
@@ -44,7 +44,7 @@ def counts_of(tokens: DataFrame) -> DataFrame:
 def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Occurrences of each token, written as ``word<TAB>count`` text replacing earlier output."""
     result = counts_of(tokenize_words(spark, data_dir))
-    path = write_delimited(result, output if output else work_path(spark, "word_count"), mode="overwrite")
+    path = write_delimited(result, fresh_output(spark, output, "word_count"))
     return read_delimited(spark, path, "word string, count bigint")
 
 
@@ -55,8 +55,8 @@ def word_count_by_route(spark: SparkSession, data_dir: str, output: str | None =
     """Word counts with route 0 for exactly ``hello`` and 1 for every other word, one output per route."""
     counts = counts_of(tokenize_words(spark, data_dir))
     routed = counts.withColumn("route", F.when(F.col("word") == "hello", 0).otherwise(1))
-    path = output if output else work_path(spark, "word_count_by_route")
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    path = fresh_output(spark, output, "word_count_by_route")
+    routed.write.partitionBy("route").parquet(path)
     back = spark.read.schema("word string, count bigint, route int").parquet(path)
     return back.select("word", "route", "count")
 

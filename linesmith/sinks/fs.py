@@ -25,9 +25,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file."""
+    """Create a small marker file; an existing marker is left as it is."""
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    if fs.exists(p):
+        return
+    out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 

@@ -26,9 +26,9 @@ def write_delimited(
     path: str,
     sep: str = "\t",
     compression: str | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> str:
-    """Write rows as separator-joined text lines; ``mode='overwrite'`` replaces earlier output."""
+    """Write rows as separator-joined text lines into a folder that must not exist yet."""
     writer = render_delimited(df, sep).write.mode(mode).option("lineSep", "\n")
     if compression:
         writer = writer.option("compression", compression)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from linesmith.functions.strings import (
     all_digits,
-    char_at,
     control_trim,
     cut,
     drop_trailing_cr,

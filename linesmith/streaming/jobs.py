@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from linesmith.operators.keyed import read_table, replace_keys_for_batch
 from linesmith.session import work_path
+from linesmith.sinks import fs
+from linesmith.sinks.publish import attempt_path, publish
 from linesmith.sources import weather as wx
 from linesmith.sources.listening import parse_listens
 from linesmith.sources.traffic import parse_traffic
@@ -110,29 +112,31 @@ def streaming_observation_ingest(spark: SparkSession, data_dir: str, root: str |
     """Continuously type arriving weather lines into the observation table; malformed lines also go to quarantine.
 
     Line keys seen before are dropped using streaming deduplication state,
-    so a line arriving twice is written once.  Each micro-batch is written to
-    its own ``batch_id=<n>`` folder with overwrite, so a replayed batch
-    replaces its own earlier attempt.
+    so a line arriving twice is written once.  Each micro-batch is written
+    in a private attempt folder and moved to its ``batch_id=<n>`` folder by
+    an atomic rename; a replayed batch whose folder is in place is skipped.
     """
     root = root or work_path(spark, "streaming_observations")
     parsed = wx.parse_observations(read_stream(spark, data_dir, "weather_lines"))
     unique = parsed.dropDuplicates(["source_file", "line_no"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        table = f"{root}/table/batch_id={batch_id}"
+        if fs.exists(spark, table):
+            return
         batch.persist()
-        batch.write.mode("overwrite").parquet(f"{root}/table/batch_id={batch_id}")
-        batch.where(F.col("status") == "malformed").write.mode("overwrite").parquet(
-            f"{root}/quarantine/batch_id={batch_id}"
-        )
+        attempt = attempt_path(root)
+        batch.write.parquet(f"{attempt}/table")
+        batch.where(F.col("status") == "malformed").write.parquet(f"{attempt}/quarantine")
         batch.unpersist()
+        publish(spark, f"{attempt}/quarantine", f"{root}/quarantine/batch_id={batch_id}")
+        publish(spark, f"{attempt}/table", table)
 
     _run(unique, f"{root}/checkpoint", sink, output_mode="append")
     return read_observation_table(spark, f"{root}/table")
 
 
 def read_observation_table(spark: SparkSession, path: str) -> DataFrame:
-    from linesmith.sinks import fs
-
     if not fs.exists(spark, path):
         return spark.createDataFrame([], _observation_schema())
     return spark.read.parquet(path).select(*wx.OBSERVATION_COLUMNS)
