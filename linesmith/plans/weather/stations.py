@@ -162,3 +162,29 @@ JOIN_READINGS_WITH_STATION_NAMES_SQL = OBSERVATIONS_SQL + STATIONS_SQL + """
 SELECT o.source_file, o.line_no, o.station_id, c.name AS station_name, o.line
 FROM observations o JOIN current_stations c ON o.station_id = c.station_id
 """
+
+
+def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year: lines, valid readings and distinct calendar days with a valid reading.
+
+    Shows gaps in a station's record (years with few covered days).  One
+    aggregate over (station_id, year) with a conditional distinct count of
+    days, pre-aggregated on (station, year, day) so a hot station is split.
+    """
+    obs = observations(spark, data_dir, ["station_id", "year", "status", "obs_date"]).where(
+        F.col("station_id").isNotNull() & F.col("year").isNotNull()
+    )
+    is_valid = F.col("status") == "valid"
+    return obs.groupBy("station_id", "year").agg(
+        F.count(F.lit(1)).alias("record_count"),
+        F.count_if(is_valid).alias("valid_count"),
+        F.count_distinct(F.when(is_valid, F.col("obs_date"))).alias("valid_days"),
+    )
+
+
+STATION_YEAR_COVERAGE_SQL = OBSERVATIONS_SQL + """
+SELECT station_id, year, count(*) AS record_count, count(*) FILTER (WHERE status = 'valid') AS valid_count,
+       count(DISTINCT CASE WHEN status = 'valid' AND regexp_full_match(substr(line, 16, 8), '[0-9]{8}')
+                           THEN CAST(try_strptime(substr(line, 16, 8), '%Y%m%d') AS DATE) END) AS valid_days
+FROM observations WHERE station_id IS NOT NULL AND year IS NOT NULL GROUP BY station_id, year
+"""
