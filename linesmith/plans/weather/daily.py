@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesmith.functions.times import compact_date
 from linesmith.plans.weather.base import OBSERVATIONS_SQL, output_or_scratch, weather_lines
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources import weather as wx
 
 
 def daily_max(raw: DataFrame) -> DataFrame:
-    """Largest valid reading per station and real calendar day (positions 16-23)."""
-    dated = wx.valid_readings(raw, ["station_id", "obs_date", "temperature"], dedupe=False)
-    return (
-        dated.where(F.col("obs_date").isNotNull())
-        .groupBy("station_id", "obs_date")
-        .agg(F.max("temperature").alias("max_temperature"))
-    )
+    """Largest valid reading per station and real calendar day (positions 16-23).
+
+    Readings are grouped on the day's text first and the text is read as a
+    date once per group afterwards, which is far fewer dates to parse than
+    readings; text and date match one to one, so the groups are the same.
+    """
+    readings = wx.valid_readings(raw, ["station_id", "obs_day_text", "temperature"], dedupe=False)
+    per_day = readings.groupBy("station_id", "obs_day_text").agg(F.max("temperature").alias("max_temperature"))
+    dated = per_day.select("station_id", compact_date(F.col("obs_day_text")).alias("obs_date"), "max_temperature")
+    return dated.where(F.col("obs_date").isNotNull())
 
 
 def daily_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,7 @@ def _typed_stage(raw: DataFrame, keep_line: bool) -> DataFrame:
         F.when(in_range, head.substr(11, 5)).alias("wban"),
         compact_minute_utc(head.substr(16, 12)).alias("obs_time"),
         compact_date(head.substr(16, 8)).alias("obs_date"),
+        head.substr(16, 8).alias("obs_day_text"),
         year_of(head).alias("year"),
     )
 
