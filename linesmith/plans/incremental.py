@@ -1,11 +1,11 @@
 """Jobs that fold new input batches into stored results, each batch exactly once.
 
-Pending batches are found from the completion markers; all of them are
-folded in one distributed job (each batch's contribution kept apart where
-later steps need it), and only then marked.  Folding several pending
-batches together gives the same stored result as folding them one after
-another, in any order, so a run that applies one batch and a run that
-applies a thousand are the same code path.
+Pending batches are found from the completion markers and applied one
+step at a time: each step is one distributed job that folds its batches
+(each batch's contribution kept apart where later steps need it), stores
+the result, and only then marks its batches.  A step folds one batch by
+default; folding several pending batches in one step gives the same stored
+result as folding them one after another, in any order.
 """
 
 from __future__ import annotations
@@ -44,15 +44,24 @@ def merge_year_max(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.unionByName(batch).groupBy("year").agg(F.max("max_temperature").alias("max_temperature"))
 
 
-def apply_weather_loads(spark: SparkSession, data_dir: str, root: str, loads: Iterable[str]) -> list[str]:
+def apply_weather_loads(
+    spark: SparkSession, data_dir: str, root: str, loads: Iterable[str], step_size: int = 1
+) -> list[str]:
     """Merge the yearly maxima of every not-yet-applied load folder into the stored result.
 
-    Returns the loads applied by this call.  A stop before the markers are
-    written only means the same maxima are merged again, which changes nothing.
+    Loads are applied ``step_size`` at a time (one by default), storing the
+    merged result and the markers after each step; a larger step catches up
+    on a backlog in fewer jobs with the same result.  Returns the loads
+    applied by this call.  A stop before the markers are written only means
+    the same maxima are merged again, which changes nothing.
     """
     pending = sorted({ld for ld in loads if not is_applied(spark, root, ld)})
-    if not pending:
-        return []
+    for start in range(0, len(pending), step_size):
+        _apply_weather_step(spark, data_dir, root, pending[start:start + step_size])
+    return pending
+
+
+def _apply_weather_step(spark: SparkSession, data_dir: str, root: str, pending: list[str]) -> None:
     lines = read_raw(spark, data_dir, "weather_lines").where(_load_of(F.col("source_file")).isin(pending))
     readings = wx.valid_readings(lines, ["year", "temperature"], dedupe=False).where(F.col("year").isNotNull())
     batch = readings.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
@@ -60,18 +69,18 @@ def apply_weather_loads(spark: SparkSession, data_dir: str, root: str, loads: It
     write_version(merge_year_max(stored, batch), f"{root}/result", ["year"])
     for ld in pending:
         mark_applied(spark, root, ld)
-    return pending
 
 
 def incremental_max_temperature_by_year(
-    spark: SparkSession, data_dir: str, root: str | None = None, loads: Iterable[str] | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, loads: Iterable[str] | None = None,
+    step_size: int = 1,
 ) -> DataFrame:
     """Fold load folders into a stored per-year maximum and return the stored result.
 
     ``loads`` picks the batches to apply now (default: every load folder).
     """
     root = root or work_path(spark, "incremental_yearly_max")
-    apply_weather_loads(spark, data_dir, root, loads if loads is not None else load_folders(spark, data_dir))
+    apply_weather_loads(spark, data_dir, root, loads if loads is not None else load_folders(spark, data_dir), step_size)
     return read_table(spark, f"{root}/result", YEAR_MAX_SCHEMA)
 
 
@@ -85,16 +94,25 @@ def _batch_col(source_file):
     return F.sha2(source_file, 256).substr(1, 32)
 
 
-def apply_listen_files(spark: SparkSession, data_dir: str, root: str, files: Iterable[str]) -> list[str]:
+def apply_listen_files(
+    spark: SparkSession, data_dir: str, root: str, files: Iterable[str], step_size: int = 1
+) -> list[str]:
     """Store each pending file's listener pairs and sums as its own delta, then refresh the statistics.
 
+    Files are applied ``step_size`` at a time (one by default), with the
+    statistics stored and the files marked after each step.
+
     Each batch's delta is written in a private attempt folder and moved into
     place by an atomic rename; a batch redone after a stop finds its delta
     already in place (complete, since renames are atomic) and keeps it.
     """
     pending = sorted({f for f in files if not is_applied(spark, root, f)})
-    if not pending:
-        return []
+    for start in range(0, len(pending), step_size):
+        _apply_listen_step(spark, data_dir, root, pending[start:start + step_size])
+    return pending
+
+
+def _apply_listen_step(spark: SparkSession, data_dir: str, root: str, pending: list[str]) -> None:
     raw = read_raw(spark, data_dir, "listen_lines").where(F.col("source_file").isin(pending))
     parsed = parse_listens(raw).withColumn("batch", _batch_col(F.col("source_file")))
     is_listen = F.col("listen_status") == "listen"
@@ -125,7 +143,6 @@ def apply_listen_files(spark: SparkSession, data_dir: str, root: str, files: Ite
     write_version(stats_from_deltas(spark, root), f"{root}/stats", ["track_id"])
     for f in pending:
         mark_applied(spark, root, f)
-    return pending
 
 
 def stats_from_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -147,11 +164,12 @@ def stats_from_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_track_statistics(
-    spark: SparkSession, data_dir: str, root: str | None = None, files: Iterable[str] | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, files: Iterable[str] | None = None,
+    step_size: int = 1,
 ) -> DataFrame:
     """Apply listening files (default: all) to the stored statistics and return them."""
     root = root or work_path(spark, "incremental_tracks")
-    apply_listen_files(spark, data_dir, root, files if files is not None else listen_files(spark, data_dir))
+    apply_listen_files(spark, data_dir, root, files if files is not None else listen_files(spark, data_dir), step_size)
     if not committed_versions(spark, f"{root}/stats"):
         return spark.createDataFrame([], STATS_SCHEMA)
     return read_table(spark, f"{root}/stats", STATS_SCHEMA).select(*STATS_COLUMNS)
