@@ -29,7 +29,7 @@ def listener_pairs(parsed: DataFrame) -> DataFrame:
 
     Written as a grouping whose filter reads an aggregate flag: a filter on
     the parsed columns themselves would be pushed under the parsing
-    projection and re-parse each line once per reference.
+    projection and re-parse each line once per use.
     """
     is_listen = F.col("listen_status") == "listen"
     grouped = parsed.groupBy("track_id", "user_id").agg(F.max(is_listen).alias("_listen"))
