@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators.ordering import segmented_prefix_sum
 from linesmith.plans.weather.base import output_or_scratch
+from linesmith.session import ensure_checkpoint_dir
 from linesmith.sinks import fs
 from linesmith.sinks.text import read_lines
 from linesmith.sources.archives import archive_lines, unpack_archives, unreadable_archives
@@ -26,6 +27,7 @@ def archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpacked_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every archive once and cut the lineage in the shared checkpoint folder."""
+    ensure_checkpoint_dir(spark)
     return unpack_archives(archives(spark, data_dir)).checkpoint(eager=True)
 
 
@@ -119,6 +121,7 @@ def resumable_ingest(spark: SparkSession, data_dir: str, root: str, batch_archiv
             fs.write_marker(spark, f"{root}/_complete/{aid}", f"{p}\tok")
             continue
         pending.append(p)
+    ensure_checkpoint_dir(spark)
     for start in range(0, len(pending), batch_archives):
         batch = pending[start:start + batch_archives]
         chunk = archives(spark, data_dir).where(F.col("path").isin(batch))
