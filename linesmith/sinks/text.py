@@ -78,3 +78,13 @@ def read_parts(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = segmented_prefix_sum(lines, ["part"], F.col("_block"), [F.col("_seq")], F.lit(1), "position_in_part")
     return numbered.select("part", (F.col("position_in_part") + 1).alias("position_in_part"), "value")
+
+
+def recompress_text(spark: SparkSession, src: str | Sequence[str], dst: str, codec: str | None) -> str:
+    """Copy text files, decompressing by suffix and writing with ``codec`` (None for plain text)."""
+    lines = read_lines(spark, src)
+    writer = lines.write.option("lineSep", "\n")
+    if codec:
+        writer = writer.option("compression", codec)
+    writer.text(dst)
+    return dst
