@@ -202,10 +202,18 @@ FROM track_statistics ORDER BY listeners DESC, plays DESC, track_id LIMIT 100
 
 
 def approx_unique_listeners(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct listeners per track with a HyperLogLog++ sketch of bounded size per track."""
-    pairs = listener_pairs(listens(spark, data_dir))
-    est = F.approx_count_distinct("user_id", rsd)
-    return pairs.groupBy("track_id").agg(F.greatest(est, F.lit(1)).cast("bigint").alias("est_listeners"))
+    """Approximate distinct listeners per track with a HyperLogLog++ sketch of bounded size per track.
+
+    The sketch is built map-side and merged, so a track's memory is the
+    sketch alone (a few KB at ``rsd`` 0.02), however many listeners it has.
+    """
+    parsed = listens(spark, data_dir)
+    is_listen = F.col("listen_status") == "listen"
+    est = F.approx_count_distinct(F.when(is_listen, F.col("user_id")), rsd)
+    per_track = parsed.groupBy("track_id").agg(est.alias("est"), F.max(is_listen).alias("_listen"))
+    return per_track.where(F.col("_listen")).select(
+        "track_id", F.greatest(F.col("est"), F.lit(1)).cast("bigint").alias("est_listeners")
+    )
 
 
 def listening_rejections(parsed: DataFrame) -> DataFrame:
