@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.functions.strings import field, split_keep_all
-from linesmith.functions.times import format_epoch_millis_utc
+from linesmith.functions.strings import field, split_keep_all, strict_long
+from linesmith.functions.times import format_epoch_millis_utc, utc_wall_clock
 from linesmith.plans.listening import LISTENS_SQL, listening_rejections, listens
 from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_delimited, write_delimited
@@ -162,3 +162,44 @@ UNION ALL SELECT 'listeners', 'not_listen', count(*) FILTER (WHERE listen_status
 UNION ALL SELECT 'sums', 'invalid', count(*) FILTER (WHERE NOT sum_valid) FROM listens
 UNION ALL SELECT 'import', 'bad_time', count(*) FILTER (WHERE ms IS NULL) FROM traffic_times
 """
+
+
+def traffic_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber and UTC hour of day: usable sessions and up/down bytes, for capacity planning.
+
+    Lines without a readable report time are left out; the hour is taken
+    from the epoch value in UTC whatever the session zone.  Partial sums
+    fold a hot subscriber map-side.
+    """
+    raw = read_raw(spark, data_dir, "traffic_lines")
+    split = raw.select(split_keep_all(F.col("line"), "\t").alias("_f"))
+    f = F.col("_f")
+    typed = split.select(
+        report_millis(field(f, 0)).alias("ms"),
+        field(f, 1).alias("msisdn"),
+        strict_long(field(f, 6)).alias("up_packets"),
+        strict_long(field(f, 7)).alias("down_packets"),
+        strict_long(field(f, 8)).alias("up_bytes"),
+        strict_long(field(f, 9)).alias("down_bytes"),
+    )
+    usable = (
+        F.col("ms").isNotNull() & F.col("msisdn").isNotNull() & F.col("up_packets").isNotNull()
+        & F.col("down_packets").isNotNull() & F.col("up_bytes").isNotNull() & F.col("down_bytes").isNotNull()
+    )
+    hour = F.hour(utc_wall_clock(F.col("ms")))
+    agg = typed.groupBy("msisdn", hour.alias("hour")).agg(
+        F.count_if(usable).alias("sessions"),
+        F.sum(F.when(usable, F.col("up_bytes"))).alias("up_bytes"),
+        F.sum(F.when(usable, F.col("down_bytes"))).alias("down_bytes"),
+    )
+    return agg.where(F.col("sessions") > 0).select("msisdn", F.col("hour").cast("int"), "sessions", "up_bytes", "down_bytes")
+
+
+TRAFFIC_HOURLY_PROFILE_SQL = TRAFFIC_SQL + """
+SELECT msisdn, CAST(hour(make_timestamp(ms * 1000)) AS INTEGER) AS hour, count(*) AS sessions,
+       CAST(sum(up_bytes) AS BIGINT) AS up_bytes, CAST(sum(down_bytes) AS BIGINT) AS down_bytes
+FROM typed
+WHERE ms IS NOT NULL AND msisdn IS NOT NULL AND up_packets IS NOT NULL AND down_packets IS NOT NULL
+  AND up_bytes IS NOT NULL AND down_bytes IS NOT NULL
+GROUP BY 1, 2
+"""
