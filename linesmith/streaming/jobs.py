@@ -3,8 +3,9 @@ started again on the same folder at any time: progress and operator state live i
 under ``<root>/checkpoint``, and every sink write is keyed by micro-batch id, so a replayed batch
 after a stop never counts twice.
 
-A scheduler can run the same functions with a processing-time trigger instead; the results
-are the same once all rows have arrived.
+``max_files_per_trigger`` caps the files taken into one micro-batch, so a large backlog is
+worked off in bounded batches.  A scheduler can run the same functions with a processing-time
+trigger instead; the results are the same once all rows have arrived.
 """
 
 from __future__ import annotations
@@ -45,7 +46,9 @@ def _keyed_sink(root: str, key: list[str], schema: str):
     return sink
 
 
-def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_max_temperature_by_year(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep the yearly maximum valid temperature current as weather lines arrive.
 
     The per-year maximum is streaming aggregation state; no watermark is
@@ -53,17 +56,19 @@ def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, root:
     Copies of a line cannot change a maximum.
     """
     root = root or work_path(spark, "streaming_yearly_max")
-    lines = read_stream(spark, data_dir, "weather_lines")
+    lines = read_stream(spark, data_dir, "weather_lines", max_files_per_trigger)
     readings = wx.valid_readings(lines, ["year", "temperature"], dedupe=False).where(F.col("year").isNotNull())
     yearly = readings.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
     _run(yearly, f"{root}/checkpoint", _keyed_sink(f"{root}/result", ["year"], YEAR_MAX_SCHEMA))
     return read_table(spark, f"{root}/result", YEAR_MAX_SCHEMA)
 
 
-def streaming_traffic_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_traffic_totals(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Maintain per-subscriber totals as traffic lines arrive; every arriving row counts exactly once."""
     root = root or work_path(spark, "streaming_traffic")
-    records = parse_traffic(read_stream(spark, data_dir, "traffic_lines")).where(F.col("usable"))
+    records = parse_traffic(read_stream(spark, data_dir, "traffic_lines", max_files_per_trigger)).where(F.col("usable"))
     totals = records.groupBy("msisdn").agg(
         *[F.sum(c).alias(c) for c in ("up_packets", "down_packets", "up_bytes", "down_bytes")]
     )
@@ -71,7 +76,9 @@ def streaming_traffic_totals(spark: SparkSession, data_dir: str, root: str | Non
     return read_table(spark, f"{root}/result", TOTALS_SCHEMA)
 
 
-def streaming_track_statistics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_track_statistics(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep track statistics current as listening lines arrive.
 
     Two stateful streams: sums per track, and listeners per track counted
@@ -79,7 +86,7 @@ def streaming_track_statistics(spark: SparkSession, data_dir: str, root: str | N
     stream.  The statistics are the two result tables joined.
     """
     root = root or work_path(spark, "streaming_tracks")
-    parsed = parse_listens(read_stream(spark, data_dir, "listen_lines"))
+    parsed = parse_listens(read_stream(spark, data_dir, "listen_lines", max_files_per_trigger))
     sums = parsed.where(F.col("sum_valid")).groupBy("track_id").agg(
         F.sum(F.col("scrobbles").cast("bigint")).alias("scrobbles"),
         F.sum(F.col("radio").cast("bigint")).alias("radio_plays"),
@@ -108,7 +115,9 @@ def streaming_track_statistics(spark: SparkSession, data_dir: str, root: str | N
     )
 
 
-def streaming_observation_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_observation_ingest(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Continuously type arriving weather lines into the observation table; malformed lines also go to quarantine.
 
     Line keys seen before are dropped using streaming deduplication state,
@@ -117,7 +126,7 @@ def streaming_observation_ingest(spark: SparkSession, data_dir: str, root: str |
     an atomic rename; a replayed batch whose folder is in place is skipped.
     """
     root = root or work_path(spark, "streaming_observations")
-    parsed = wx.parse_observations(read_stream(spark, data_dir, "weather_lines"))
+    parsed = wx.parse_observations(read_stream(spark, data_dir, "weather_lines", max_files_per_trigger))
     unique = parsed.dropDuplicates(["source_file", "line_no"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
