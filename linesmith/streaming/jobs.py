@@ -68,9 +68,14 @@ def streaming_traffic_totals(
 ) -> DataFrame:
     """Maintain per-subscriber totals as traffic lines arrive; every arriving row counts exactly once."""
     root = root or work_path(spark, "streaming_traffic")
-    records = parse_traffic(read_stream(spark, data_dir, "traffic_lines", max_files_per_trigger)).where(F.col("usable"))
-    totals = records.groupBy("msisdn").agg(
-        *[F.sum(c).alias(c) for c in ("up_packets", "down_packets", "up_bytes", "down_bytes")]
+    records = parse_traffic(read_stream(spark, data_dir, "traffic_lines", max_files_per_trigger))
+    usable = F.col("usable")
+    counts = ("up_packets", "down_packets", "up_bytes", "down_bytes")
+    totals = (
+        records.groupBy("msisdn")
+        .agg(*[F.sum(F.when(usable, F.col(c))).alias(c) for c in counts], F.max(usable).alias("_present"))
+        .where(F.col("_present"))
+        .select("msisdn", *counts)
     )
     _run(totals, f"{root}/checkpoint", _keyed_sink(f"{root}/result", ["msisdn"], TOTALS_SCHEMA))
     return read_table(spark, f"{root}/result", TOTALS_SCHEMA)
