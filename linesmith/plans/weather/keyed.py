@@ -120,17 +120,23 @@ SELECT station_id, name, 'Description...' AS description, 'Location...' AS locat
 """
 
 DEFAULT_STATION_IDS = ("009001-99999", "009002-23001", "999999-99999", "")
+# Up to this many requested keys are replicated to every executor; more are joined by shuffle.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def station_info(spark: SparkSession, table: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Get rows by key: absent cells read as '', absent rows as found = false with NULL cells.
 
-    The requested keys are a small, driver-supplied list; they filter the
-    table through a broadcast semi join, and only the matches meet the keys.
+    The requested keys filter the table through a semi join (broadcast when
+    there are at most ``MAX_BROADCAST_KEYS`` of them), and only the matches
+    meet the keys.
     """
-    wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(ids)], "station_id string")
-    hits = table.join(F.broadcast(wanted), "station_id", "left_semi").withColumn("found", F.lit(True))
-    joined = wanted.join(F.broadcast(hits), "station_id", "left")
+    keys = list(dict.fromkeys(ids))
+    wanted = spark.createDataFrame([(i,) for i in keys], "station_id string")
+    small = len(keys) <= MAX_BROADCAST_KEYS
+    probe = F.broadcast(wanted) if small else wanted
+    hits = table.join(probe, "station_id", "left_semi").withColumn("found", F.lit(True))
+    joined = wanted.join(F.broadcast(hits) if small else hits, "station_id", "left")
     found = F.coalesce(F.col("found"), F.lit(False))
 
     def cell(c):
