@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import hashlib
 import uuid
 
@@ -13,11 +15,13 @@ from linesmith.plans.weather.base import output_or_scratch
 from linesmith.session import ensure_checkpoint_dir
 from linesmith.sinks import fs
 from linesmith.sinks.text import read_lines
-from linesmith.sources.archives import archive_lines, unpack_archives, unreadable_archives
+from linesmith.sources.archives import archive_lines, empty_members, unpack_archives, unreadable_archives
 from linesmith.sources.tables import read_raw
 
 ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
 # File suffix of each codec Spark's text writer can use.
+# A complete compressed stream of zero bytes per codec, for members without lines.
+EMPTY_STREAMS = {"bzip2": bz2.compress(b""), "gzip": gzip.compress(b"")}
 CODEC_SUFFIX = {"bzip2": ".bz2", "gzip": ".gz", "deflate": ".deflate", "lz4": ".lz4", "snappy": ".snappy", "zstd": ".zst"}
 
 
@@ -64,22 +68,33 @@ def recompress_weather_files(
     """
     suffix = CODEC_SUFFIX[codec]
     path = output_or_scratch(spark, output, "recompressed")
-    lines = archive_lines(unpacked_checkpoint(spark, data_dir))
+    unpacked = unpacked_checkpoint(spark, data_dir)
+    lines = archive_lines(unpacked)
     target = F.regexp_replace(F.col("member"), r"\.gz\z", suffix)
     (
         lines.withColumn("file", target)
         .repartition("archive", "file")
         .sortWithinPartitions("archive", "file", "line_no")
         .select("archive", "file", "line")
-        .write
-        .option("compression", codec)
+        .write.option("compression", codec)
         .option("lineSep", "\n")
         .partitionBy("archive", "file")
         .text(path)
     )
+    if codec in EMPTY_STREAMS:
+        # Members without lines still get their (empty) file; only their names reach the driver.
+        for row in empty_members(unpacked).collect():
+            name = row.member[: -len(".gz")] + suffix if row.member.endswith(".gz") else row.member + suffix
+            folder = f"{path}/archive={_escape(row.archive)}/file={_escape(name)}"
+            fs.write_bytes(spark, f"{folder}/part-00000{suffix}", EMPTY_STREAMS[codec])
     return read_recompressed(spark, path, suffix)
 
 
+def _escape(value: str) -> str:
+    """Escape a partition value the way Spark names partition folders."""
+    return "".join(c if c.isalnum() or c in "-_.~ " else f"%{ord(c):02X}" for c in value)
+
+
 def read_recompressed(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     """Read recompressed members back with their line numbers (file order, numbered per split)."""
     raw = read_lines(spark, path).select(

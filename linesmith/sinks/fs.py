@@ -62,3 +62,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a new file holding ``data``; an existing file is left as it is."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        return
+    out = fs.create(p, False)
+    out.write(bytearray(data))
+    out.close()

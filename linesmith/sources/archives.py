@@ -23,20 +23,26 @@ ARCHIVE_LINE_SCHEMA = "archive string, member string, line_no bigint, line strin
 BATCH_ROWS = 50_000
 
 
-def _lines(content: bytes) -> Iterator[tuple[str, int, str]]:
-    """Stream (member, line_no, line) from a bzip2 tar of gzip members, splitting only at ``\n``."""
+def _lines(content: bytes) -> Iterator[tuple[str, int, str | None]]:
+    """Stream (member, line_no, line) from a bzip2 tar of gzip members, splitting only at ``\n``.
+
+    A member without any line yields one (member, 0, None) entry, so its
+    existence is kept.
+    """
     with tarfile.open(fileobj=io.BytesIO(content), mode="r|bz2") as tar:
         for info in tar:
             if not info.isfile():
                 continue
             stream = tar.extractfile(info)
-            if stream is None or info.size == 0:
-                continue
-            with gzip.GzipFile(fileobj=stream) as member:
-                for i, raw in enumerate(member, start=1):
-                    if raw.endswith(b"\n"):
-                        raw = raw[:-1]
-                    yield info.name, i, raw.decode("utf-8")
+            count = 0
+            if stream is not None and info.size > 0:
+                with gzip.GzipFile(fileobj=stream) as member:
+                    for count, raw in enumerate(member, start=1):
+                        if raw.endswith(b"\n"):
+                            raw = raw[:-1]
+                        yield info.name, count, raw.decode("utf-8")
+            if count == 0:
+                yield info.name, 0, None
 
 
 def _check(content: bytes) -> str | None:
@@ -88,7 +94,12 @@ def unpack_archives(archives: DataFrame, partitions: int | None = None) -> DataF
 
 
 def archive_lines(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where(F.col("readable")).select("archive", "member", "line_no", "line")
+    return unpacked.where(F.col("readable") & (F.col("line_no") > 0)).select("archive", "member", "line_no", "line")
+
+
+def empty_members(unpacked: DataFrame) -> DataFrame:
+    """(archive, member) of members of readable archives that hold no line."""
+    return unpacked.where(F.col("readable") & (F.col("line_no") == 0)).select("archive", "member")
 
 
 def unreadable_archives(unpacked: DataFrame) -> DataFrame:

@@ -57,6 +57,9 @@ def test_archive_ingest_and_recompress(spark, tmp_path):
     assert len(gz) == 1
     rec = sorted(tuple(r) for r in archives.recompress_weather_files(spark, d, "bzip2", str(tmp_path / "bz")).collect())
     assert rec == EXPECTED_LINES
+    files = [os.path.join(root, f) for root, _, fs in os.walk(tmp_path / "bz") for f in fs if f.endswith(".bz2")]
+    folders = sorted(os.path.basename(os.path.dirname(f)) for f in files)
+    assert folders == ["file=1950%2Fa-1950.bz2", "file=1950%2Fb-1950.bz2", "file=1950%2Fc-1950.bz2"]
 
 
 def test_resumable_ingest_after_stop_and_rerun(spark, tmp_path):
