@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.llm.exact_search import exact_top_k
+from linesmith.llm.labelled import held_out
 from linesmith.llm.near_duplicates import near_duplicates
 from linesmith.llm.neighbours import nearest_neighbours
+from linesmith.llm.quality import quality_model, score_quality
+from linesmith.llm.repeats import remove_repeats
+from linesmith.llm.toxicity import score_toxicity, toxicity_model
 from linesmith.session import table_path
 
 
@@ -33,3 +37,28 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector, by an approximate index over all vectors."""
     rows = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, k=20)
+
+
+def _scored(scores: DataFrame, folds: int, fold: int) -> DataFrame:
+    return scores.select(
+        F.col("id").alias("doc_id"), held_out("id", folds, fold).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    return _scored(score_quality(docs, quality_model(docs, _table(spark, data_dir, "labels"))), 3, 1)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    return _scored(score_toxicity(docs, toxicity_model(docs, _table(spark, data_dir, "labels"))), 5, 0)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once passages of 20 words or more seen earlier are gone."""
+    kept = remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
