@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.llm.exact_search import exact_top_k
 from linesmith.llm.labelled import held_out
 from linesmith.llm.near_duplicates import near_duplicates
 from linesmith.llm.neighbours import nearest_neighbours
+from linesmith.llm.packing import pack_documents
+from linesmith.llm.pieces import encode_documents, piece_table
+from linesmith.llm.pseudonyms import pseudonymise_documents
 from linesmith.llm.quality import quality_model, score_quality
 from linesmith.llm.repeats import remove_repeats
+from linesmith.llm.secrets import KINDS, find_secrets, secret_network
 from linesmith.llm.toxicity import score_toxicity, toxicity_model
 from linesmith.session import table_path
 
@@ -62,3 +68,38 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages of 20 words or more seen earlier are gone."""
     kept = remove_repeats(_table(spark, data_dir, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str, key: bytes = b"change this key") -> DataFrame:
+    """Every document with its personal data replaced. Pass a secret ``key`` of your own for real data."""
+    found = pseudonymise_documents(_table(spark, data_dir, "documents"), key)
+    return found.select(F.col("id").alias("doc_id"), "text", "kinds", F.size("kinds").alias("n_replaced"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequence, offset and length of each piece of every document."""
+    return pack_documents(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as token ids. ``model_file`` defaults to the BPE model in the folder TOKENIZER_DIR."""
+    table = piece_table(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = encode_documents(_table(spark, data_dir, "documents"), table)
+    return found.select(F.col("id").alias("doc_id"), F.size("tokens").alias("n_tokens"), "tokens", "lossless")
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, and how many of each kind."""
+    docs = _table(spark, data_dir, "documents")
+    found = find_secrets(docs, secret_network(docs))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s.kind != KINDS[-1])
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
