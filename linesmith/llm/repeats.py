@@ -145,7 +145,8 @@ def _extend(batches: Iterator[pa.RecordBatch], window: int, slices: int) -> Iter
     """Hashes of the full windows around hits, the first of each kind only; later ones are known repeats."""
     for batch in bounded_slices(batches, "text"):
         words = split_words(batch.column("text"))
-        hashes = hash_windows(hash_words(words), window)
+        single = hash_words(words)
+        hashes, blocks = hash_windows(single, window), hash_windows(single, window // 2)
         hits, counts = _values(batch.column("hits"), np.int32)
         doc = np.repeat(np.arange(batch.num_rows), counts // 2)
         low = np.maximum(hits[::2] - window // 2, 0) + words.first[doc]
@@ -157,12 +158,14 @@ def _extend(batches: Iterator[pa.RecordBatch], window: int, slices: int) -> Iter
             continue
         doc = np.searchsorted(words.first, place, "right") - 1
         ids, start, hashes = batch.column("id").to_numpy()[doc], place - words.first[doc], hashes[place]
+        # Equal windows share their smallest block, and so do most neighbours, which thus travel together.
+        smallest = np.minimum.reduce([blocks[place + k] for k in range(window - window // 2 + 1)])
+        slots = ((smallest >> np.uint64(32)) % np.uint64(slices)).astype(np.int32)
         order, runs = _runs(hashes, ids, start)
         sent = order[runs]
         yield _known(ids, start, order, runs)
-        slot = (hashes[sent] >> np.uint64(32)) % np.uint64(slices)
-        sent = sent[np.lexsort((start[sent], ids[sent], slot))]
-        slot = ((hashes[sent] >> np.uint64(32)) % np.uint64(slices)).astype(np.int32)
+        sent = sent[np.lexsort((start[sent], ids[sent], slots[sent]))]
+        slot = slots[sent]
         _, cuts = _runs(slot)
         by_doc = np.flatnonzero(np.append(True, (np.diff(ids[sent]) != 0) | (np.diff(slot) != 0)))
         doc_cuts = np.searchsorted(by_doc, cuts)
