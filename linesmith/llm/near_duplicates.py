@@ -79,6 +79,20 @@ def _full_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "hashes", "bitmap"])
 
 
+def _likely(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    """Pairs that their bitmaps don't rule out."""
+    for batch in batches:
+        total = (batch.column("left_size").to_numpy() + batch.column("right_size").to_numpy()).astype(np.int64)
+        apart = []
+        for x, y in zip(batch.column("left_bitmap"), batch.column("right_bitmap")):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            least = min(len(x), len(y))
+            apart.append(int(np.bitwise_count(_fold(x, least) ^ _fold(y, least)).sum()))
+        most = (total - np.array(apart, np.int64)) // 2
+        keep = similarity.denominator * most >= similarity.numerator * (total - most)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
 def _linked(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
     top, bottom = similarity.as_integer_ratio()
     for batch in batches:
@@ -95,7 +109,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iter
     """Pairs of each tile that differ in component and that neither size nor bitmap rules out.
 
     Rows arrive sorted by tile. ``side`` is 0 for a row of the tile's first block, 1 for the
-    second; a tile of one block has only side 0.
+    second; a tile of one block has only side 0. A pair that shares several tiles counts only in
+    the one of its smallest shared anchor and its larger band.
     """
     for tile in _groups(batches, ["anchor", "band", "low", "high"]):
         size, ids, component = (tile.column(c).to_numpy() for c in ("size", "id", "component"))
@@ -103,13 +118,18 @@ def _candidates(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iter
         raw = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("bitmap").combine_chunks()]
         bits = np.stack([_fold(x, min(map(len, raw))) for x in raw])
         whole = not side.any()
+        own_band, band, anchor = tile.column("own_band").to_numpy(), tile.column("band")[0].as_py(), tile.column("anchor")[0].as_py()
+        anchors = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("anchors").combine_chunks()]
+        anchor = np.int64(anchor).view(np.uint64)
         for i in np.flatnonzero(side == 0):
             other = np.arange(i + 1, len(ids)) if whole else np.flatnonzero(side == 1)
-            other = other[component[other] != component[i]]
+            other = other[(component[other] != component[i]) & (np.maximum(own_band[other], own_band[i]) == band)]
             total = size[other] + size[i]
             apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
             most = np.minimum((total - apart) // 2, np.minimum(size[other], size[i]))
             other = other[similarity.denominator * most >= similarity.numerator * (total - most)]
+            earlier = anchors[i][: np.searchsorted(anchors[i], anchor)]
+            other = np.array([j for j in other if not np.isin(earlier, anchors[j]).any()], np.int64)
             if len(other):
                 pair = np.sort(np.stack([np.full(len(other), ids[i]), ids[other]]), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], ["a", "b"])
@@ -156,9 +176,9 @@ def near_duplicates(
     )
     # Sizes of two linked sets differ by a factor of at most 1 / similarity, so by one band at most.
     band = F.floor(F.log("size") / -math.log(float(least)) + 1e-9) if least < 1 else F.col("size")
-    bands = F.array(F.col("band"), F.col("band") + 1)
-    filed = classes.withColumn("band", band).select("id", "size", F.explode("anchors").alias("anchor"), "band")
-    filed = stored(filed.select("id", "size", "anchor", F.explode(bands).alias("band")), "tiles")
+    bands = F.array(F.col("own_band"), F.col("own_band") + 1)
+    filed = stored(classes.select("id", "size", F.explode("anchors").alias("anchor")), "anchors")
+    filed = filed.withColumn("own_band", band).withColumn("band", F.explode(bands))
     tiles = filed.groupBy("anchor", "band").agg(F.min("id").alias("pivot"), F.count("*").alias("rows")).where("rows > 1")
     members = stored(filed.join(tiles, ["anchor", "band"]), "members")
 
@@ -175,9 +195,12 @@ def near_duplicates(
         right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("right_hashes"))
         return pairs.join(left, "a").join(right, "b").mapInArrow(partial(_linked, similarity=least), "a bigint, b bigint")
 
-    links = stored(
-        confirmed(members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()), "stars"
-    )
+    size = F.octet_length("hashes") / 8
+    left = sets.select(F.col("id").alias("a"), F.col("bitmap").alias("left_bitmap"), size.cast("bigint").alias("left_size"))
+    right = sets.select(F.col("id").alias("b"), F.col("bitmap").alias("right_bitmap"), size.cast("bigint").alias("right_size"))
+    stars = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    stars = stars.join(left, "a").join(right, "b").mapInArrow(partial(_likely, similarity=least), "a bigint, b bigint")
+    links = stored(confirmed(stars), "stars")
     found = stored(connected_components(links), "components")
 
     labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -189,9 +212,9 @@ def near_duplicates(
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
         .select(
             "anchor", "band", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
-            (F.col("block") > F.col("partner")).cast("int").alias("side"), "id", "size", "component",
+            (F.col("block") > F.col("partner")).cast("int").alias("side"), "id", "size", "own_band", "component",
         )
-        .join(sets.select("id", "bitmap"), "id")
+        .join(sets.select("id", "bitmap", F.substring("hashes", 1, 8 * anchors).alias("anchors")), "id")
     )
     keys = ["anchor", "band", "low", "high"]
     candidates = (
