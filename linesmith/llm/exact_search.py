@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.graph import stored
-from linesmith.llm.vectors import best, search_tiles, usable_vectors
+from linesmith.llm.vectors import best, best_rows, search_tiles, usable_vectors
 
 BLOCK_ROWS = 64
 RANGE_ROWS = 16_384
 QUERY_ROWS = 4_096
 
 
-def _pruned_search(query_ids, queries, ids, rows, k: int):
+def _pruned_search(query_ids, queries, ids, rows, _, k: int):
     safe = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * rows.shape[1] < 2**53
     kind = np.float64 if safe else np.int64  # doubles hold these whole-number sums exactly
     queries, rows = queries.astype(kind), rows.astype(kind)
@@ -64,4 +64,4 @@ def exact_top_k(
         "tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last).cast("bigint")))
     )
     rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
-    return search_tiles(queries, rows, partial(_pruned_search, k=k), k, "bigint")
+    return best_rows(search_tiles(queries, rows, partial(_pruned_search, k=k), "bigint"), k)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.graph import stored
-from linesmith.llm.vectors import best, matrix, same_width, search_tiles, usable_vectors
+from linesmith.llm.vectors import best, best_rows, matrix, same_width, search_tiles, usable_vectors
 
 LIST_ROWS = 4_096
 MOST_LISTS = 4_096
@@ -68,17 +68,18 @@ def _file(batches: Iterator[pa.RecordBatch], centres: np.ndarray, longest: float
             yield pa.RecordBatch.from_arrays([*batch.select(["id", "vector"]).columns, column], ["id", "vector", "tiles"])
 
 
-def _adaptive_search(query_ids, queries, ids, rows, k: int, longest: float):
+def _adaptive_search(query_ids, queries, ids, rows, bounds, k: int, longest: float):
     width = rows.shape[1] + 1
     turn = np.linalg.qr(np.random.default_rng(12).standard_normal((width, width)))[0]
     turned, asked = _lifted(rows, longest) @ turn, _lifted(queries, 0) @ turn
     cuts = [*range(0, width, COLUMNS), width]
     blocks = [np.ascontiguousarray(turned[:, a:b]) for a, b in zip(cuts, cuts[1:])]
-    for query, original, point in zip(query_ids, queries, asked):
+    for query, original, point, bound in zip(query_ids, queries, asked, bounds):
         left = np.flatnonzero(ids != query)
         first = left[: 8 * k]
         known = ((turned[first] - point) ** 2).sum(axis=1)
         limit = np.partition(known, k - 1)[k - 1] if len(known) > k else np.inf
+        limit = min(limit, longest + (original**2).sum() - 2 * bound + 1e-9 * longest)
         partial_sum = np.zeros(len(left))
         for block, a, b in zip(blocks, cuts, cuts[1:]):
             partial_sum += ((block[left] - point[a:b]) ** 2).sum(axis=1)
@@ -90,6 +91,7 @@ def _adaptive_search(query_ids, queries, ids, rows, k: int, longest: float):
                     near = left[np.argpartition(partial_sum, k - 1)[:k]]
                     limit = min(limit, ((turned[near] - point) ** 2).sum(axis=1).max())
         scores = (rows[left] * original).sum(axis=1)
+        left, scores = left[scores >= bound], scores[scores >= bound]
         keep = best(ids[left], scores, k)
         yield query, ids[left[keep]], scores[keep]
 
@@ -124,6 +126,12 @@ def nearest_neighbours(
     parts = filed.groupBy("tile").agg(F.ceil(F.count("*") / LIST_ROWS).alias("parts"))
     filed = filed.join(parts, "tile").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     asked = queries.mapInArrow(partial(_file, centres=centres, longest=0.0, probes=probes), schema)
-    asked = asked.select("id", "vector", F.explode("tiles").alias("tile")).join(parts, "tile")
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    return search_tiles(asked, filed, partial(_adaptive_search, k=k, longest=longest), k, "double")
+    asked = asked.select("id", "vector", F.posexplode("tiles").alias("place", "tile")).join(parts, "tile")
+    asked = stored(asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))), "probes")
+    search = partial(_adaptive_search, k=k, longest=longest)
+    # The nearest list gives each query a k-th score, which rows of its other lists must reach.
+    nearest = stored(best_rows(search_tiles(asked.where("place = 0"), filed, search, "double"), k), "nearest")
+    bounds = nearest.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
+    others = asked.where("place > 0").join(bounds, "id", "left").fillna(float("-inf"), ["bound"])
+    found = search_tiles(others, filed, search, "double").union(nearest.select("query_id", "vec_id", "score"))
+    return best_rows(found, k)

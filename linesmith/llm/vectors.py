@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from linesmith.llm.near_duplicates import _groups
 
-TILE_SCHEMA = "tile bigint, part bigint, is_row int, id bigint, vector array<double>"
-
-
 def usable_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id`` and ``vector`` (doubles) of every row whose vector has only finite components.
 
@@ -44,12 +41,12 @@ def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def search_tiles(
-    queries: DataFrame, rows: DataFrame, search: Callable, k: int, score: str
+    queries: DataFrame, rows: DataFrame, search: Callable, score: str
 ) -> DataFrame:
-    """Run ``search(query_ids, queries, row_ids, rows)`` on each tile and keep each query's ``k`` best rows.
+    """Run ``search(query_ids, queries, row_ids, rows, bounds)`` on each tile.
 
-    Both inputs have ``tile``, ``part``, ``id`` and ``vector``. ``search`` yields for each query
-    its id with arrays of row ids and scores. Ties go to the smaller id.
+    Both inputs have ``tile``, ``part``, ``id`` and ``vector``; queries may have a ``bound`` that
+    scores must reach. ``search`` yields for each query its id with arrays of row ids and scores.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,18 +54,24 @@ def search_tiles(
             cut = int(np.count_nonzero(tile.column("is_row").to_numpy() == 0))
             if 0 < cut < tile.num_rows:
                 a, b = same_width(matrix(tile.slice(0, cut)), matrix(tile.slice(cut)))
-                ids = tile.column("id").to_numpy()
-                for query, found, scores in search(ids[:cut], a, ids[cut:], b):
+                ids, bounds = tile.column("id").to_numpy(), tile.column("bound").to_numpy()[:cut]
+                for query, found, scores in search(ids[:cut], a, ids[cut:], b, bounds):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(found), query)), pa.array(found), pa.array(scores)], ["query_id", "vec_id", "score"]
                     )
 
-    both = queries.select("tile", "part", F.lit(0).alias("is_row"), "id", "vector").union(
-        rows.select("tile", "part", F.lit(1).alias("is_row"), "id", "vector")
+    lowest = F.lit(float("-inf")).alias("bound")
+    bound = "bound" if "bound" in queries.columns else lowest
+    both = queries.select("tile", "part", F.lit(0).alias("is_row"), "id", "vector", bound).union(
+        rows.select("tile", "part", F.lit(1).alias("is_row"), "id", "vector", lowest)
     )
-    found = both.repartition("tile", "part").sortWithinPartitions("tile", "part", "is_row", "id").mapInArrow(
+    return both.repartition("tile", "part").sortWithinPartitions("tile", "part", "is_row", "id").mapInArrow(
         run, f"query_id bigint, vec_id bigint, score {score}"
     )
+
+
+def best_rows(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` highest scores with their ranks; ties go to the smaller id."""
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
