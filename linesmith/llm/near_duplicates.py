@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.llm.graph import connected_components, stored
+from linesmith.llm.graph import connected_components, discard, stored
 from linesmith.llm.text import bounded_slices, hash_windows, hash_words, split_words
 
 BLOCK_ROWS = 2048
@@ -170,6 +170,7 @@ def near_duplicates(
     sketches = docs.mapInArrow(
         partial(_sketch, n=shingle, anchors=anchors), "id bigint, size bigint, content binary, anchors array<bigint>"
     )
+    made: list[str] = []
     sketches = stored(sketches, "sketches")
     classes = sketches.where("size > 0").groupBy("content").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("anchors").alias("anchors")
@@ -177,10 +178,10 @@ def near_duplicates(
     # Sizes of two linked sets differ by a factor of at most 1 / similarity, so by one band at most.
     band = F.floor(F.log("size") / -math.log(float(least)) + 1e-9) if least < 1 else F.col("size")
     bands = F.array(F.col("own_band"), F.col("own_band") + 1)
-    filed = stored(classes.select("id", "size", F.explode("anchors").alias("anchor")), "anchors")
+    filed = stored(classes.select("id", "size", F.explode("anchors").alias("anchor")), "anchors", made)
     filed = filed.withColumn("own_band", band).withColumn("band", F.explode(bands))
     tiles = filed.groupBy("anchor", "band").agg(F.min("id").alias("pivot"), F.count("*").alias("rows")).where("rows > 1")
-    members = stored(filed.join(tiles, ["anchor", "band"]), "members")
+    members = stored(filed.join(tiles, ["anchor", "band"]), "members", made)
 
     chosen = members.select("id").distinct()
     sets = stored(
@@ -188,6 +189,7 @@ def near_duplicates(
             partial(_full_sets, n=shingle), "id bigint, hashes binary, bitmap binary"
         ).dropDuplicates(["id"]),
         "sets",
+        made,
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -200,8 +202,8 @@ def near_duplicates(
     right = sets.select(F.col("id").alias("b"), F.col("bitmap").alias("right_bitmap"), size.cast("bigint").alias("right_size"))
     stars = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     stars = stars.join(left, "a").join(right, "b").mapInArrow(partial(_likely, similarity=least), "a bigint, b bigint")
-    links = stored(confirmed(stars), "stars")
-    found = stored(connected_components(links), "components")
+    links = stored(confirmed(stars), "stars", made)
+    found = stored(connected_components(links), "components", made)
 
     labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("anchor", "band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
@@ -222,6 +224,7 @@ def near_duplicates(
         .mapInArrow(partial(_candidates, similarity=least), "a bigint, b bigint").distinct()
     )
     components = connected_components(links.union(confirmed(candidates)))
+    discard(docs.sparkSession, made)
     members_of = classes.select("content", F.col("id").alias("first"))
     return (
         sketches.join(members_of, "content", "left")
