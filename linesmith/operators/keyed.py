@@ -34,13 +34,19 @@ def table_exists(spark: SparkSession, root: str) -> bool:
 
 
 def write_version(df: DataFrame, root: str, key: Sequence[str], partitions: int | None = None) -> str:
-    """Commit ``df`` as the next version of the table at ``root``."""
+    """Commit ``df`` as the next version of the table at ``root``.
+
+    The rows are written to an attempt folder that is then renamed, so a killed
+    write leaves nothing that a later one could meet.
+    """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
+    names = [n for n in fs.list_names(spark, root) if n.startswith(_VERSION_PREFIX)]
+    nxt = max((int(n[len(_VERSION_PREFIX):]) for n in names), default=0) + 1
     path = f"{root}/{_VERSION_PREFIX}{nxt:08d}"
+    attempt = f"{root}/_attempts/{uuid.uuid4().hex}"
     laid = df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key)
-    laid.sortWithinPartitions(*key).write.mode("errorifexists").parquet(path)
+    laid.sortWithinPartitions(*key).write.parquet(attempt)
+    fs.rename(spark, attempt, path)
     return path
 
 

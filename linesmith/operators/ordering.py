@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linesmith.session import work_path
 
 
 def segmented_prefix_sum(
@@ -50,9 +51,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "posit
     """1-based position of every row in a total ``order``, computed without a single-task window.
 
     A range-partitioned sort places rows; each sorted partition is one chunk.
-    The result is returned in that order.
+    The sorted partitions are stored before they are numbered: their boundaries
+    come from a sample, and sorting again could place them elsewhere. The
+    result is returned in that order.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    path = work_path(df.sparkSession, "ordered")
+    df.orderBy(*order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ordered = df.sparkSession.read.parquet(path)
     numbered = segmented_prefix_sum(ordered, [], F.col("_part"), list(order), F.lit(1), name)
     numbered = numbered.withColumn(name, F.col(name) + 1).drop("_part")
     return numbered.orderBy(name)

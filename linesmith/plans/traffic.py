@@ -11,7 +11,7 @@ from linesmith.plans.listening import LISTENS_SQL, listening_rejections, listens
 from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources.tables import read_raw
-from linesmith.sources.traffic import parse_traffic, report_millis
+from linesmith.sources.traffic import parse_traffic, report_millis, within_calendar
 
 TOTAL_COLUMNS = ("up_packets", "down_packets", "up_bytes", "down_bytes")
 TOTALS_SCHEMA = "msisdn string, up_packets bigint, down_packets bigint, up_bytes bigint, down_bytes bigint"
@@ -101,13 +101,17 @@ FROM totals
 
 
 def traffic_import_rows(raw: DataFrame) -> DataFrame:
-    """Candidate rows of the keyed traffic table, with ``ms`` NULL for an unparsable time."""
+    """Candidate rows of the keyed traffic table, with ``ms`` NULL for an unparsable time.
+
+    A time beyond the year 9999 (a number in microseconds, say) stands in the key as its number.
+    """
     f = split_keep_all(F.col("line"), "\t")
     ms = report_millis(field(f, 0))
     msisdn = field(f, 1)
+    second = F.coalesce(format_epoch_millis_utc(within_calendar(ms), "yyyyMMddHHmmss"), ms.cast("string"))
     return raw.select(
         ms.alias("ms"),
-        F.concat(F.coalesce(msisdn, F.lit("")), F.lit(":"), format_epoch_millis_utc(ms, "yyyyMMddHHmmss")).alias("row_key"),
+        F.concat(F.coalesce(msisdn, F.lit("")), F.lit(":"), second).alias("row_key"),
         field(f, 0).alias("date"),
         msisdn.alias("msisdn"),
     )
@@ -175,7 +179,7 @@ def traffic_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     split = raw.select(split_keep_all(F.col("line"), "\t").alias("_f"))
     f = F.col("_f")
     typed = split.select(
-        report_millis(field(f, 0)).alias("ms"),
+        within_calendar(report_millis(field(f, 0))).alias("ms"),
         field(f, 1).alias("msisdn"),
         strict_long(field(f, 6)).alias("up_packets"),
         strict_long(field(f, 7)).alias("down_packets"),

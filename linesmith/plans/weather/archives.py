@@ -6,6 +6,7 @@ import bz2
 import gzip
 import hashlib
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,13 @@ from linesmith.sources.archives import archive_lines, empty_members, unpack_arch
 from linesmith.sources.tables import read_raw
 
 ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
+# A complete compressed stream of zero bytes per codec, for members without lines. The block
+# codecs (lz4, snappy) write a block length of 0; for zstd it is an empty frame.
+EMPTY_STREAMS = {
+    "bzip2": bz2.compress(b""), "gzip": gzip.compress(b""), "deflate": zlib.compress(b""),
+    "lz4": bytes(4), "snappy": bytes(4), "zstd": bytes.fromhex("28b52ffd2000010000"),
+}
 # File suffix of each codec Spark's text writer can use.
-# A complete compressed stream of zero bytes per codec, for members without lines.
-EMPTY_STREAMS = {"bzip2": bz2.compress(b""), "gzip": gzip.compress(b"")}
 CODEC_SUFFIX = {"bzip2": ".bz2", "gzip": ".gz", "deflate": ".deflate", "lz4": ".lz4", "snappy": ".snappy", "zstd": ".zst"}
 
 
@@ -81,12 +86,11 @@ def recompress_weather_files(
         .partitionBy("archive", "file")
         .text(path)
     )
-    if codec in EMPTY_STREAMS:
-        # Members without lines still get their (empty) file; only their names reach the driver.
-        for row in empty_members(unpacked).collect():
-            name = row.member[: -len(".gz")] + suffix if row.member.endswith(".gz") else row.member + suffix
-            folder = f"{path}/archive={_escape(row.archive)}/file={_escape(name)}"
-            fs.write_bytes(spark, f"{folder}/part-00000{suffix}", EMPTY_STREAMS[codec])
+    # Members without lines still get their (empty) file; only their names reach the driver.
+    for row in empty_members(unpacked).collect():
+        name = row.member[: -len(".gz")] + suffix if row.member.endswith(".gz") else row.member + suffix
+        folder = f"{path}/archive={_escape(row.archive)}/file={_escape(name)}"
+        fs.write_bytes(spark, f"{folder}/part-00000{suffix}", EMPTY_STREAMS[codec])
     return read_recompressed(spark, path, suffix)
 
 

@@ -12,7 +12,6 @@ from linesmith.operators.ordering import segmented_prefix_sum
 from linesmith.plans.weather.base import OBSERVATIONS_SQL, output_or_scratch, valid
 from linesmith.sinks.binary import read_int_text_pairs, write_int_text_pairs
 from linesmith.sinks.text import read_parts, write_delimited
-from linesmith.functions.strings import split_keep_all
 
 SORT_COLUMNS = ["source_file", "line_no", "temperature", "line"]
 
@@ -47,12 +46,12 @@ SORT_INPUT_BY_TEMPERATURE_SQL = OBSERVATIONS_SQL + "SELECT temperature, line, so
 
 def _read_sorted_parts(spark: SparkSession, path: str) -> DataFrame:
     parts = read_parts(spark, path)
-    f = split_keep_all(F.col("value"), "\t")
+    f = F.split("value", "\t", 4)
     return parts.select(
         F.get(f, 0).alias("source_file"),
         F.get(f, 1).cast("bigint").alias("line_no"),
         F.get(f, 2).cast("int").alias("temperature"),
-        F.array_join(F.slice(f, 4, 1_000_000), "\t").alias("line"),
+        F.get(f, 3).alias("line"),
         "part",
         "position_in_part",
     )

@@ -124,9 +124,9 @@ def yearly_weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percentage(part, whole):
-    """100 * part / whole rounded half up to two decimals, in exact decimal arithmetic; NULL for 0 lines."""
-    exact = F.try_divide((part * F.lit(100)).cast("decimal(38,0)"), whole.cast("decimal(38,0)"))
-    return F.round(exact, 2).cast("double")
+    """100 * part / whole rounded half up to two decimals, in whole numbers so that it rounds once; NULL for 0 lines."""
+    hundredths = F.call_function("div", part * 20_000 + whole, F.when(whole > 0, whole * 2))
+    return hundredths / F.lit(100.0)
 
 
 YEARLY_WEATHER_REPORT_SQL = OBSERVATIONS_SQL + """

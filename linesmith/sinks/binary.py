@@ -1,4 +1,4 @@
-"""Binary key-value files (Hadoop SequenceFiles) with block compression.
+"""Binary key-value files (SequenceFiles) with block compression.
 
 Spark's DataFrame writers have no SequenceFile format, so this is the one
 place that goes through an RDD: the rows are converted at the I/O edge

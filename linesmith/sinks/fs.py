@@ -1,4 +1,4 @@
-"""Small file-system helpers over Hadoop's FileSystem API, so they work on any cluster store."""
+"""Small file-system helpers over the session's own file-system API, so they work on any cluster store."""
 
 from __future__ import annotations
 
@@ -49,14 +49,30 @@ def read_marker(spark: SparkSession, path: str) -> str:
     return "\n".join(lines)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename within one file system (used to publish finished output)."""
+    """Atomic rename within one file system (used to publish finished output).
+
+    Returns whether this call moved it: a target that is there already comes from
+    an earlier attempt and stands. Any other failure raises an error.
+    """
     fs, s = _fs_path(spark, src)
     _, d = _fs_path(spark, dst)
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+    if fs.exists(d):
+        return False
+    if fs.rename(s, d):
+        return True
+    if not fs.exists(d):
+        raise OSError(f"could not rename {src} to {dst}")
+    return False
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,7 @@ once to check it, then again to emit its lines.
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import io
 import tarfile
@@ -29,7 +30,7 @@ def _lines(content: bytes) -> Iterator[tuple[str, int, str | None]]:
     A member without any line yields one (member, 0, None) entry, so its
     existence is kept.
     """
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r|bz2") as tar:
+    with bz2.BZ2File(io.BytesIO(content)) as plain, tarfile.open(fileobj=plain, mode="r|") as tar:
         for info in tar:
             if not info.isfile():
                 continue
@@ -40,14 +41,21 @@ def _lines(content: bytes) -> Iterator[tuple[str, int, str | None]]:
                     for count, raw in enumerate(member, start=1):
                         if raw.endswith(b"\n"):
                             raw = raw[:-1]
-                        yield info.name, count, raw.decode("utf-8")
+                        yield info.name, count, raw.decode("utf-8", "replace")
             if count == 0:
                 yield info.name, 0, None
 
 
 def _check(content: bytes) -> str | None:
-    """Read the whole archive once, keeping nothing; the error text when it cannot be read to its end."""
+    """Read the whole archive once, keeping nothing; the error text when it cannot be read to its end.
+
+    The compressed stream is read to its end marker first, since a tar reader
+    takes a cut between two members for the end of the archive.
+    """
     try:
+        with bz2.BZ2File(io.BytesIO(content)) as plain:
+            while plain.read(1 << 20):
+                pass
         for _ in _lines(content):
             pass
     except Exception as exc:  # any decoding failure marks the archive unreadable

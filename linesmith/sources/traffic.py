@@ -24,7 +24,11 @@ TRAFFIC_COLUMNS = (
 
 def report_millis(first_field: Column) -> Column:
     """Field 0 with spaces trimmed as whole epoch milliseconds, NULL otherwise."""
-    ms = strict_long(F.trim(first_field))
+    return strict_long(F.trim(first_field))
+
+
+def within_calendar(ms: Column) -> Column:
+    """The milliseconds if they fall in the years 1 to 9999, which a timestamp column can show."""
     return F.when(ms.between(_MIN_MS, _MAX_MS), ms)
 
 
@@ -37,7 +41,7 @@ def parse_traffic(raw: DataFrame) -> DataFrame:
     f = F.col("_f")
     typed = split.select(
         "source_file",
-        F.timestamp_millis(report_millis(field(f, 0))).alias("report_time"),
+        F.timestamp_millis(within_calendar(report_millis(field(f, 0)))).alias("report_time"),
         field(f, 1).alias("msisdn"),
         field(f, 2).alias("ap"),
         field(f, 3).alias("client_mac"),

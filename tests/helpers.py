@@ -10,8 +10,7 @@ from linesmith.sources.tables import RAW_SCHEMAS
 def weather_line(usaf="011990", wban="99999", when="195005150700", temp="+0000", quality="1", tail=""):
     """A fixed-width weather record with the given fields at their positions (made up for tests)."""
     head = "0029" + usaf + wban + when
-    filler = "4+51317+028783FM-12+017199999V0203201N00671220001CN9999999N9"
-    line = (head + filler).ljust(87, "0")[:87] + temp + quality + tail
+    line = head.ljust(87, "0")[:87] + temp + quality + tail
     return line
 
 
