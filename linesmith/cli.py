@@ -1,6 +1,6 @@
 """Command-line entry point: run one job with an input folder and an output path.
 
-    python -m linesmith.cli <job> --input <data_dir> --output <path> [--master local[*]] [--param name=value ...]
+    python -m linesmith.cli <job> --input <data_dir> --output <path> [--master URL] [--param name=value ...]
 
 The job writes to a new version folder under ``--output`` (or, for jobs
 without written output, stores its result rows there as Parquet) and
@@ -57,10 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted({**WRITING_JOBS, **RESULT_JOBS}))
     parser.add_argument("--input", required=True, help="folder holding the raw tables as <name>.parquet")
     parser.add_argument("--output", required=True, help="output path; each run adds a new version beneath it")
-    parser.add_argument("--master", default=None)
+    parser.add_argument("--master", help="Spark master; without it the settings given to spark-submit stand")
     parser.add_argument("--param", action="append", default=[], help="extra job parameter as name=value")
     args = parser.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     params = _params(args.param)
     if args.job in WRITING_JOBS:
         WRITING_JOBS[args.job](spark, args.input, output=args.output, **params)

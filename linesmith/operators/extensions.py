@@ -2,25 +2,31 @@
 
 These run a user's own logic, so they are the only operators that cross
 into Python workers; data moves in Arrow batches (pandas UDFs,
-``mapInPandas``, ``applyInPandas``) or as text lines through a pipe.
+``mapInPandas``, ``mapInArrow``) or as text lines through a pipe.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 import subprocess
 import sys
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linesmith.sinks.text import render_delimited
 
+OUTPUT_ROWS = 10_000
+
 
 def register_functions(spark: SparkSession, functions: dict[str, Callable]) -> None:
     """Register user functions (pandas UDFs or plain UDFs) under names usable in SQL."""
@@ -70,33 +76,46 @@ def pipe_through(df: DataFrame, script: str, schema: StructType | str, sep: str
     )
 
 
+Reducer = Callable[[Any, Iterator[Any]], Iterable[tuple]]
+
+
 def map_reduce(
     df: DataFrame,
     mapper: Callable[[pd.DataFrame], pd.DataFrame],
-    reducer: Callable[[pd.DataFrame], pd.DataFrame],
+    reducer: Reducer,
     key: str,
     value: str,
     schema: str,
+    combiner: Reducer | None = None,
+    output_schema: str | None = None,
 ) -> DataFrame:
-    """Run a user mapper and a user reducer that sees each key's values in sorted order.
-
-    The mapper turns input batches into (key, value) rows of ``schema``.
-    The reducer gets one key's rows sorted by value and returns rows of the
-    same schema, so it also works on its own partial outputs, like a
-    combiner: it runs first inside each task on bounded sorted runs and then
-    once per key over those partial results.  No task ever holds all values
-    of a hot key.
+    """Run a user mapper, then a user reducer over each key's values in sorted order.
+
+    The mapper turns input batches into (key, value) rows of ``schema``. The
+    reducer gets a key and an iterator over all its values, smallest first,
+    and returns rows of ``output_schema`` (by default ``schema``). Values are
+    streamed, so a task never holds a whole group in memory.
+
+    A ``combiner`` has the reducer's form, returns rows of ``schema`` and runs
+    before the shuffle on the part of a group that each task has. Give one only
+    where reducing its results gives what reducing all values would.
     """
-    mapped = df.mapInPandas(lambda batches: (mapper(b) for b in batches), schema)
-    sorted_runs = mapped.sortWithinPartitions(key, value)
-
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                parts = [reducer(g.reset_index(drop=True)) for _, g in batch.groupby(key, sort=False)]
-                yield pd.concat(parts, ignore_index=True)
-
-    partial = sorted_runs.mapInPandas(combine, schema)
-    return partial.groupBy(key).applyInPandas(
-        lambda g: reducer(g.sort_values(value).reset_index(drop=True)), schema
-    )
+    rows = df.mapInPandas(lambda batches: (mapper(b) for b in batches), schema).select(key, value)
+    if combiner:
+        rows = _reduce_sorted(rows.sortWithinPartitions(key, value), combiner, rows.schema)
+    out = StructType.fromDDL(output_schema) if output_schema else rows.schema
+    return _reduce_sorted(rows.repartition(key).sortWithinPartitions(key, value), reducer, out)
+
+
+def _reduce_sorted(rows: DataFrame, reducer: Reducer, schema: StructType) -> DataFrame:
+    """Call the reducer once for each run of equal keys in the sorted (key, value) rows of a partition."""
+    types = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for b in batches for pair in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+        groups = itertools.groupby(pairs, key=lambda pair: pair[0])
+        out = (row for k, group in groups for row in reducer(k, (v for _, v in group)))
+        while some := list(itertools.islice(out, OUTPUT_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types.types)], schema=types)
+
+    return rows.mapInArrow(run, schema)

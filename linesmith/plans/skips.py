@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.operators.joins import join_dimension
 from linesmith.plans.listening import listens
 
 _EPS = 1e-6
@@ -69,7 +68,7 @@ def fit_skip_model(rows: DataFrame, strength: float | None = None) -> tuple[Data
 def score_pairs(pairs: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
     """Add ``skip_probability`` to (user_id, track_id) rows; unseen users or tracks fall back to the global rate."""
     overall, tracks, users = model
-    scored = join_dimension(pairs, tracks, "track_id", "left")
+    scored = pairs.join(tracks, "track_id", "left")
     scored = scored.join(users, "user_id", "left").crossJoin(F.broadcast(overall))
     p0 = F.col("p0")
     logit = (

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.operators.joins import join_dimension
 from linesmith.plans.weather.base import (
     OBSERVATIONS_SQL,
     observations,
     output_or_scratch,
     station_lines,
     valid,
+    weather_lines,
 )
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources import weather as wx
@@ -75,7 +75,7 @@ def station_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(valid_t).alias("min_temperature"),
     )
     names = clean_station_names(spark, data_dir).select("station_id", F.col("name").alias("station_name"))
-    joined = join_dimension(summary, names, "station_id", "left")
+    joined = summary.join(names, "station_id", "left")
     return joined.select(
         "station_id", "station_name", "record_count", "valid_count", "missing_count", "malformed_count",
         "first_year", "last_year", "max_temperature", "min_temperature",
@@ -102,13 +102,13 @@ FROM summary s LEFT JOIN clean_names n ON s.station_id = n.station_id
 def max_temperature_by_station_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid maximum per station id, labelled by its current trimmed name (the id when unnamed).
 
-    Aggregate first, then a replicated lookup of the (size-checked) name table.
+    Aggregates first, so the join with the names sees one row per station.
     """
     per_station = valid(spark, data_dir, ["station_id", "temperature"], dedupe=False).groupBy("station_id").agg(
         F.max("temperature").alias("max_temperature")
     )
     names = clean_station_names(spark, data_dir).select("station_id", "name")
-    joined = join_dimension(per_station, names, "station_id", "left")
+    joined = per_station.join(names, "station_id", "left")
     label = F.when(F.coalesce(F.col("name"), F.lit("")) == "", F.col("station_id")).otherwise(F.col("name"))
     return joined.select("station_id", label.alias("station_name"), "max_temperature")
 
@@ -127,11 +127,11 @@ def max_temperature_by_usaf_wban(spark: SparkSession, data_dir: str, output: str
         F.max("temperature").alias("max_temperature")
     )
     names = clean_station_names(spark, data_dir).select("usaf", "wban", F.col("name").alias("station_name"))
-    result = join_dimension(per_pair, names, ["usaf", "wban"], "inner").select(
+    result = per_pair.join(names, ["usaf", "wban"]).select(
         "usaf", "wban", "station_name", "max_temperature"
     )
     path = write_delimited(result, output_or_scratch(spark, output, "max_by_usaf_wban"))
-    return read_delimited(spark, path, "usaf string, wban string, station_name string, max_temperature int")
+    return read_delimited(spark, path, "usaf string, wban string, station_name string, max_temperature int", free_text="station_name")
 
 
 MAX_TEMPERATURE_BY_USAF_WBAN_SQL = OBSERVATIONS_SQL + STATIONS_SQL + """
@@ -145,17 +145,15 @@ def join_readings_with_station_names(spark: SparkSession, data_dir: str) -> Data
     """Every distinct raw record of a listed station with that station's latest listed name (padded).
 
     The station side is one row per station (latest listing), so each
-    record appears once; it is replicated when its counted size allows.
+    record appears once.  Copies of a record are removed after the join,
+    when the records of unlisted stations are gone.
     """
-    records = observations(spark, data_dir, ["source_file", "line_no", "station_id", "line"]).where(
-        F.col("station_id").isNotNull()
-    )
+    records = wx.parse_observations(weather_lines(spark, data_dir), ["source_file", "line_no", "station_id", "line"])
     names = wx.current_stations(ingest_stations(spark, data_dir)).select(
         "station_id", F.col("name").alias("station_name")
     )
-    return join_dimension(records, names, "station_id", "inner").select(
-        "source_file", "line_no", "station_id", "station_name", "line"
-    )
+    joined = records.join(names, "station_id").select("source_file", "line_no", "station_id", "station_name", "line")
+    return wx.distinct_lines(joined)
 
 
 JOIN_READINGS_WITH_STATION_NAMES_SQL = OBSERVATIONS_SQL + STATIONS_SQL + """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -88,15 +89,17 @@ def year_temperature_mapper(batch: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"year": kept["year"].astype("int32"), "temperature": kept["temperature"].astype("int32")})
 
 
-def max_reducer(group: pd.DataFrame) -> pd.DataFrame:
-    """User reducer: the largest temperature of one year (values arrive sorted)."""
-    return pd.DataFrame({"year": [group["year"].iloc[0]], "temperature": [group["temperature"].iloc[-1]]})
+def max_reducer(year: int, temperatures: Iterator[int]) -> list[tuple[int, int]]:
+    """User reducer: the largest temperature of one year."""
+    return [(year, max(temperatures))]
 
 
 def max_temperature_script_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly maximum from user map and reduce functions over sorted per-year groups."""
     typed = wx.parse_observations(weather_lines(spark, data_dir), ["year", "temperature", "status"])
-    result = map_reduce(typed, year_temperature_mapper, max_reducer, "year", "temperature", "year int, temperature int")
+    result = map_reduce(
+        typed, year_temperature_mapper, max_reducer, "year", "temperature", "year int, temperature int", combiner=max_reducer
+    )
     return result.select("year", F.col("temperature").alias("max_temperature"))
 
 

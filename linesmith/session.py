@@ -19,10 +19,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "linesmith") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "linesmith") -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    Without ``master`` or ``shuffle_partitions`` the settings given to ``spark-submit`` stand.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

@@ -42,17 +42,26 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(paths)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", free_text: str | None = None
+) -> DataFrame:
     """Read separator-joined text back into typed columns.
 
     Empty text in a non-string column becomes NULL; string columns keep it.
+    Separators beyond those between the columns belong to ``free_text``, the
+    one column whose values may hold some.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     parts = split_keep_all(F.col("value"), sep)
+    extra = F.size(parts) - len(schema.fields)
+    open_at = schema.fieldNames().index(free_text) if free_text else len(schema.fields)
     cols = []
     for i, fld in enumerate(schema.fields):
-        raw = F.get(parts, i)
+        if i == open_at:
+            raw = F.array_join(F.slice(parts, i + 1, extra + 1), sep)
+        else:
+            raw = F.get(parts, extra + i if i > open_at else F.lit(i))
         if fld.dataType.typeName() == "string":
             cols.append(raw.alias(fld.name))
         else:

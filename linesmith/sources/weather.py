@@ -125,14 +125,15 @@ def parse_observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLU
     return typed.select(*columns)
 
 
-def distinct_lines(df: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
-    """One row per line key.  Rows equal in the key are copies of one line.
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """One row per line.  ``df`` keeps the line key, and rows equal in it are copies of one line.
 
-    Runs as a hash aggregate with a map-side partial step, so local copies
-    are folded before the shuffle; callers project to the narrow typed
-    columns first so the shuffle never carries the raw text it does not need.
+    Comparing all columns plans as a hash aggregate with a map-side partial
+    step; keeping the first value of each text column would sort instead.
+    Callers project to the narrow typed columns first so the shuffle never
+    carries the raw text it does not need.
     """
-    return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 def observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:

@@ -13,6 +13,7 @@ from linesmith.operators.ordering import global_row_number
 from linesmith.plans.traffic import traffic_import_rows
 from linesmith.plans.weather.archives import recompress_weather_files
 from linesmith.plans.weather.yearly import percentage
+from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources.archives import unpack_archives
 from tests.helpers import write_tables
 
@@ -78,3 +79,10 @@ def test_a_write_after_a_killed_one_succeeds(spark, tmp_path):
 def test_percentages_round_once(spark, part, whole, expected):
     row = spark.createDataFrame([(part, whole)], "part bigint, whole bigint").select(percentage(F.col("part"), F.col("whole")))
     assert row.first()[0] == expected
+
+
+def test_a_name_keeps_its_tabs_in_written_text(spark, tmp_path):
+    rows = [("1", "NORTH\tPIER\t", 5), ("2", "", None), ("3", "SOUTH", -7)]
+    path = write_delimited(spark.createDataFrame(rows, "id string, name string, t int"), str(tmp_path / "out"))
+    back = read_delimited(spark, path, "id string, name string, t int", free_text="name")
+    assert sorted(map(tuple, back.collect())) == rows

@@ -1,5 +1,7 @@
 """Ordering, lookup and layout jobs checked by their laws and by brute force."""
 
+import re
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def test_lookups_use_one_part(spark, small_dir, tmp_path):
     t = back.first().temperature
     hits = ordering.lookup_all(spark, path, 4, [t])
     plan = hits._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*part#", plan)
     assert hits.count() == records.where(F.col("temperature") == t).count()
     assert ordering.lookup_all(spark, path, 4, [123456]).count() == 0
 
@@ -104,5 +106,9 @@ def test_compaction_keeps_files_whole_and_ordered(spark, small_dir):
     src = read_raw(spark, small_dir, "text_lines").toPandas()
     assert sorted(out.line) == sorted(src.line)
     assert out.part.between(0, 2).all()
-    for _, g in out.groupby("part"):
-        assert sorted(g.position_in_part) == list(range(1, len(g) + 1))
+    parts = []
+    for _, g in out.sort_values(["part", "position_in_part"]).groupby("part"):
+        assert list(g.position_in_part) == list(range(1, len(g) + 1))
+        parts.append("\n".join(["", *g.line, ""]))
+    for _, g in src.drop_duplicates(["source_file", "line_no"]).sort_values("line_no").groupby("source_file"):
+        assert any("\n".join(["", *g.line, ""]) in part for part in parts)

@@ -95,21 +95,32 @@ def test_piped_filter_matches_valid_readings(spark, small_dir):
     assert os.path.exists(user_functions.FILTER_SCRIPT)
 
 
-def test_map_reduce_sees_sorted_groups(spark):
-    import pandas as pd
-
+def test_map_reduce_sees_whole_sorted_groups(spark):
     df = spark.createDataFrame([(k % 3, (k * 37) % 101 - 50) for k in range(300)], "k int, v int").repartition(7)
 
     def mapper(b):
         return b.rename(columns={"k": "key", "v": "value"})
 
-    def reducer(g):
-        assert g["value"].is_monotonic_increasing
-        return pd.DataFrame({"key": [g["key"].iloc[0]], "value": [g["value"].iloc[-1]]})
+    def describe(key, values):
+        values = list(values)
+        assert values == sorted(values)
+        return [(key, len(values), sum(values) / len(values))]
+
+    out = "key int, n int, mean double"
+    got = map_reduce(df, mapper, describe, "key", "value", "key int, value int", output_schema=out)
+    expected = df.groupBy("k").agg(F.count("*"), F.avg("v"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_map_reduce_combines_before_the_shuffle(spark):
+    df = spark.createDataFrame([(None, 4), (1, 2), (1, 9), (None, 5)], "key int, value int").repartition(3)
+
+    def largest(key, values):
+        return [(key, max(values))]
 
-    got = {r.key: r.value for r in map_reduce(df, mapper, reducer, "key", "value", "key int, value int").collect()}
-    expected = {r.k: r.m for r in df.groupBy("k").agg(F.max("v").alias("m")).collect()}
-    assert got == expected
+    got = map_reduce(df, lambda b: b, largest, "key", "value", "key int, value int", combiner=largest)
+    assert {tuple(r) for r in got.collect()} == {(None, 5), (1, 9)}
+    assert map_reduce(df.where("value > 99"), lambda b: b, largest, "key", "value", "key int, value int").count() == 0
 
 
 def test_registered_functions_usable_in_sql(spark, small_dir):
