@@ -67,16 +67,16 @@ def _sketch(batches: Iterator[pa.RecordBatch], n: int, anchors: int) -> Iterator
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([s[:anchors].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array([parity_bitmap(s).tobytes() for s in sets], pa.binary()),
             ],
-            ["id", "size", "content", "anchors"],
+            ["id", "size", "content", "anchors", "bitmap"],
         )
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in bounded_slices(batches, "text"):
-        sets = shingle_sets(batch.column("text"), n)
-        columns = [pa.array([x.tobytes() for x in y], pa.binary()) for y in (sets, map(parity_bitmap, sets))]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "hashes", "bitmap"])
+        hashes = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), n)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), hashes], ["a", "hashes"])
 
 
 def _likely(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
@@ -93,13 +93,13 @@ def _likely(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _linked(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], n: int, similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sets are similar enough: ``hashes`` is the set of ``a``, ``text`` the text of ``b``."""
     top, bottom = similarity.as_integer_ratio()
-    for batch in batches:
+    for batch in bounded_slices(batches, "text"):
         keep = []
-        for x, y in zip(batch.column("left_hashes"), batch.column("right_hashes")):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = np.sort(np.concatenate([x, y]))
+        for x, y in zip(batch.column("hashes"), shingle_sets(batch.column("text"), n)):
+            both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), y]))
             common = int(np.count_nonzero(both[1:] == both[:-1]))
             keep.append(bottom * common >= top * (len(both) - common))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -119,7 +119,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iter
         bits = np.stack([_fold(x, min(map(len, raw))) for x in raw])
         whole = not side.any()
         own_band, band, anchor = tile.column("own_band").to_numpy(), tile.column("band")[0].as_py(), tile.column("anchor")[0].as_py()
-        anchors = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("anchors").combine_chunks()]
+        anchors = [x.values.to_numpy().view(np.uint64) for x in tile.column("anchors").combine_chunks()]
         anchor = np.int64(anchor).view(np.uint64)
         for i in np.flatnonzero(side == 0):
             other = np.arange(i + 1, len(ids)) if whole else np.flatnonzero(side == 1)
@@ -168,38 +168,41 @@ def near_duplicates(
     anchors = math.ceil(64 * math.log(2) / -math.log(float(1 - least))) if least < 1 else 1
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     sketches = docs.mapInArrow(
-        partial(_sketch, n=shingle, anchors=anchors), "id bigint, size bigint, content binary, anchors array<bigint>"
+        partial(_sketch, n=shingle, anchors=anchors),
+        "id bigint, size bigint, content binary, anchors array<bigint>, bitmap binary",
     )
     made: list[str] = []
     sketches = stored(sketches, "sketches")
     classes = sketches.where("size > 0").groupBy("content").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("anchors").alias("anchors")
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "anchors", "bitmap")]
     )
+    classes = stored(classes, "classes")
+    # Most anchors belong to one class only and go before any tile is formed.
+    filed = classes.select("id", "size", F.explode("anchors").alias("anchor"))
+    shared = filed.groupBy("anchor").agg(F.count("*").alias("holders")).where("holders > 1")
+    filed = filed.join(shared, "anchor", "left_semi")
     # Sizes of two linked sets differ by a factor of at most 1 / similarity, so by one band at most.
     band = F.floor(F.log("size") / -math.log(float(least)) + 1e-9) if least < 1 else F.col("size")
     bands = F.array(F.col("own_band"), F.col("own_band") + 1)
-    filed = stored(classes.select("id", "size", F.explode("anchors").alias("anchor")), "anchors", made)
-    filed = filed.withColumn("own_band", band).withColumn("band", F.explode(bands))
+    filed = stored(filed.withColumn("own_band", band), "anchors", made).withColumn("band", F.explode(bands))
     tiles = filed.groupBy("anchor", "band").agg(F.min("id").alias("pivot"), F.count("*").alias("rows")).where("rows > 1")
     members = stored(filed.join(tiles, ["anchor", "band"]), "members", made)
 
-    chosen = members.select("id").distinct()
-    sets = stored(
-        docs.join(chosen, "id", "left_semi").mapInArrow(
-            partial(_full_sets, n=shingle), "id bigint, hashes binary, bitmap binary"
-        ).dropDuplicates(["id"]),
-        "sets",
-        made,
-    )
-
     def confirmed(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("left_hashes"))
-        right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("right_hashes"))
-        return pairs.join(left, "a").join(right, "b").mapInArrow(partial(_linked, similarity=least), "a bigint, b bigint")
+        """Compare the texts of pairs. Stored ids let Spark drop other texts before a shuffle where the ids are few."""
+        pairs = stored(pairs, "pairs", made)
+
+        def texts(side: str) -> DataFrame:
+            return docs.join(stored(pairs.select(F.col(side).alias("id")).distinct(), "ids", made), "id", "left_semi")
 
-    size = F.octet_length("hashes") / 8
-    left = sets.select(F.col("id").alias("a"), F.col("bitmap").alias("left_bitmap"), size.cast("bigint").alias("left_size"))
-    right = sets.select(F.col("id").alias("b"), F.col("bitmap").alias("right_bitmap"), size.cast("bigint").alias("right_size"))
+        left = texts("a").mapInArrow(partial(_full_sets, n=shingle), "a bigint, hashes binary")
+        both = texts("b").withColumnRenamed("id", "b").join(pairs.join(left, "a"), "b")
+        return both.mapInArrow(partial(_linked, n=shingle, similarity=least), "a bigint, b bigint")
+
+    left, right = (
+        classes.select(F.col("id").alias(name), F.col("bitmap").alias(f"{side}_bitmap"), F.col("size").alias(f"{side}_size"))
+        for name, side in (("a", "left"), ("b", "right"))
+    )
     stars = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     stars = stars.join(left, "a").join(right, "b").mapInArrow(partial(_likely, similarity=least), "a bigint, b bigint")
     links = stored(confirmed(stars), "stars", made)
@@ -216,7 +219,7 @@ def near_duplicates(
             "anchor", "band", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
             (F.col("block") > F.col("partner")).cast("int").alias("side"), "id", "size", "own_band", "component",
         )
-        .join(sets.select("id", "bitmap", F.substring("hashes", 1, 8 * anchors).alias("anchors")), "id")
+        .join(classes.select("id", "bitmap", "anchors"), "id")
     )
     keys = ["anchor", "band", "low", "high"]
     candidates = (
