@@ -32,6 +32,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
     "traffic_lines": _schema(("source_file", StringType()), ("line", StringType())),
     "listen_lines": _schema(("source_file", StringType()), ("line", StringType())),
+    "timed_listen_lines": _schema(("source_file", StringType()), ("line", StringType())),
     "text_lines": _schema(("source_file", StringType()), ("line_no", LongType()), ("line", StringType())),
     "pair_lines": _schema(("source_file", StringType()), ("line", StringType())),
     "number_lines": _schema(("source_file", StringType()), ("line", StringType())),
