@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesmith.functions.strings import field, split_keep_all, strict_long
@@ -207,3 +207,42 @@ WHERE ms IS NOT NULL AND msisdn IS NOT NULL AND up_packets IS NOT NULL AND down_
   AND up_bytes IS NOT NULL AND down_bytes IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def data_allowance_alerts(spark: SparkSession, data_dir: str, allowance: int = 1_000_000) -> DataFrame:
+    """When each subscriber's up and down bytes of a month (UTC) first reached ``allowance``.
+
+    Running sums go through one day at a time and start from the sum of the month's earlier
+    days, so a subscriber with very many sessions is shared out over many tasks.
+    """
+    sessions = traffic(spark, data_dir).where(F.col("usable") & F.col("report_time").isNotNull())
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_millis("report_time") / 86_400_000).cast("int"))
+    times = sessions.groupBy("msisdn", "report_time").agg(F.sum(F.col("up_bytes") + F.col("down_bytes")).alias("bytes"))
+    times = times.withColumn("day", day)
+    month = Window.partitionBy("msisdn", "month")
+    days = times.groupBy("msisdn", "day").agg(F.sum("bytes").alias("in_day")).withColumn("month", F.trunc("day", "month"))
+    days = days.select(
+        "msisdn", "day", "month", F.sum("in_day").over(month).alias("month_bytes"),
+        (F.sum("in_day").over(month.orderBy("day")) - F.col("in_day")).alias("before"),
+    )
+    so_far = F.sum("bytes").over(Window.partitionBy("msisdn", "day").orderBy("report_time"))
+    reached = times.join(days, ["msisdn", "day"]).withColumn("used_bytes", F.col("before") + so_far)
+    return reached.where(F.col("used_bytes") >= allowance).groupBy("msisdn", "month").agg(
+        F.min("report_time").alias("reached_at"), F.min_by("used_bytes", "report_time").alias("used_bytes"),
+        F.max("month_bytes").alias("month_bytes"),
+    )
+
+
+DATA_ALLOWANCE_ALERTS_SQL = TRAFFIC_SQL + """
+, times AS (
+  SELECT msisdn, CAST(date_trunc('month', report_time) AS DATE) AS month, report_time, sum(up_bytes + down_bytes) AS bytes
+  FROM records WHERE usable AND report_time IS NOT NULL GROUP BY ALL
+), running AS (
+  SELECT *, sum(bytes) OVER (PARTITION BY msisdn, month ORDER BY report_time) AS used,
+         sum(bytes) OVER (PARTITION BY msisdn, month) AS total
+  FROM times
+)
+SELECT msisdn, month, report_time AS reached_at, CAST(used AS BIGINT) AS used_bytes, CAST(total AS BIGINT) AS month_bytes
+FROM running WHERE used >= 1000000
+QUALIFY row_number() OVER (PARTITION BY msisdn, month ORDER BY report_time) = 1
+"""

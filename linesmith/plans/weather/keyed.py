@@ -237,3 +237,30 @@ SCAN_STATION_TABLE_SQL = CELLS_SQL + """
 SELECT row_key, value, row_number() OVER (ORDER BY row_key) AS position
 FROM cells WHERE value IS NOT NULL AND column_name = 'info:name'
 """
+
+
+def station_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every station cell with the period in which it held.
+
+    The station list gives the starting values (``valid_from`` NULL). Of several writes to a cell
+    at one time the largest ``put_id`` counts. A NULL value ends a period and has no row.
+    """
+    start = station_cells(station_rows(spark, data_dir)).withColumn("valid_from", F.lit(None).cast("timestamp"))
+    puts = read_raw(spark, data_dir, "station_puts").withColumnRenamed("put_time", "valid_from")
+    puts = latest_wins(puts, ["row_key", "column_name", "valid_from"], ["put_id"], ["value"])
+    by_time = Window.partitionBy("row_key", "column_name").orderBy(F.asc_nulls_first("valid_from"))
+    periods = start.unionByName(puts).withColumn("valid_to", F.lead("valid_from").over(by_time))
+    return periods.where(F.col("value").isNotNull()).select("row_key", "column_name", "valid_from", "valid_to", "value")
+
+
+STATION_CELL_HISTORY_SQL = CELLS_SQL + """
+, versions AS (
+  SELECT * FROM all_writes
+  QUALIFY row_number() OVER (PARTITION BY row_key, column_name, is_put, put_time ORDER BY put_id DESC NULLS LAST) = 1
+), periods AS (
+  SELECT row_key, column_name, put_time AS valid_from,
+         lead(put_time) OVER (PARTITION BY row_key, column_name ORDER BY is_put, put_time) AS valid_to, value
+  FROM versions
+)
+SELECT * FROM periods WHERE value IS NOT NULL
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.sinks.publish import fresh_output
@@ -86,3 +86,47 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     return counts.orderBy(F.col("count").desc(), F.col("word")).limit(k).select(
         "word", F.col("count").alias("estimated_count")
     )
+
+
+INDEX_COLUMNS = "word string, source_file string, occurrences bigint, first_line bigint, documents bigint, weight double"
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(buckets))
+
+
+def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = 64) -> DataFrame:
+    """In which files each word occurs, how often, from which line on, and its weight there (tf-idf).
+
+    The index is stored in folders by a hash of the word, sorted by word, so that
+    ``index_entries`` reads little more than one word's rows. Empty tokens are left out.
+    """
+    lines = text_lines(spark, data_dir)
+    postings = tokenize(lines).where("word != ''").groupBy("word", "source_file").agg(
+        F.count("*").alias("occurrences"), F.min("line_no").alias("first_line")
+    )
+    documents = postings.groupBy("word").agg(F.count("*").alias("documents"))
+    files = lines.agg(F.count_distinct("source_file").alias("files"))
+    weight = F.col("occurrences") * F.log(F.col("files") / F.col("documents"))
+    index = postings.join(documents, "word").crossJoin(files).withColumn("weight", weight).drop("files")
+    index = index.withColumn("bucket", _bucket(F.col("word"), buckets))
+    path = fresh_output(spark, output, "inverted_index")
+    order = ["bucket", "word", "source_file"]
+    index.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+    return spark.read.schema(f"{INDEX_COLUMNS}, bucket int").parquet(path).drop("bucket")
+
+
+def index_entries(spark: SparkSession, path: str, word: str, buckets: int = 64) -> DataFrame:
+    """One word's rows of an index stored with the same number of ``buckets``."""
+    stored = spark.read.schema(f"{INDEX_COLUMNS}, bucket int").parquet(path)
+    return stored.where((F.col("bucket") == _bucket(F.lit(word), buckets)) & (F.col("word") == word)).drop("bucket")
+
+
+INVERTED_INDEX_SQL = TOKENS_SQL + """
+, postings AS (
+  SELECT word, source_file, count(*) AS occurrences, min(line_no) AS first_line FROM tokens WHERE word <> '' GROUP BY 1, 2
+)
+SELECT *, count(*) OVER (PARTITION BY word) AS documents,
+       occurrences * ln((SELECT count(DISTINCT source_file) FROM text_lines)::DOUBLE / count(*) OVER (PARTITION BY word)) AS weight
+FROM postings
+"""
