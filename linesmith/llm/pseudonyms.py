@@ -103,15 +103,22 @@ def _spaced(pattern: str, chars: str) -> str:
     return "".join(next(rest) if c.isalnum() else c for c in pattern)
 
 
-def _date(found: str) -> int | None:
-    """The day that a date names, counted from the first one, if it is among those replaced."""
+def _date(found: str) -> tuple[int, str] | None:
+    """The day that a date names, counted from the first one, and its notation, if it is among those replaced.
+
+    Dates that end with the year are read day first, and month first only where that is no date.
+    """
     m = DATE.fullmatch(found)
-    year, month, day = (m[1], m[3], m[4]) if m[1] else (m[8], m[7], m[5])
-    try:
-        number = datetime.date(int(year), int(month), int(day)).toordinal()
-    except ValueError:
-        return None
-    return number - FIRST_DAY if FIRST_DAY <= number <= LAST_DAY else None
+    sign = m[2] or m[6]
+    for order in ("Ymd",) if m[1] else ("dmY", "mdY"):
+        notation = sign.join(f"%{x}" for x in order)
+        parts = dict(zip(order, map(int, found.split(sign))))
+        try:
+            number = datetime.date(parts["Y"], parts["m"], parts["d"]).toordinal()
+        except ValueError:
+            continue
+        return (number - FIRST_DAY, notation) if FIRST_DAY <= number <= LAST_DAY else None
+    return None
 
 
 def _kind(found: str) -> str | None:
@@ -144,9 +151,13 @@ def _pseudonym(kind: str, found: str, key: bytes, back: bool) -> str:
         value = int.from_bytes(bytes(map(int, found.split("."))), "big")
         return ".".join(map(str, permute(value, 1 << 32, key, kind, back).to_bytes(4, "big")))
     if kind == "date":
-        m = DATE.fullmatch(found)
-        new = datetime.date.fromordinal(FIRST_DAY + permute(_date(found), LAST_DAY - FIRST_DAY + 1, key, kind, back))
-        return new.strftime(f"%Y{m[2]}%m{m[2]}%d" if m[1] else f"%d{m[6]}%m{m[6]}%Y")
+        number, notation = _date(found)
+        while True:
+            number = permute(number, LAST_DAY - FIRST_DAY + 1, key, kind, back)
+            new = datetime.date.fromordinal(FIRST_DAY + number).strftime(notation)
+            # A month-first date gets one that can't be read day first either.
+            if _date(new) == (number, notation):
+                return new
     if kind == "social":
         area, group, serial = map(int, found.split("-"))
         value = (AREAS.index(area) * 99 + group - 1) * 9999 + serial - 1
@@ -265,7 +276,7 @@ def pseudonymise_documents(
     """``id``, ``text`` with pseudonyms, and ``kinds``, the kinds of data replaced, for every row.
 
     Replaced are valid card numbers, bank accounts, social security numbers, phone numbers,
-    internet addresses, dates from 1900 to 2099, and the names before the @ of e-mail addresses.
+    internet addresses, dates from 1900 to 2099 (year, day or month first), and the names before the @ of e-mail addresses.
     Numbers that fail their check are left alone. A null text stays null.
     """
 
