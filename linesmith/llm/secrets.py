@@ -1,7 +1,8 @@
 """Secrets in texts: fixed patterns, and a character network over every other token that might be one.
 
-The patterns' findings always stand. A small convolutional network reads each remaining candidate
-with the characters around it and adds the ones that look like secrets. It is trained on labelled
+The patterns' findings always stand. A small convolutional network reads each remaining candidate,
+in overlapping windows with the characters around them, and adds the ones where a window looks like
+a secret. It is trained on labelled
 findings, its scores are calibrated, and its threshold is the highest that keeps the recall wanted.
 """
 
@@ -28,12 +29,15 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]*[0-9][A-Za-z0-9+/_=.-]*")
 SHORTEST = 16
 KINDS = ("assign", "access", "hex", "network")
 
-BEFORE, INSIDE = 20, 44
+BEFORE, INSIDE, AFTER = 20, 44, 8
 CLASSES = string.ascii_lowercase + string.digits + " \n\"'=:+/_.-@&$<>(){}[],;"
 _CLASS = np.full(128, len(CLASSES), np.int64)
 _CLASS[[ord(c) for c in CLASSES]] = np.arange(len(CLASSES))
 _CLASS[[ord(c) for c in string.ascii_uppercase]] = len(CLASSES) + 1
 DEPTH, WIDTH, FILTERS = len(CLASSES) + 2, 5, 24
+# Where the network's filters begin that read the text before a window, the window, and the text after the token.
+REGIONS = ((0, BEFORE - 2), (BEFORE - 2, BEFORE + INSIDE - 2), (BEFORE + INSIDE - 2, BEFORE + INSIDE + AFTER - WIDTH + 1))
+PART = re.compile(r"(?<=[/=.+_-])[A-Za-z0-9]{8,}")
 
 Span = tuple[int, int, int]
 
@@ -51,15 +55,22 @@ def candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in tokens if not any(s < b and a < e for s, _, e in taken)]
 
 
+def windows(text: str, start: int, end: int) -> list[int]:
+    """Where to read a token: at its start, at the start of each longer part, and often enough to miss nothing."""
+    parts = {m.start() for m in PART.finditer(text, start, end)}
+    return sorted({start, *range(start, max(start, end - INSIDE // 2), INSIDE // 2), *parts})
+
+
 def encode(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes of a token's beginning and of what stands before it."""
+    """Character classes of a token from ``start`` on, of what stands before that, and of what follows the token."""
     part = text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : min(end, start + INSIDE)].ljust(INSIDE)
+    part += text[end : end + AFTER].ljust(AFTER)
     return _CLASS[np.minimum(np.frombuffer(part.encode("utf-32-le"), np.uint32), 127)]
 
 
 @dataclass
 class SecretNetwork:
-    """One convolution, the maximum of each filter before and inside the token, and a linear output."""
+    """One convolution, the maximum of each filter before, inside and after the window, and a linear output."""
 
     filters: np.ndarray
     bias: np.ndarray
@@ -70,8 +81,7 @@ class SecretNetwork:
     def maxima(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         steps = codes.shape[1] - WIDTH + 1
         values = sum(self.filters[k][codes[:, k : k + steps]] for k in range(WIDTH)) + self.bias
-        parts = (values[:, : BEFORE - 2], values[:, BEFORE - 2 :])
-        places = np.stack([parts[0].argmax(axis=1), parts[1].argmax(axis=1) + BEFORE - 2], axis=1)
+        places = np.stack([values[:, a:b].argmax(axis=1) + a for a, b in REGIONS], axis=1)
         return np.maximum(np.take_along_axis(values, places, axis=1), 0), places
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
@@ -80,7 +90,8 @@ class SecretNetwork:
     def scores(self, codes: np.ndarray) -> np.ndarray:
         if not len(codes):
             return np.empty(0)
-        return logistic(self.logits(codes) * self.calibration[0] + self.calibration[1])
+        logits = np.concatenate([self.logits(codes[i : i + 2048]) for i in range(0, len(codes), 2048)])
+        return logistic(logits * self.calibration[0] + self.calibration[1])
 
 
 def fit_network(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int = 12) -> SecretNetwork:
@@ -89,7 +100,7 @@ def fit_network(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, epo
     order = rng.permutation(len(codes))
     kept, held = order[len(order) // 5 :], order[: len(order) // 5]
     net = SecretNetwork(
-        rng.normal(0, 0.2, (WIDTH, DEPTH, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.2, 2 * FILTERS + 1), np.array([1.0, 0.0])
+        rng.normal(0, 0.2, (WIDTH, DEPTH, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.2, len(REGIONS) * FILTERS + 1), np.array([1.0, 0.0])
     )
     for epoch in range(epochs):
         step = 0.3 * (1 - epoch / epochs)
@@ -120,21 +131,26 @@ def made_up_findings(count: int) -> list[tuple[str, int, int, int]]:
     names, letters = string.ascii_letters + string.digits, string.ascii_lowercase
     out = []
     for i in range(count):
-        kind = i % 8
+        kind = i % 10
         before = draw(letters + " ", 5, 25) + " "
         value = [
             lambda: rng.choice(["ghp_", "sk-", "xoxb-", "key-", ""]) + draw(names, 24, 44),
             lambda: draw(names + "+/", 32, 60) + "==",
             lambda: "eyJ" + draw(names, 16, 30) + "." + draw(names, 16, 40),
             lambda: draw("0123456789ABCDEF", 32, 44),
+            lambda: draw(names, 20, 40),
             lambda: draw(string.digits, 16, 21),
             lambda: draw(letters, 4, 9) + "." + draw(letters, 4, 9) + draw(string.digits, 1, 3) + ".example.com",
             lambda: f"{draw(letters, 4, 9)}-{draw(letters, 3, 9)}-{draw(letters, 3, 9)}-{draw(string.digits, 1, 5)}",
             lambda: f"20{draw(string.digits, 2, 3)}-{draw(string.digits, 2, 3)}-{draw(string.digits, 2, 3)}/{draw(letters, 4, 12)}/{draw(letters, 3, 9)}.html",
+            lambda: f"{draw(letters, 4, 12)}-{draw(letters, 3, 9)}-{draw(letters, 3, 9)}{draw(string.digits, 1, 3)}.html",
         ][kind]()
-        if kind < 4 and i % 3 == 0:
+        if kind in (4, 9):
+            before += f"https://{draw(letters, 4, 9)}.example.com/{draw(letters, 4, 9)}/{draw(names, 3, 10)}/"
+        elif kind < 4 and i % 3 == 0:
             before += str(rng.choice(["auth: ", "credential=", "Bearer ", 'private_key = "']))
-        out.append((before + value, len(before), len(before) + len(value), int(kind < 4)))
+        after = str(rng.choice(["", "\n", '"', "'", ", ", " ", ". "])) + draw(letters + " ", 0, 8)
+        out.append((before + value + after, len(before), len(before) + len(value), int(kind < 5)))
     return out
 
 
@@ -157,7 +173,8 @@ def labelled_findings(docs: DataFrame, rows: int, text_column: str = "text") ->
                         if a % 2:
                             code[:BEFORE] = _CLASS[32]
                         out.append((code.astype(np.uint8).tobytes(), 1))
-                out += [(encode(text, a, b).astype(np.uint8).tobytes(), 0) for a, b in candidates(text, spans)]
+                others = ((w, b) for a, b in candidates(text, spans) for w in windows(text, a, b))
+                out += [(encode(text, w, b).astype(np.uint8).tobytes(), 0) for w, b in others]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x for x, _ in out], pa.binary()), pa.array([y for _, y in out], pa.int32())], ["code", "label"]
             )
@@ -187,11 +204,12 @@ def find_secrets(docs: DataFrame, network: SecretNetwork, id_column: str = "doc_
             for i, text in enumerate(texts):
                 spans.append(pattern_spans(text or ""))
                 for a, b in candidates(text or "", spans[-1]):
-                    more.append((i, a, b))
-                    codes.append(encode(text, a, b))
-            for (i, a, b), score in zip(more, network.scores(np.array(codes))):
-                if score >= network.threshold:
-                    spans[i].append((a, 3, b))
+                    for window in windows(text, a, b):
+                        more.append((i, a, b))
+                        codes.append(encode(text, window, b).astype(np.uint8))
+            scores = network.scores(np.array(codes))
+            for i, a, b in dict.fromkeys(found for found, score in zip(more, scores) if score >= network.threshold):
+                spans[i].append((a, 3, b))
             for text, own in zip(texts, spans):
                 own.sort()
                 parts, at = [], 0
