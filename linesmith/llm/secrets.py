@@ -117,7 +117,7 @@ def fit_network(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, epo
                 np.add.at(net.filters[k], (seen, column), -step * back)
     net.calibration = fit_logistic(net.logits(codes[held])[:, None], labels[held])
     found = np.sort(net.scores(codes[held][labels[held] == 1]))
-    net.threshold = max(0.5, float(found[int(len(found) * (1 - recall))])) if len(found) else 0.5
+    net.threshold = float(found[int(len(found) * (1 - recall))]) if len(found) else 0.5
     return net
 
 
@@ -154,11 +154,14 @@ def made_up_findings(count: int) -> list[tuple[str, int, int, int]]:
     return out
 
 
-def labelled_findings(docs: DataFrame, rows: int, text_column: str = "text") -> tuple[np.ndarray, np.ndarray]:
+def labelled_findings(
+    docs: DataFrame, rows: int, id_column: str = "doc_id", text_column: str = "text"
+) -> tuple[np.ndarray, np.ndarray]:
     """Encoded tokens with labels, from at most ``rows`` of the corpus's own and as many made-up ones.
 
     Values that the fixed patterns find count as secrets, other candidates as none. For half of the
     secrets the name before the value is blanked, so that the network learns what values look like.
+    Documents and tokens are chosen by hashes, so that neither the order of rows nor a source counts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,15 +182,20 @@ def labelled_findings(docs: DataFrame, rows: int, text_column: str = "text") ->
                 [pa.array([x for x, _ in out], pa.binary()), pa.array([y for _, y in out], pa.int32())], ["code", "label"]
             )
 
-    likely = docs.select(F.col(text_column).alias("text")).where(F.col("text").rlike(f"[A-Za-z0-9+/_=.-]{{{SHORTEST},}}"))
-    found = likely.limit(rows).mapInArrow(run, "code binary, label int").limit(rows).collect()
+    likely = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text")).where(
+        F.col("text").rlike(f"[A-Za-z0-9+/_=.-]{{{SHORTEST},}}")
+    )
+    chosen = likely.select("key").distinct().orderBy("key").limit(rows)
+    texts = likely.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"]).select("text")
+    tokens = texts.mapInArrow(run, "code binary, label int")
+    found = tokens.orderBy(F.xxhash64("code"), "code", "label").limit(rows).collect()
     made = made_up_findings(max(800, len(found)))
     codes = [np.frombuffer(r.code, np.uint8).astype(np.int64) for r in found] + [encode(t, a, b) for t, a, b, _ in made]
     return np.stack(codes), np.array([r.label for r in found] + [x[3] for x in made])
 
 
-def secret_network(docs: DataFrame, sample_rows: int = 4_000) -> SecretNetwork:
-    return fit_network(*labelled_findings(docs, sample_rows))
+def secret_network(docs: DataFrame, sample_rows: int = 4_000, id_column: str = "doc_id") -> SecretNetwork:
+    return fit_network(*labelled_findings(docs, sample_rows, id_column))
 
 
 def find_secrets(docs: DataFrame, network: SecretNetwork, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
