@@ -25,8 +25,15 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]*[0-9][A-Za-z0-9+/_=.-]*")
-SHORTEST = 16
+DIGIT, JOINTS = re.compile(r"[0-9]"), "+/_=.-"
+SHORTEST, SHORTEST_NAMED = 16, 8
+TOKEN = re.compile(rf"[A-Za-z0-9+/_=.-]{{{SHORTEST},}}")
+# A value after a name for credentials, which may be shorter and hold no digit.
+NAMED = re.compile(
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth(?:orization)?|credentials?|bearer|login)"""
+    rf"""(?:["']?\s{{0,3}}(?:[:=]>?|\bis\b)\s{{0,3}}(?:bearer |basic )?|(?<=bearer)\s)["']?([A-Za-z0-9+/_=.-]{{{SHORTEST_NAMED},}})""",
+    re.IGNORECASE | re.ASCII,
+)
 KINDS = ("assign", "access", "hex", "network")
 
 BEFORE, INSIDE, AFTER = 20, 44, 8
@@ -49,12 +56,30 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
-    """Long tokens with a digit that no fixed pattern has found."""
-    tokens = [m.span() for m in CANDIDATE.finditer(text) if m.end() - m.start() >= SHORTEST]
+def long_tokens(text: str, taken: list[Span]) -> list[tuple[int, int]]:
+    """Long tokens with a digit that no fixed pattern touches."""
+    tokens = [m.span() for m in TOKEN.finditer(text) if DIGIT.search(m[0])]
     return [(a, b) for a, b in tokens if not any(s < b and a < e for s, _, e in taken)]
 
 
+def candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
+    """What no fixed pattern covers of long tokens with a digit, and of shorter ones that a credential's name or value precedes."""
+    out: list[tuple[int, int]] = []
+    for start, end in (m.span() for m in TOKEN.finditer(text)):
+        at = start
+        for cut, after in [*((max(s, start), e) for s, _, e in taken if s < end and start < e), (end, end)]:
+            part = text[at:cut]
+            a = at + len(part) - len(part.lstrip(JOINTS)) if at > start else at
+            b = at + len(part.rstrip(JOINTS)) if cut < end else end
+            if b - a >= SHORTEST_NAMED and (at > start or b - a >= SHORTEST and DIGIT.search(text, a, b)):
+                out.append((a, b))
+            at = max(at, after)
+    for start, end in (m.span(1) for m in NAMED.finditer(text)):
+        if not any(a < end and start < b for a, b in [*out, *((s, e) for s, _, e in taken)]):
+            out.append((start, end))
+    return sorted(out)
+
+
 def windows(text: str, start: int, end: int) -> list[int]:
     """Where to read a token: at its start, at the start of each longer part, and often enough to miss nothing."""
     parts = {m.start() for m in PART.finditer(text, start, end)}
@@ -116,8 +141,11 @@ def fit_network(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, epo
                 seen = np.take_along_axis(codes[batch], (places + k).reshape(len(batch), -1), axis=1).reshape(places.shape)
                 np.add.at(net.filters[k], (seen, column), -step * back)
     net.calibration = fit_logistic(net.logits(codes[held])[:, None], labels[held])
-    found = np.sort(net.scores(codes[held][labels[held] == 1]))
-    net.threshold = float(found[int(len(found) * (1 - recall))]) if len(found) else 0.5
+    secret = codes[held][labels[held] == 1]
+    # Short secrets are harder to tell; many long ones must not make up for them.
+    short = secret[:, BEFORE + SHORTEST - 1] == _CLASS[32]
+    found = [np.sort(net.scores(part)) for part in (secret[short], secret[~short]) if len(part)]
+    net.threshold = min((float(x[int(len(x) * (1 - recall))]) for x in found), default=0.5)
     return net
 
 
@@ -131,7 +159,7 @@ def made_up_findings(count: int) -> list[tuple[str, int, int, int]]:
     names, letters = string.ascii_letters + string.digits, string.ascii_lowercase
     out = []
     for i in range(count):
-        kind = i % 10
+        kind = i % 14
         before = draw(letters + " ", 5, 25) + " "
         value = [
             lambda: rng.choice(["ghp_", "sk-", "xoxb-", "key-", ""]) + draw(names, 24, 44),
@@ -139,18 +167,26 @@ def made_up_findings(count: int) -> list[tuple[str, int, int, int]]:
             lambda: "eyJ" + draw(names, 16, 30) + "." + draw(names, 16, 40),
             lambda: draw("0123456789ABCDEF", 32, 44),
             lambda: draw(names, 20, 40),
+            lambda: draw(names, 8, 20),
+            lambda: draw(string.ascii_letters, 8, 24),
+            lambda: draw(names + "+/", 8, 41),
             lambda: draw(string.digits, 16, 21),
             lambda: draw(letters, 4, 9) + "." + draw(letters, 4, 9) + draw(string.digits, 1, 3) + ".example.com",
             lambda: f"{draw(letters, 4, 9)}-{draw(letters, 3, 9)}-{draw(letters, 3, 9)}-{draw(string.digits, 1, 5)}",
             lambda: f"20{draw(string.digits, 2, 3)}-{draw(string.digits, 2, 3)}-{draw(string.digits, 2, 3)}/{draw(letters, 4, 12)}/{draw(letters, 3, 9)}.html",
             lambda: f"{draw(letters, 4, 12)}-{draw(letters, 3, 9)}-{draw(letters, 3, 9)}{draw(string.digits, 1, 3)}.html",
+            lambda: rng.choice([str.lower, str.capitalize])(draw(letters, 8, 14)) + rng.choice(["", "-" + draw(letters, 3, 9), "." + draw(letters, 3, 9)]),
         ][kind]()
-        if kind in (4, 9):
+        if kind == 7:
+            before += "AKIA" + draw(string.ascii_uppercase + string.digits, 16, 17) + str(rng.choice(["/", "."]))
+        elif kind in (5, 6, 13):
+            before += str(rng.choice(["auth: ", "credential=", "Bearer ", 'private_key = "', "pwd: ", "password is "]))
+        elif kind in (4, 12):
             before += f"https://{draw(letters, 4, 9)}.example.com/{draw(letters, 4, 9)}/{draw(names, 3, 10)}/"
         elif kind < 4 and i % 3 == 0:
             before += str(rng.choice(["auth: ", "credential=", "Bearer ", 'private_key = "']))
         after = str(rng.choice(["", "\n", '"', "'", ", ", " ", ". "])) + draw(letters + " ", 0, 8)
-        out.append((before + value + after, len(before), len(before) + len(value), int(kind < 5)))
+        out.append((before + value + after, len(before), len(before) + len(value), int(kind < 8)))
     return out
 
 
@@ -159,7 +195,7 @@ def labelled_findings(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Encoded tokens with labels, from at most ``rows`` of the corpus's own and as many made-up ones.
 
-    Values that the fixed patterns find count as secrets, other candidates as none. For half of the
+    Values that the fixed patterns find count as secrets, long tokens apart from them as none. For half of the
     secrets the name before the value is blanked, so that the network learns what values look like.
     Documents and tokens are chosen by hashes, so that neither the order of rows nor a source counts.
     """
@@ -176,7 +212,7 @@ def labelled_findings(
                         if a % 2:
                             code[:BEFORE] = _CLASS[32]
                         out.append((code.astype(np.uint8).tobytes(), 1))
-                others = ((w, b) for a, b in candidates(text, spans) for w in windows(text, a, b))
+                others = ((w, b) for a, b in long_tokens(text, spans) for w in windows(text, a, b))
                 out += [(encode(text, w, b).astype(np.uint8).tobytes(), 0) for w, b in others]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x for x, _ in out], pa.binary()), pa.array([y for _, y in out], pa.int32())], ["code", "label"]
