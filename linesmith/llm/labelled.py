@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,19 @@ def labelled_sample(
     return texts.join(F.broadcast(chosen), "id").select("text", "label")
 
 
+def text_rows(docs: DataFrame, id_column: str, text_column: str, carry: Sequence[str]) -> tuple[DataFrame, str]:
+    """``id`` and ``text`` and, where columns are to be carried along, the struct ``row`` of them with its type for a schema."""
+    rows = docs.select(
+        F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"), *([F.struct(*carry).alias("row")] if carry else [])
+    )
+    return rows, f", row {rows.schema['row'].dataType.simpleString()}" if carry else ""
+
+
+def with_row(out: pa.RecordBatch, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Results with the carried columns of the rows that they belong to."""
+    return out.append_column("row", batch.column("row")) if "row" in batch.schema.names else out
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, rounds: int = 30, ridge: float = 1e-3) -> np.ndarray:
     """Weights of a logistic regression by Newton's method, the constant last."""
     x = np.column_stack([features, np.ones(len(features))])

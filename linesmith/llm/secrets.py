@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.llm.labelled import fit_logistic, logistic
+from linesmith.llm.labelled import fit_logistic, logistic, text_rows, with_row
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -234,11 +234,14 @@ def secret_network(docs: DataFrame, sample_rows: int = 4_000, id_column: str = "
     return fit_network(*labelled_findings(docs, sample_rows, id_column))
 
 
-def find_secrets(docs: DataFrame, network: SecretNetwork, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, network: SecretNetwork, id_column: str = "doc_id", text_column: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
     """Every secret of every text, by start: ``id``, ``spans`` and ``redacted``, the text without them.
 
     A span has ``kind``, ``start`` and ``end``, in characters from 0, the end exclusive. A null text
     has no spans and stays null. Spans may overlap; ``redacted`` holds ``[secret]`` for each stretch.
+    The columns named in ``carry`` come along in the struct ``row``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,9 +267,10 @@ def find_secrets(docs: DataFrame, network: SecretNetwork, id_column: str = "doc_
                 redacted.append("".join([*parts, text[at:]]) if own else text)
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in own] for own in spans]
-            yield pa.RecordBatch.from_arrays(
+            out = pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(rows, kind), pa.array(redacted, pa.string())], ["id", "spans", "redacted"]
             )
+            yield with_row(out, batch)
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, "id bigint, spans array<struct<kind string, start bigint, end bigint>>, redacted string")
+    rows, more = text_rows(docs, id_column, text_column, carry)
+    return rows.mapInArrow(run, "id bigint, spans array<struct<kind string, start bigint, end bigint>>, redacted string" + more)

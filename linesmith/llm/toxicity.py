@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.llm.labelled import fit_logistic, labelled_sample, logistic
+from linesmith.llm.labelled import fit_logistic, labelled_sample, logistic, text_rows, with_row
 
 # Letters of other scripts that look like Latin ones, then digits and signs that stand for letters.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнαορνικτ", "aeopcyxijsdhkmtbhaopvikt")) | dict(zip("0134578@$!", "oieastbasi"))
@@ -118,17 +118,23 @@ def fit_toxicity(sample: DataFrame, support: int = 5, purity: float = 0.9, excep
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``score`` (0 to 1) and ``hits`` of every row; a null text scores as an empty one."""
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
+    """``id``, ``score`` (0 to 1) and ``hits`` of every row; a null text scores as an empty one.
+
+    The columns named in ``carry`` come along in the struct ``row``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features, hits = model.features([t or "" for t in batch.column("text").to_pylist()])
             score = logistic(features @ model.weights[:-1] + model.weights[-1])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score), pa.array(hits)], ["id", "score", "hits"])
+            out = pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score), pa.array(hits)], ["id", "score", "hits"])
+            yield with_row(out, batch)
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, "id bigint, score double, hits bigint")
+    rows, more = text_rows(docs, id_column, text_column, carry)
+    return rows.mapInArrow(run, "id bigint, score double, hits bigint" + more)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000) -> ToxicityModel:
