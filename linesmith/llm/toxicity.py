@@ -80,13 +80,13 @@ class ToxicityModel:
         return np.array(rows, float).reshape(-1, 3), np.array(hits, np.int64)
 
 
-def fit_toxicity(sample: DataFrame, support: int = 5, purity: float = 0.9, exceptions: int = 20) -> ToxicityModel:
+def fit_toxicity(sample: DataFrame, support: int = 5, purity: float = 0.9) -> ToxicityModel:
     """Learn the lexicon from a bounded sample with ``text`` and ``label`` (1: toxic).
 
     An entry is the shortest word beginning that at least ``support`` toxic texts hold and whose
-    texts are toxic in a share of ``purity``, once clean words seen in ``support`` clean texts
-    are set aside as exceptions (at most ``exceptions`` for an entry). Without toxic or without
-    clean texts the lexicon is empty and every score is near 0.
+    texts are toxic in a share of ``purity``. Every word with such a beginning that is more common in
+    clean texts is an exception. Without toxic or without clean texts the lexicon is empty and
+    every score is near 0.
     """
     rows = sample.collect()
     labels = np.array([r.label for r in rows], float)
@@ -106,12 +106,9 @@ def fit_toxicity(sample: DataFrame, support: int = 5, purity: float = 0.9, excep
             entry[:n] in lexicon for n in range(SHORTEST, len(entry))
         ):
             lexicon[entry] = math.log((counts[1][entry] + 0.5) / (clean + 0.5))
-    seen: Counter = Counter()
     excepted = set()
-    for word, n in words[0].most_common():
-        entry = next((word[:k] for k in range(SHORTEST, len(word) + 1) if word[:k] in lexicon), None)
-        if entry and n > words[1][word] / ratio and seen[entry] < exceptions:
-            seen[entry] += 1
+    for word, n in words[0].items():
+        if n > words[1][word] / ratio and any(word[:k] in lexicon for k in range(SHORTEST, len(word) + 1)):
             excepted.add(word)
     model = ToxicityModel(lexicon, excepted)
     model.weights = fit_logistic(model.features([r.text for r in rows])[0], labels)
