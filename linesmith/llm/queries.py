@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linesmith.llm.exact_search import exact_top_k
 from linesmith.llm.labelled import held_out
+from linesmith.llm.middle import fill_in_middle, restored_text
 from linesmith.llm.near_duplicates import near_duplicates
 from linesmith.llm.neighbours import nearest_neighbours
 from linesmith.llm.packing import pack_documents
@@ -18,8 +19,14 @@ from linesmith.llm.quality import quality_model, score_quality
 from linesmith.llm.repeats import remove_repeats
 from linesmith.llm.secrets import KINDS, find_secrets, secret_network
 from linesmith.llm.toxicity import score_toxicity, toxicity_model
+from linesmith.llm.url_trust import Rule, judge_urls
+from linesmith.llm.vector_codes import codebook_digest, compress_vectors
 from linesmith.session import table_path
 
+URL_RULES = (
+    Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -103,3 +110,27 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *map(count, KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
     )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep: by rules for hosts and paths, otherwise by whom their host links to and who links to it."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the example and of the text made from it again."""
+    found = fill_in_middle(_table(spark, data_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors, with the squared error of each vector and of all vectors of its label."""
+    found, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"), carry=("label",))
+    found = found.select(F.col("id").alias("vec_id"), "code", "error", "row.label")
+    labels = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return found.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
