@@ -2,9 +2,9 @@
 
     python -m linesmith.cli <job> --input <data_dir> --output <path> [--master URL] [--param name=value ...]
 
-The job writes to a new version folder under ``--output`` (or, for jobs
-without written output, stores its result rows there as Parquet) and
-prints the folder it wrote.
+The job writes to ``--output`` (or, for jobs without written output, stores
+its result rows there as Parquet). What an earlier run left there is set
+aside in the folder ``_earlier`` next to it.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import ast
 import sys
 
 from linesmith.plans import listening, numbers, traffic, words
-from linesmith.plans.weather import daily, stations, yearly
+from linesmith.plans.weather import daily, raw_files, stations, yearly
 from linesmith.session import build_session
-from linesmith.sinks.publish import current_output, fresh_output
+from linesmith.sinks.publish import fresh_output
 
 # Jobs whose own output is text written to the output path.
 WRITING_JOBS = {
@@ -29,6 +29,8 @@ WRITING_JOBS = {
     "traffic_totals": traffic.traffic_totals,
     "word_count": words.word_count,
     "sort_pairs": numbers.sort_pairs,
+    # This one reads a folder of raw weather files instead of tables.
+    "max_temperature_of_files": raw_files.max_temperature_of_files,
 }
 
 # Jobs whose result rows are stored as Parquet at the output path.
@@ -55,8 +57,8 @@ def _params(pairs: list[str]) -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linesmith")
     parser.add_argument("job", choices=sorted({**WRITING_JOBS, **RESULT_JOBS}))
-    parser.add_argument("--input", required=True, help="folder holding the raw tables as <name>.parquet")
-    parser.add_argument("--output", required=True, help="output path; each run adds a new version beneath it")
+    parser.add_argument("--input", required=True, help="folder holding the raw tables as <name>.parquet, or raw files")
+    parser.add_argument("--output", required=True, help="output path; earlier output there is set aside")
     parser.add_argument("--master", help="Spark master; without it the settings given to spark-submit stand")
     parser.add_argument("--param", action="append", default=[], help="extra job parameter as name=value")
     args = parser.parse_args(argv)
@@ -66,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         WRITING_JOBS[args.job](spark, args.input, output=args.output, **params)
     else:
         RESULT_JOBS[args.job](spark, args.input, **params).write.parquet(fresh_output(spark, args.output, args.job))
-    print(current_output(spark, args.output))
+    print(args.output)
     return 0
 
 

@@ -12,13 +12,13 @@ import os
 import subprocess
 import sys
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,7 +39,8 @@ def pipe_through(df: DataFrame, script: str, schema: StructType | str, sep: str
 
     The script is shipped to every executor with ``addFile`` and run once
     per partition with the task's rows on standard input.  A non-zero exit
-    status fails the task, and so the job.
+    status fails the task, and so the job.  Separators beyond those between
+    the columns belong to the last column, both ways.
     """
     spark = df.sparkSession
     spark.sparkContext.addFile(script)
@@ -63,7 +64,7 @@ def pipe_through(df: DataFrame, script: str, schema: StructType | str, sep: str
         writer = threading.Thread(target=feed, daemon=True)
         writer.start()
         for out in proc.stdout:
-            yield out.decode("utf-8").rstrip("\n").split(sep)
+            yield out.decode("utf-8").removesuffix("\n").split(sep, len(schema) - 1)
         writer.join()
         code = proc.wait()
         if code != 0:
@@ -76,9 +77,34 @@ def pipe_through(df: DataFrame, script: str, schema: StructType | str, sep: str
     )
 
 
+def pipe_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], script: str, schema: StructType | str, sep: str = "\t"
+) -> DataFrame:
+    """Send rows through an external program that gets each group whole, one after another and in ``order``.
+
+    A group is never split between two runs of the program. See ``pipe_through`` for the rest.
+    """
+    return pipe_through(df.repartition(*keys).sortWithinPartitions(*keys, *order), script, schema, sep)
+
+
 Reducer = Callable[[Any, Iterator[Any]], Iterable[tuple]]
 
 
+def reduce_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: Sequence[str], reducer: Reducer, schema: StructType | str
+) -> DataFrame:
+    """Run a user reducer over all rows of each group, in ``order``.
+
+    The reducer gets the tuple of the group's ``keys`` and an iterator over tuples of its ``values``, and
+    returns or yields rows of ``schema``. It sees a group whole, so it may also count or average. Rows are
+    streamed both ways: neither a group nor its result is ever held in memory. Rows with equal NULLs in
+    their keys form a group.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = df.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, *values)
+    return _reduce_sorted(rows, reducer, schema, len(keys))
+
+
 def map_reduce(
     df: DataFrame,
     mapper: Callable[[pd.DataFrame], pd.DataFrame],
@@ -102,19 +128,24 @@ def map_reduce(
     """
     rows = df.mapInPandas(lambda batches: (mapper(b) for b in batches), schema).select(key, value)
     if combiner:
-        rows = _reduce_sorted(rows.sortWithinPartitions(key, value), combiner, rows.schema)
+        rows = _reduce_sorted(rows.sortWithinPartitions(key, value), _single(combiner), rows.schema)
     out = StructType.fromDDL(output_schema) if output_schema else rows.schema
-    return _reduce_sorted(rows.repartition(key).sortWithinPartitions(key, value), reducer, out)
+    return reduce_groups(rows, [key], [value], [value], _single(reducer), out)
+
+
+def _single(reducer: Reducer) -> Reducer:
+    """A reducer of plain keys and values in the form for tuples of them."""
+    return lambda key, values: reducer(key[0], (value for value, in values))
 
 
-def _reduce_sorted(rows: DataFrame, reducer: Reducer, schema: StructType) -> DataFrame:
-    """Call the reducer once for each run of equal keys in the sorted (key, value) rows of a partition."""
+def _reduce_sorted(rows: DataFrame, reducer: Reducer, schema: StructType, keys: int = 1) -> DataFrame:
+    """Call the reducer once for each run of rows that are equal in their first ``keys`` columns."""
     types = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for b in batches for pair in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
-        groups = itertools.groupby(pairs, key=lambda pair: pair[0])
-        out = (row for k, group in groups for row in reducer(k, (v for _, v in group)))
+        tuples = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        groups = itertools.groupby(tuples, key=lambda row: row[:keys])
+        out = (row for key, group in groups for row in reducer(key, (row[keys:] for row in group)))
         while some := list(itertools.islice(out, OUTPUT_ROWS)):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types.types)], schema=types)
 

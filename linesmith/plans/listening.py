@@ -137,11 +137,12 @@ def track_statistics_of(parsed: DataFrame) -> DataFrame:
 def track_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unique listeners and play totals per track, merged, written as tab-separated text.
 
-    The output folder is replaced (the previous output is cleared) before
-    writing.
+    Earlier output is set aside first. The counts of rejected lines stand in the output's folder
+    ``_line_counts``, which Spark's readers skip.
     """
     stats = track_statistics_of(listens(spark, data_dir))
     path = write_delimited(stats, fresh_output(spark, output, "track_statistics"))
+    write_delimited(listening_line_counts(spark, data_dir), f"{path}/_line_counts")
     return read_delimited(spark, path, STATS_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators.ordering import segmented_prefix_sum
 from linesmith.plans.weather.base import output_or_scratch
-from linesmith.session import ensure_checkpoint_dir
+from linesmith.session import ensure_checkpoint_dir, work_path
 from linesmith.sinks import fs
 from linesmith.sinks.text import read_lines
 from linesmith.sources.archives import archive_lines, empty_members, unpack_archives, unreadable_archives
@@ -166,5 +166,5 @@ def resumable_ingest(spark: SparkSession, data_dir: str, root: str, batch_archiv
 
 
 def resumable_archive_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run the resumable ingest into ``root`` (a fresh folder by default) and return every ingested line."""
-    return resumable_ingest(spark, data_dir, output_or_scratch(spark, root, "resumable_archives"))
+    """Run or continue the resumable ingest into ``root`` (a fresh folder by default) and return every ingested line."""
+    return resumable_ingest(spark, data_dir, root or work_path(spark, "resumable_archives"))

@@ -28,7 +28,7 @@ def valid(spark: SparkSession, data_dir: str, columns: Sequence[str], dedupe: bo
 
 
 def output_or_scratch(spark: SparkSession, output: str | None, label: str) -> str:
-    """A fresh folder for this run's output: a new version under ``output``, or a scratch folder."""
+    """The path for this run's output: ``output``, cleared of earlier output, or a scratch folder."""
     return fresh_output(spark, output, label)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from linesmith.operators.keyed import create_if_absent, latest_wins, read_table, table_exists, write_version
 from linesmith.operators.ordering import global_row_number
-from linesmith.plans.weather.base import OBSERVATIONS_SQL, output_or_scratch, valid
+from linesmith.plans.weather.base import OBSERVATIONS_SQL, valid
 from linesmith.plans.weather.stations import STATIONS_SQL, ingest_stations
+from linesmith.session import work_path
 from linesmith.sources import weather as wx
 from linesmith.sources.tables import read_raw
 
@@ -48,7 +49,7 @@ def load_observations(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 def load_observation_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load valid readings into a keyed observation table clustered by station and time."""
-    return load_observations(spark, data_dir, output_or_scratch(spark, table, "observation_table"))
+    return load_observations(spark, data_dir, table or work_path(spark, "observation_table"))
 
 
 OBSERVATION_TABLE_SQL = OBSERVATIONS_SQL + """
@@ -84,11 +85,18 @@ def latest_n_as_of(table: DataFrame, as_of: str, n: int = 10, station_id: str |
 
 
 def latest_readings_as_of(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, n: int = 10, station_id: str | None = None
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, n: int = 10, station_id: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Newest n readings per station at or before a UTC time, from a freshly loaded observation table."""
-    table = load_observation_table(spark, data_dir)
-    return latest_n_as_of(table, as_of, n, station_id)
+    """Newest n readings per station at or before a UTC time, from the observation table at ``table``.
+
+    The table is loaded first only where there is none yet.
+    """
+    if table and table_exists(spark, table):
+        readings = read_table(spark, table, OBSERVATION_TABLE_SCHEMA)
+    else:
+        readings = load_observation_table(spark, data_dir, table)
+    return latest_n_as_of(readings, as_of, n, station_id)
 
 
 LATEST_READINGS_AS_OF_SQL = OBSERVATION_TABLE_SQL + """
@@ -109,7 +117,7 @@ def station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_station_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load the current station list (latest listing, padded name) into the keyed station table."""
-    root = output_or_scratch(spark, table, "station_table")
+    root = table or work_path(spark, "station_table")
     create_if_absent(spark, root, STATION_TABLE_SCHEMA)
     write_version(station_rows(spark, data_dir), root, ["station_id"])
     return read_table(spark, root, STATION_TABLE_SCHEMA)
@@ -146,9 +154,13 @@ def station_info(spark: SparkSession, table: DataFrame, ids: Sequence[str]) -> D
                          cell("location").alias("location"), cell("description").alias("description"))
 
 
-def get_station_info(spark: SparkSession, data_dir: str, ids: Sequence[str] = DEFAULT_STATION_IDS) -> DataFrame:
-    """Look up station ids in a freshly loaded station table."""
-    return station_info(spark, load_station_table(spark, data_dir), ids)
+def get_station_info(
+    spark: SparkSession, data_dir: str, ids: Sequence[str] = DEFAULT_STATION_IDS, table: str | None = None
+) -> DataFrame:
+    """Look up station ids in the station table at ``table``, which is loaded first only where there is none yet."""
+    if table and table_exists(spark, table):
+        return station_info(spark, read_table(spark, table, STATION_TABLE_SCHEMA), ids)
+    return station_info(spark, load_station_table(spark, data_dir, table), ids)
 
 
 GET_STATION_INFO_SQL = "WITH base AS (SELECT 1)" + STATIONS_SQL + """
@@ -199,7 +211,7 @@ def upsert_cells(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 def upsert_station_cells(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write a new snapshot of the station cell table with the batch of puts applied."""
-    return upsert_cells(spark, data_dir, output_or_scratch(spark, table, "station_cells"))
+    return upsert_cells(spark, data_dir, table or work_path(spark, "station_cells"))
 
 
 CELLS_SQL = "WITH base AS (SELECT 1)" + STATIONS_SQL + """
@@ -227,9 +239,10 @@ def scan_cells(spark: SparkSession, root: str, column_name: str = "info:name") -
 
 
 def scan_station_table(spark: SparkSession, data_dir: str, column_name: str = "info:name", table: str | None = None) -> DataFrame:
-    """Scan a column of the station cell table after the puts are applied."""
-    root = output_or_scratch(spark, table, "station_cells")
-    upsert_cells(spark, data_dir, root)
+    """Scan a column of the station cell table at ``table``; where there is none yet, it is made from the list and the puts."""
+    root = table or work_path(spark, "station_cells")
+    if not table_exists(spark, root):
+        upsert_cells(spark, data_dir, root)
     return scan_cells(spark, root, column_name)
 
 

@@ -1,10 +1,7 @@
-"""Sorting and lookup jobs over valid readings keyed by temperature."""
+"""Sorting jobs over valid readings keyed by temperature."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,22 +13,23 @@ from linesmith.sinks.text import read_parts, write_delimited
 SORT_COLUMNS = ["source_file", "line_no", "temperature", "line"]
 
 
-def keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_records(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
     """Valid records keyed by temperature: (temperature, line, source_file, line_no), one per line key."""
-    return valid(spark, data_dir, ["temperature", "line", "source_file", "line_no"])
+    return valid(spark, data_dir, ["temperature", "line", "source_file", "line_no"], dedupe)
 
 
 def sort_input_by_temperature(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Map-only preparation: valid records written as block-compressed (temperature, record) files.
 
     The value holds ``source_file<TAB>line_no<TAB>line``; nothing is
-    regrouped between input and output.
+    regrouped between input and output. Lines that landed twice are written
+    twice, and count once when the files are read back.
     """
-    records = keyed_records(spark, data_dir)
+    records = keyed_records(spark, data_dir, dedupe=False)
     value = F.concat_ws("\t", "source_file", F.col("line_no").cast("string"), "line").alias("value")
     path = output_or_scratch(spark, output, "sort_input")
     write_int_text_pairs(records.select("temperature", value), "temperature", "value", path)
-    back = read_int_text_pairs(spark, path, "temperature", "value")
+    back = read_int_text_pairs(spark, path, "temperature", "value").distinct()
     parts = F.split(F.col("value"), "\t", 3)
     return back.select(
         "temperature",
@@ -105,108 +103,6 @@ def sampled_sort_boundaries(
     )
 
 
-def lookup_part(temperature, n: int):
-    """The part holding a temperature: Spark's hash of the key modulo n, computable from the key alone."""
-    return F.pmod(F.hash(temperature.cast("int")), F.lit(n))
-
-
-def write_lookup_files(records: DataFrame, path: str, n: int) -> str:
-    """Hash-partitioned, temperature-sorted Parquet parts plus a per-part key index.
-
-    Each part folder ``part=<i>`` holds rows sorted by temperature, so Parquet
-    row-group statistics let a reader skip to one temperature; ``_index``
-    lists (part, temperature, rows).
-    """
-    parted = records.withColumn("part", lookup_part(F.col("temperature"), n))
-    laid = parted.repartition(n, "part").sortWithinPartitions("temperature", "source_file", "line_no")
-    laid.write.partitionBy("part").parquet(f"{path}/data")
-    parted.groupBy("part", "temperature").agg(F.count(F.lit(1)).alias("rows")).write.parquet(
-        f"{path}/_index"
-    )
-    return path
-
-
-LOOKUP_SCHEMA = "source_file string, line_no bigint, temperature int, line string, part int"
-
-
-def read_lookup_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LOOKUP_SCHEMA).parquet(f"{path}/data")
-
-
-def lookup_files_by_temperature(spark: SparkSession, data_dir: str, n: int = 8, output: str | None = None) -> DataFrame:
-    """Write the indexed lookup files and read every row back with its part."""
-    path = write_lookup_files(keyed_records(spark, data_dir), output_or_scratch(spark, output, "lookup_files"), n)
-    return read_lookup_files(spark, path)
-
-
-def _station_and_year(df: DataFrame) -> DataFrame:
-    line = F.col("line")
-    return df.select(
-        F.concat(line.substr(5, 6), F.lit("-"), line.substr(11, 5)).alias("station_id"),
-        F.when(line.substr(16, 4).rlike(r"^[0-9]{4}\z"), line.substr(16, 4).cast("int")).alias("year"),
-        "temperature", "source_file", "line_no",
-    )
-
-
-def lookup_all(spark: SparkSession, path: str, n: int, temperatures: Iterable[int]) -> DataFrame:
-    """Every record whose temperature is in ``temperatures``; only their parts are read.
-
-    The part of each key is a constant expression, folded at planning time,
-    so the scan prunes every other part folder.
-    """
-    temps = sorted({int(t) for t in temperatures})
-    in_parts = reduce(lambda a, b: a | b, [F.col("part") == lookup_part(F.lit(t), n) for t in temps], F.lit(False))
-    files = read_lookup_files(spark, path).where(in_parts & F.col("temperature").isin(temps))
-    return _station_and_year(files)
-
-
-def lookup_all_by_temperature(
-    spark: SparkSession, data_dir: str, temperatures: Iterable[int] = (0,), n: int = 8
-) -> DataFrame:
-    """Every valid record with the given temperature(s), read from freshly written lookup files."""
-    path = write_lookup_files(keyed_records(spark, data_dir), output_or_scratch(spark, None, "lookup_files"), n)
-    return lookup_all(spark, path, n, temperatures).select("source_file", "line_no", "station_id", "year", "temperature")
-
-
-LOOKUP_ALL_BY_TEMPERATURE_SQL = OBSERVATIONS_SQL + """
-SELECT source_file, line_no, substr(line, 5, 6) || '-' || substr(line, 11, 5) AS station_id, year, temperature
-FROM valid_readings WHERE temperature = 0
-"""
-
-
-def lookup_first_by_temperature(spark: SparkSession, data_dir: str, t: int = 0, n: int = 8) -> DataFrame:
-    """One record with temperature ``t``: the smallest (source_file, line_no); empty when none."""
-    path = write_lookup_files(keyed_records(spark, data_dir), output_or_scratch(spark, None, "lookup_files"), n)
-    hits = lookup_all(spark, path, n, [t])
-    return hits.orderBy("source_file", "line_no").limit(1)
-
-
-LOOKUP_FIRST_BY_TEMPERATURE_SQL = OBSERVATIONS_SQL + """
-SELECT substr(line, 5, 6) || '-' || substr(line, 11, 5) AS station_id, year, temperature, source_file, line_no
-FROM valid_readings WHERE temperature = 0 ORDER BY source_file, line_no LIMIT 1
-"""
-
-
-def scan_from_temperature(spark: SparkSession, data_dir: str, t: int = 0, n: int = 100) -> DataFrame:
-    """The first n records with temperature above ``t`` in (temperature, source_file, line_no) order.
-
-    A pushed filter plus a per-partition top-n merged once; no full sort.
-    """
-    path = write_lookup_files(keyed_records(spark, data_dir), output_or_scratch(spark, None, "lookup_files"), 8)
-    order = [F.col("temperature"), F.col("source_file"), F.col("line_no")]
-    top = read_lookup_files(spark, path).where(F.col("temperature") > t).orderBy(*order).limit(n)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "temperature", "source_file", "line_no"
-    )
-
-
-SCAN_FROM_TEMPERATURE_SQL = OBSERVATIONS_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY temperature, source_file, line_no) AS INTEGER) AS rank,
-       temperature, source_file, line_no
-FROM valid_readings WHERE temperature > 0 ORDER BY temperature, source_file, line_no LIMIT 100
-"""
-
-
 TIE_SALTS = 64
 
 

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from linesmith.operators.extensions import map_reduce, pipe_through, register_functions
+from linesmith.operators.extensions import map_reduce, pipe_groups, pipe_through, reduce_groups, register_functions
 from linesmith.plans.weather.base import OBSERVATIONS_SQL, observations, weather_lines
+from linesmith.plans.weather.daily import DAILY_MAX_SQL, daily_max_temperature
 from linesmith.plans.weather.records import CUT_FIXED_WIDTH_FIELDS_SQL, CUT_NAMES, CUT_SPEC, CUT_TYPES
 from linesmith.plans.weather.yearly import MAX_TEMPERATURE_BY_YEAR_SQL
 from linesmith.sources import weather as wx
 
-FILTER_SCRIPT = os.path.join(os.path.dirname(__file__), "scripts", "valid_reading_filter.py")
+SCRIPTS = os.path.join(os.path.dirname(__file__), "scripts")
+FILTER_SCRIPT = os.path.join(SCRIPTS, "valid_reading_filter.py")
+FROST_SCRIPT = os.path.join(SCRIPTS, "frost_spells.py")
 
 
 @F.pandas_udf(BooleanType())
@@ -104,3 +108,52 @@ def max_temperature_script_reducer(spark: SparkSession, data_dir: str) -> DataFr
 
 
 MAX_TEMPERATURE_SCRIPT_REDUCER_SQL = MAX_TEMPERATURE_BY_YEAR_SQL
+
+
+def records_reducer(station: tuple[str], days: Iterable[tuple[date, int]]) -> Iterator[tuple]:
+    """User reducer: the days of a station, in order, on which it was warmer than ever before."""
+    number, before, highest = 0, None, None
+    for day, temperature in days:
+        if highest is None or temperature > highest:
+            number += 1
+            yield *station, day, temperature, number, highest, (day - before).days if before else None
+            before, highest = day, temperature
+
+
+RECORD_SCHEMA = "station_id string, obs_date date, max_temperature int, record_no int, previous_record int, days_stood int"
+
+
+def record_high_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a station broke its heat record, with the record beaten and the days that it had stood."""
+    days = daily_max_temperature(spark, data_dir)
+    return reduce_groups(days, ["station_id"], ["obs_date"], ["obs_date", "max_temperature"], records_reducer, RECORD_SCHEMA)
+
+
+RECORD_HIGH_DAYS_SQL = OBSERVATIONS_SQL + DAILY_MAX_SQL + """
+, before AS (
+  SELECT *, max(max_temperature) OVER (PARTITION BY station_id ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record
+  FROM daily_max
+)
+SELECT station_id, obs_date, max_temperature, CAST(row_number() OVER station AS INTEGER) AS record_no, previous_record,
+       CAST(obs_date - lag(obs_date) OVER station AS INTEGER) AS days_stood
+FROM before WHERE previous_record IS NULL OR max_temperature > previous_record WINDOW station AS (PARTITION BY station_id ORDER BY obs_date)
+"""
+
+SPELL_SCHEMA = "first_day date, last_day date, days int, lowest_max int, station_id string"
+
+
+def frost_spells_by_script(spark: SparkSession, data_dir: str, script: str = FROST_SCRIPT) -> DataFrame:
+    """Runs of days below freezing at each station, found by an external program that reads a station's days in order."""
+    days = daily_max_temperature(spark, data_dir).select("obs_date", "max_temperature", "station_id")
+    spells = pipe_groups(days, ["station_id"], ["obs_date"], script, SPELL_SCHEMA)
+    return spells.select("station_id", "first_day", "last_day", "days", "lowest_max")
+
+
+FROST_SPELLS_BY_SCRIPT_SQL = OBSERVATIONS_SQL + DAILY_MAX_SQL + """
+, frost AS (
+  SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY obs_date) AS INTEGER) AS spell
+  FROM daily_max WHERE max_temperature < 0
+)
+SELECT station_id, min(obs_date) AS first_day, max(obs_date) AS last_day, CAST(count(*) AS INTEGER) AS days, min(max_temperature) AS lowest_max
+FROM frost GROUP BY station_id, spell
+"""

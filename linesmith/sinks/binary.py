@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+# Writing with any codec also turns on block compression.
 _CODECS = {
     "gzip": "org.apache.hadoop.io.compress.GzipCodec",
     "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
@@ -19,23 +19,10 @@ _CODECS = {
 
 def write_int_text_pairs(df: DataFrame, key: str, value: str, path: str, codec: str = "gzip") -> str:
     """Write (int key, text value) pairs as a block-compressed SequenceFile."""
-    conf = {
-        "mapreduce.output.fileoutputformat.compress": "true",
-        "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-        "mapreduce.output.fileoutputformat.compress.codec": _CODECS[codec],
-    }
-    pairs = df.select(key, value).rdd.map(tuple)
-    pairs.saveAsNewAPIHadoopFile(
-        path,
-        _OUTPUT_FORMAT,
-        keyClass="org.apache.hadoop.io.IntWritable",
-        valueClass="org.apache.hadoop.io.Text",
-        conf=conf,
-    )
+    df.select(key, value).rdd.map(tuple).saveAsSequenceFile(path, _CODECS[codec])
     return path
 
 
 def read_int_text_pairs(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
-    """Read a SequenceFile of (int, text) pairs back as a DataFrame."""
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.IntWritable", "org.apache.hadoop.io.Text")
-    return spark.createDataFrame(rdd, f"{key} int, {value} string")
+    """Read a SequenceFile of (int, text) pairs back as a DataFrame; the files name their own types."""
+    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), f"{key} int, {value} string")

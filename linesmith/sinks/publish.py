@@ -1,48 +1,32 @@
-"""Publishing job output without deleting anything.
-
-A job never removes or overwrites an existing path.  Given an output
-path, each run writes a new version folder ``<output>/v=<n>`` beneath it;
-the newest version whose writer committed (``_SUCCESS``) is the current
-output and supersedes the earlier ones, which are left for their owner.
-Without an output path a job writes to a fresh folder under the shared
-checkpoint folder.
+"""Where a job's output goes, and how it replaces what an earlier run left there.
+
+Nothing is deleted. What stands at an output path is first set aside in the folder ``_earlier``
+next to it, which Spark's readers skip, and stays there for its owner. So only the newest output
+stands at the path itself.
 """
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from linesmith.session import work_path
 from linesmith.sinks import fs
 
-_PREFIX = "v="
-
-
-def _versions(spark: SparkSession, output: str) -> list[int]:
-    out = []
-    for name in fs.list_names(spark, output):
-        if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
-
 
 def fresh_output(spark: SparkSession, output: str | None, label: str) -> str:
-    """A folder that does not exist yet: the next version under ``output``, or a new scratch folder."""
+    """The free path for this run's output: ``output``, or a new scratch folder without one."""
     if not output:
         return work_path(spark, label)
-    versions = _versions(spark, output)
-    return f"{output.rstrip('/')}/{_PREFIX}{(versions[-1] + 1) if versions else 1:08d}"
-
-
-def current_output(spark: SparkSession, output: str) -> str | None:
-    """The newest committed version under ``output``, or None."""
-    for v in reversed(_versions(spark, output)):
-        path = f"{output.rstrip('/')}/{_PREFIX}{v:08d}"
-        if fs.exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+    output = output.rstrip("/")
+    if fs.exists(spark, output):
+        folder, name = posixpath.split(output)
+        time = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+        fs.rename(spark, output, posixpath.join(folder, "_earlier", f"{name}-{time}"))
+    return output
 
 
 def attempt_path(root: str) -> str:

@@ -50,7 +50,6 @@ def test_archive_ingest_and_recompress(spark, tmp_path):
     out = str(tmp_path / "out")
     got = sorted(tuple(r) for r in archives.ingest_weather_archives(spark, d, out).collect())
     assert got == EXPECTED_LINES
-    out = f"{out}/v=00000001"  # each run publishes a new version folder under the output path
     bad = spark.read.parquet(f"{out}/unreadable").collect()
     assert [r.archive for r in bad] == ["ncdc-archives/l0/1951.tar.bz2"]
     gz = [f for root, _, fs in os.walk(f"{out}/lines") for f in fs if f.endswith(".gz")]

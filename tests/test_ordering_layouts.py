@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators.ordering import global_row_number, segmented_prefix_sum
 from linesmith.plans import files
-from linesmith.plans.weather import layouts, ordering
+from linesmith.plans.weather import layouts, lookup, ordering
 
 
 def test_segmented_prefix_sum_matches_brute_force(spark):
@@ -55,20 +55,43 @@ def test_boundaries_split_evenly(spark, small_dir):
 
 def test_lookups_use_one_part(spark, small_dir, tmp_path):
     records = ordering.keyed_records(spark, small_dir)
-    path = ordering.write_lookup_files(records, str(tmp_path / "lookup"), 4)
-    back = ordering.read_lookup_files(spark, path)
+    path = str(tmp_path / "lookup")
+    assert lookup.add_lookup_files(records, path, 4)
+    back = lookup.read_lookup_files(spark, path)
     assert back.count() == records.count()
     assert back.groupBy("temperature").agg(F.countDistinct("part").alias("p")).where("p > 1").count() == 0
     t = back.first().temperature
-    hits = ordering.lookup_all(spark, path, 4, [t])
+    hits = lookup.lookup_all(spark, path, [t])
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*part#", plan)
     assert hits.count() == records.where(F.col("temperature") == t).count()
-    assert ordering.lookup_all(spark, path, 4, [123456]).count() == 0
+    assert lookup.lookup_all(spark, path, [123456]).count() == 0
+
+
+def test_later_batches_leave_earlier_lookup_files_alone(spark, small_dir, tmp_path):
+    records = ordering.keyed_records(spark, small_dir)
+    early = F.pmod(F.xxhash64("source_file"), F.lit(3)) == 0
+    root = str(tmp_path / "lookup")
+
+    def content():
+        return {p: p.read_bytes() for p in (tmp_path / "lookup").rglob("*") if p.is_file()}
+
+    assert lookup.add_lookup_files(records.where(early), root)
+    first = content()
+    assert lookup.add_lookup_files(records, root)  # a batch that also repeats every earlier file
+    second = content()
+    assert first.items() < second.items()
+    assert not lookup.add_lookup_files(records.where(~early), root)
+    assert lookup.read_lookup_files(spark, root).count() == records.count()
+    t = records.first().temperature
+    assert lookup.lookup_first_by_temperature(spark, small_dir, t, root).count() == 1
+    assert lookup.scan_from_temperature(spark, small_dir, t, 5, root).count() == 5
+    assert lookup.lookup_all_by_temperature(spark, small_dir, [t], root).count() == records.where(F.col("temperature") == t).count()
+    assert content() == second  # lookups write nothing
 
 
 def test_seek_skips_equal_key(spark, small_dir):
-    rows = ordering.scan_from_temperature(spark, small_dir, t=0, n=5).collect()
+    rows = lookup.scan_from_temperature(spark, small_dir, t=0, n=5).collect()
     assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
     assert all(r.temperature > 0 for r in rows)
 

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linesmith.operators.extensions import map_reduce, pipe_through
+from linesmith.operators.extensions import map_reduce, pipe_groups, pipe_through, reduce_groups
 from linesmith.operators.keyed import read_table
 from linesmith.plans import skips
 from linesmith.plans.weather import keyed, user_functions
@@ -154,3 +154,28 @@ def test_skip_predictions_cover_pairs(spark, small_dir):
     out = skips.predict_track_skip(spark, small_dir)
     assert out.where((F.col("skip_probability") < 0) | (F.col("skip_probability") > 1)).count() == 0
     assert out.select("user_id", "track_id").distinct().count() == out.count()
+
+
+def test_a_reducer_gets_whole_groups_of_several_columns_in_order(spark):
+    rows = [(g, None if g == 2 else "x", i % 10, i) for g in range(5) for i in range(40)]
+    df = spark.createDataFrame(rows, "a int, b string, v int, w int").repartition(7)
+
+    def describe(key, values):
+        values = list(values)
+        yield *key, len(values), sum(w for _, w in values) / len(values), str(values)
+
+    found = reduce_groups(df, ["a", "b"], [F.desc("v"), "w"], ["v", "w"], describe, "a int, b string, n int, mean double, seen string").collect()
+    seen = str(sorted(((i % 10, i) for i in range(40)), key=lambda r: (-r[0], r[1])))
+    assert sorted(map(tuple, found)) == [(g, None if g == 2 else "x", 40, 19.5, seen) for g in range(5)]
+
+
+def test_a_program_gets_each_group_in_one_run(spark, tmp_path):
+    script = tmp_path / "runs.py"
+    script.write_text("import os, sys\nfor line in sys.stdin: print(os.getpid(), line, sep='\\t', end='')\n")
+    df = spark.createDataFrame([(i, f"g\t{i % 6}") for i in range(300)], "n int, g string").repartition(9)
+    found = pipe_groups(df, ["g"], ["n"], str(script), "run int, n int, g string").collect()
+    runs = {}
+    for r in found:
+        runs.setdefault(r.g, []).append((r.run, r.n))
+    assert {g: [n for _, n in seen] for g, seen in runs.items()} == {f"g\t{i}": list(range(i, 300, 6)) for i in range(6)}
+    assert all(len({run for run, _ in seen}) == 1 for seen in runs.values())
