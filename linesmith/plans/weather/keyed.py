@@ -12,6 +12,8 @@ from linesmith.operators.ordering import global_row_number
 from linesmith.plans.weather.base import OBSERVATIONS_SQL, valid
 from linesmith.plans.weather.stations import STATIONS_SQL, ingest_stations
 from linesmith.session import work_path
+from linesmith.sinks.binary import read_records, write_records
+from linesmith.sinks.publish import fresh_output
 from linesmith.sources import weather as wx
 from linesmith.sources.tables import read_raw
 
@@ -252,6 +254,22 @@ FROM cells WHERE value IS NOT NULL AND column_name = 'info:name'
 """
 
 
+PUT_SCHEMA = "put_id bigint, row_key string, column_name string, value string, put_time timestamp"
+
+
+def exchange_station_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hand the log of cell writes to other tools as binary key-value files, and read those files back.
+
+    The key is ``put_id``, the value a record of the other columns; every value comes back unchanged.
+    """
+    path = fresh_output(spark, output, "station_log")
+    write_records(read_raw(spark, data_dir, "station_puts"), "put_id", path)
+    return read_records(spark, path, "put_id", PUT_SCHEMA)
+
+
+EXCHANGE_STATION_LOG_SQL = "SELECT * FROM station_puts"
+
+
 def station_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every station cell with the period in which it held.
 

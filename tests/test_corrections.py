@@ -1,6 +1,7 @@
 """Cases that once gave wrong results: large sorts, cut archives, odd times, killed writes, rounding."""
 
 import bz2
+import datetime
 import gzip
 import io
 import tarfile
@@ -13,6 +14,7 @@ from linesmith.operators.ordering import global_row_number
 from linesmith.plans.traffic import traffic_import_rows
 from linesmith.plans.weather.archives import recompress_weather_files
 from linesmith.plans.weather.yearly import percentage
+from linesmith.sinks.binary import read_records, write_records
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources.archives import unpack_archives
 from tests.helpers import write_tables
@@ -86,3 +88,14 @@ def test_a_name_keeps_its_tabs_in_written_text(spark, tmp_path):
     path = write_delimited(spark.createDataFrame(rows, "id string, name string, t int"), str(tmp_path / "out"))
     back = read_delimited(spark, path, "id string, name string, t int", free_text="name")
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_records_in_binary_files_come_back_unchanged(spark, tmp_path):
+    moment = datetime.datetime(2001, 2, 3, 4, 5, 6, 789012)
+    rows = [(1, None, moment, 1.5), (-(2**63), "", None, None), (2**63 - 1, "a\tb\r\nc ", moment.replace(year=1901), -0.0), (-7, "é語", moment, 2.0)]
+    schema = "id bigint, text string, time timestamp, x double"
+    path = write_records(spark.createDataFrame(rows, schema).coalesce(1), "id", str(tmp_path / "log"))
+    assert sorted(map(tuple, read_records(spark, path, "id", schema).collect())) == sorted(rows)
+    (part,) = (tmp_path / "log").glob("part-*")
+    head = part.read_bytes()[:200]
+    assert head.startswith(b"SEQ") and b"MapWritable\x01\x01" in head  # compressed, and in blocks
