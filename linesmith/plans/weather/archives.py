@@ -15,8 +15,9 @@ from linesmith.operators.ordering import segmented_prefix_sum
 from linesmith.plans.weather.base import output_or_scratch
 from linesmith.session import ensure_checkpoint_dir, work_path
 from linesmith.sinks import fs
+from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_lines
-from linesmith.sources.archives import archive_lines, empty_members, unpack_archives, unreadable_archives
+from linesmith.sources.archives import SUMMARY_SCHEMA, archive_lines, empty_members, summarise_archives, unpack_archives, unreadable_archives
 from linesmith.sources.tables import read_raw
 
 ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
@@ -168,3 +169,34 @@ def resumable_ingest(spark: SparkSession, data_dir: str, root: str, batch_archiv
 def resumable_archive_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run or continue the resumable ingest into ``root`` (a fresh folder by default) and return every ingested line."""
     return resumable_ingest(spark, data_dir, root or work_path(spark, "resumable_archives"))
+
+
+def archive_delivery_report(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = (1901, 2000), output: str | None = None
+) -> DataFrame:
+    """For every expected year, whether a readable archive has been uploaded, and what the latest one holds.
+
+    An upload belongs to the year that its file name starts with. The report is stored at ``output``, with
+    the path and the error of every unreadable upload in the folder ``_unreadable``, which Spark's readers skip.
+    """
+    uploads = read_raw(spark, data_dir, "archive_uploads")
+    scratch = work_path(spark, "upload-summaries")
+    summarise_archives(uploads).write.parquet(scratch)
+    summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(scratch)
+    year = F.regexp_extract("path", r"(?:^|/)([0-9]{4})[^/]*\z", 1).try_cast("int").alias("year")
+    held = F.struct("path", "members", "empty_members", "lines")
+    latest = F.max_by(F.when(F.col("error").isNull(), held), F.when(F.col("error").isNull(), F.struct("modification_time", "path")))
+    found = summaries.join(uploads.select("path", "modification_time"), "path").groupBy(year).agg(
+        F.count("*").alias("uploads"), latest.alias("best")
+    )
+    expected = spark.range(years[0], years[1] + 1).select(F.col("id").cast("int").alias("year"))
+    status = F.when(F.col("best").isNotNull(), "complete").when(F.col("uploads") > 0, "unreadable").otherwise("missing")
+    report = expected.join(found, "year", "left").select(
+        "year", status.alias("status"), F.coalesce("uploads", F.lit(0)).alias("uploads"), F.col("best.path").alias("archive"),
+        "best.members", "best.empty_members", "best.lines",
+    )
+    path = fresh_output(spark, output, "delivery_report")
+    report.write.parquet(path)
+    summaries.where("error is not null").select("path", "error").write.parquet(f"{path}/_unreadable")
+    fs.remove_own(spark, scratch)
+    return spark.read.schema(report.schema).parquet(path)

@@ -25,6 +25,15 @@ STATION_DESCRIPTION = "Description..."
 STATION_LOCATION = "Location..."
 
 
+def minute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings, one per (station, minute): the one with the largest (source_file, line_no)."""
+    readings = valid(spark, data_dir, ["station_id", "obs_time", "temperature", "source_file", "line_no"], dedupe=False)
+    return latest_wins(
+        readings.where(F.col("obs_time").isNotNull()),
+        ["station_id", "obs_time"], ["source_file", "line_no"], ["temperature"],
+    )
+
+
 def load_observations(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Merge valid readings into the keyed observation table at ``table``; one reading per (station, minute).
 
@@ -32,11 +41,7 @@ def load_observations(spark: SparkSession, data_dir: str, table: str) -> DataFra
     input overrides what the table already held, so loading the same input
     again leaves the table unchanged.
     """
-    readings = valid(spark, data_dir, ["station_id", "obs_time", "temperature", "source_file", "line_no"], dedupe=False)
-    incoming = latest_wins(
-        readings.where(F.col("obs_time").isNotNull()),
-        ["station_id", "obs_time"], ["source_file", "line_no"], ["temperature"],
-    )
+    incoming = minute_readings(spark, data_dir)
     if table_exists(spark, table):
         old = read_table(spark, table, OBSERVATION_TABLE_SCHEMA).withColumn("_new", F.lit(0))
         merged = latest_wins(

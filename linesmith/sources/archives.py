@@ -90,6 +90,27 @@ def unpack_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield flush()
 
 
+SUMMARY_SCHEMA = "path string, error string, members bigint, empty_members bigint, lines bigint"
+
+
+def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"]):
+            members = empty = lines = 0
+            error = _check(content)
+            for _, number, _ in _lines(content) if error is None else ():
+                members, empty, lines = members + (number <= 1), empty + (number == 0), lines + (number > 0)
+            rows.append((path, error, members, empty, lines))
+        yield pd.DataFrame(rows, columns=["path", "error", "members", "empty_members", "lines"])
+
+
+def summarise_archives(archives: DataFrame) -> DataFrame:
+    """What each archive holds: members, members without text and lines; ``error`` tells why one can't be read to its end."""
+    n = max(1, archives.sparkSession.sparkContext.defaultParallelism)
+    return archives.select("path", "content").repartition(n, "path").mapInPandas(_summarise, SUMMARY_SCHEMA)
+
+
 def unpack_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """Lines of every readable archive plus one ``readable = false`` row per unreadable archive.
 

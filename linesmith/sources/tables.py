@@ -26,6 +26,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "weather_archives": _schema(
         ("path", StringType()), ("modification_time", TimestampType()), ("length", LongType()), ("content", BinaryType())
     ),
+    "archive_uploads": _schema(
+        ("path", StringType()), ("modification_time", TimestampType()), ("length", LongType()), ("content", BinaryType())
+    ),
     "station_puts": _schema(
         ("put_id", LongType()), ("row_key", StringType()), ("column_name", StringType()),
         ("value", StringType()), ("put_time", TimestampType()),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linesmith.operators.keyed import read_table, write_version
 from linesmith.operators.ordering import global_row_number
 from linesmith.plans.traffic import traffic_import_rows
-from linesmith.plans.weather.archives import recompress_weather_files
+from linesmith.plans.weather.archives import archive_delivery_report, recompress_weather_files
 from linesmith.plans.weather.yearly import percentage
 from linesmith.sinks.binary import read_records, write_records
 from linesmith.sinks.text import read_delimited, write_delimited
@@ -99,3 +99,16 @@ def test_records_in_binary_files_come_back_unchanged(spark, tmp_path):
     (part,) = (tmp_path / "log").glob("part-*")
     head = part.read_bytes()[:200]
     assert head.startswith(b"SEQ") and b"MapWritable\x01\x01" in head  # compressed, and in blocks
+
+
+def test_the_delivery_report_takes_the_latest_readable_upload(spark, tmp_path):
+    whole = bz2.compress(archive({"1901/a.gz": b"x\ny", "1901/b.gz": b"", "1901/c.gz": b"\n"}))
+    older = bz2.compress(archive({"1901/a.gz": b"x\n"}))
+    uploads = [("in/1901.tar.bz2", 1, older), ("in/1901-2.tar.bz2", 3, whole), ("in/1901-3.tar.bz2", 4, whole[:-1]), ("in/1902.tar.bz2", 2, b""), ("in/x1903", 2, older)]
+    rows = [(path, datetime.datetime(2020, 1, day), len(content), content) for path, day, content in uploads]
+    folder = write_tables(spark, tmp_path, {"archive_uploads": rows})
+    found = archive_delivery_report(spark, folder, (1901, 1903), str(tmp_path / "out"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1901, "complete", 3, "in/1901-2.tar.bz2", 3, 1, 3), (1902, "unreadable", 1, None, None, None, None), (1903, "missing", 0, None, None, None, None),
+    ]
+    assert {r.path for r in spark.read.parquet(str(tmp_path / "out" / "_unreadable")).collect()} == {"in/1901-3.tar.bz2", "in/1902.tar.bz2"}
