@@ -13,7 +13,7 @@ import subprocess
 import sys
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any
+from typing import Any, Protocol
 
 import pandas as pd
 import pyarrow as pa
@@ -77,6 +77,41 @@ def pipe_through(df: DataFrame, script: str, schema: StructType | str, sep: str
     )
 
 
+class RowMapper(Protocol):
+    """A user's row function. Each task makes its own, so it may keep what it has seen."""
+
+    def row(self, *values: Any) -> Iterable[tuple]:
+        """The rows to put in place of one row."""
+
+    def end(self) -> Iterable[tuple]:
+        """Rows to add once the task has no more input."""
+
+
+def flat_map_rows(df: DataFrame, mapper: Callable[[], RowMapper], schema: StructType | str) -> DataFrame:
+    """Turn each row into any number of rows of ``schema`` with a user's ``RowMapper``.
+
+    How rows are dealt out to tasks is open, so results should not depend on it once they are put together.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        user = mapper()
+        rows = (out for b in batches for row in zip(*(c.to_pylist() for c in b.columns)) for out in user.row(*row))
+        return _batches(itertools.chain(rows, _later(user.end)), types)
+
+    return df.mapInArrow(run, schema)
+
+
+def _later(rows: Callable[[], Iterable[tuple]]) -> Iterator[tuple]:
+    yield from rows()
+
+
+def _batches(rows: Iterator[tuple], types: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(itertools.islice(rows, OUTPUT_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types.types)], schema=types)
+
+
 def pipe_groups(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], script: str, schema: StructType | str, sep: str = "\t"
 ) -> DataFrame:
@@ -145,8 +180,6 @@ def _reduce_sorted(rows: DataFrame, reducer: Reducer, schema: StructType, keys:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tuples = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
         groups = itertools.groupby(tuples, key=lambda row: row[:keys])
-        out = (row for key, group in groups for row in reducer(key, (row[keys:] for row in group)))
-        while some := list(itertools.islice(out, OUTPUT_ROWS)):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types.types)], schema=types)
+        return _batches((row for key, group in groups for row in reducer(key, (row[keys:] for row in group))), types)
 
     return rows.mapInArrow(run, schema)

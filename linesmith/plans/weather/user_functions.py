@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from linesmith.operators.extensions import map_reduce, pipe_groups, pipe_through, reduce_groups, register_functions
+from linesmith.operators.extensions import flat_map_rows, map_reduce, pipe_groups, pipe_through, reduce_groups, register_functions
 from linesmith.plans.weather.base import OBSERVATIONS_SQL, observations, weather_lines
 from linesmith.plans.weather.daily import DAILY_MAX_SQL, daily_max_temperature
 from linesmith.plans.weather.records import CUT_FIXED_WIDTH_FIELDS_SQL, CUT_NAMES, CUT_SPEC, CUT_TYPES
@@ -157,3 +158,50 @@ FROST_SPELLS_BY_SCRIPT_SQL = OBSERVATIONS_SQL + DAILY_MAX_SQL + """
 SELECT station_id, min(obs_date) AS first_day, max(obs_date) AS last_day, CAST(count(*) AS INTEGER) AS days, min(max_temperature) AS lowest_max
 FROM frost GROUP BY station_id, spell
 """
+
+
+class RemarkTerms:
+    """User row function: counts the terms in observers' remarks, and hands the counts on whenever it has many.
+
+    The additional section (``ADD`` at 106) holds the remark after ``REM``, a type of three characters and a
+    length of three digits. Terms stand between spaces; digits at their end are dropped.
+    """
+
+    MOST_TERMS = 100_000
+
+    def __init__(self):
+        self.records, self.occurrences = Counter(), Counter()
+
+    def row(self, year: int, line: str) -> Iterable[tuple]:
+        _, mark, rest = line[108:].partition("REM")
+        length = rest[3:6]
+        if mark and len(length) == 3 and length.isascii() and length.isdigit():
+            terms = Counter(term for word in rest[6 : 6 + int(length)].split(" ") if (term := word.rstrip("0123456789")))
+            self.records.update((year, term) for term in terms)
+            self.occurrences.update({(year, term): n for term, n in terms.items()})
+        return self.end() if len(self.records) > self.MOST_TERMS else ()
+
+    def end(self) -> Iterable[tuple]:
+        rows = [(*key, n, self.occurrences[key]) for key, n in self.records.items()]
+        self.__init__()
+        return rows
+
+
+def remark_terms_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms observers used in the remarks of weather records each year, and in how many records."""
+    records = observations(spark, data_dir, ["year", "line"]).where((F.col("line").substr(106, 3) == "ADD") & F.col("year").isNotNull())
+    counts = flat_map_rows(records, RemarkTerms, "year int, term string, records bigint, occurrences bigint")
+    return counts.groupBy("year", "term").agg(F.sum("records").alias("records"), F.sum("occurrences").alias("occurrences"))
+
+
+REMARK_TERMS_BY_YEAR_SQL = OBSERVATIONS_SQL + """
+, remarked AS (
+  SELECT year, source_file, line_no, substr(line, 109 + instr(substr(line, 109), 'REM') + 2) AS rest
+  FROM observations WHERE year IS NOT NULL AND substr(line, 106, 3) = 'ADD' AND instr(substr(line, 109), 'REM') > 0
+), terms AS (
+  SELECT year, source_file, line_no, regexp_replace(unnest(string_split(substr(rest, 7, CAST(substr(rest, 4, 3) AS INTEGER)), ' ')), '[0-9]+$', '') AS term
+  FROM remarked WHERE regexp_full_match(substr(rest, 4, 3), '[0-9]{3}')
+)
+SELECT year, term, count(DISTINCT (source_file, line_no)) AS records, count(*) AS occurrences
+FROM terms WHERE term <> '' GROUP BY year, term
+"""
