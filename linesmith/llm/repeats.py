@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linesmith.llm.near_duplicates import _groups
 from linesmith.llm.text import Words, bounded_slices, hash_windows, hash_words, split_words
+from linesmith.operators.ordering import global_row_number
 
 PROBES = "slice int, kind int, batch bigint, segment int, hashes binary, places binary"
 WINDOWS = "slice int, kind int, ids binary, counts binary, hashes binary, starts binary"
@@ -249,10 +250,21 @@ def remove_repeats(
     input. Returns ``id``, ``n_words``, ``n_removed`` and ``kept``, one row for each input row with
     an id. ``kept`` is the rest of the text: words joined by single spaces or, with ``layout``,
     with the white space that stood before them. A null text has no words; ``kept`` is then empty
-    (null with ``layout``). Rows that repeat an id and text count as one place and keep both copies.
+    (null with ``layout``). Rows that repeat an id and text count as one place and keep both copies;
+    different texts with one id are documents of their own, in an order that every run repeats.
     """
-    slices = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    if docs.groupBy("id").count().where("count > 1").isEmpty():
+        return _without_repeats(docs, window, layout)
+    docs = docs.withColumn("mark", F.xxhash64("text"))
+    places = global_row_number(docs.select("id", "mark").distinct(), [F.col("id"), F.col("mark")], "place")
+    kept = _without_repeats(docs.join(places, ["id", "mark"]).select(F.col("place").alias("id"), "text"), window, layout)
+    return kept.withColumnRenamed("id", "place").join(places, "place").select("id", "n_words", "n_removed", "kept")
+
+
+def _without_repeats(docs: DataFrame, window: int, layout: bool) -> DataFrame:
+    """``remove_repeats`` for ``id`` and ``text`` where rows with equal ids have equal texts."""
+    slices = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     matched = (
         docs.mapInArrow(partial(_probe, window=window, slices=slices), PROBES)
         .repartition("slice").sortWithinPartitions("slice").mapInArrow(_match, PROBES)
