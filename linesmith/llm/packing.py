@@ -69,7 +69,7 @@ def _pack(batches: Iterator[pa.RecordBatch], capacities: Sequence[int]) -> Itera
 
 def pack_documents(
     docs: DataFrame, capacities: Sequence[int] = CAPACITIES, length: Column | None = None,
-    id_column: str = "doc_id", text_column: str = "text",
+    id_column: str = "doc_id", text_column: str = "text", group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Where each piece of each document goes: one row for each piece.
 
@@ -78,18 +78,20 @@ def pack_documents(
     ``id``, ``piece`` (from 0), ``start`` and ``length`` in the document, ``sequence_id``,
     ``capacity`` and ``offset`` in the sequence. Empty and null texts have no piece.
 
-    Documents are packed in groups of about GROUP_ROWS, each by one task; what that wastes
+    Pieces are packed in groups of ``group_rows`` at most on average, each by one task; what that wastes
     is less than one sequence for each group and capacity.
     """
     most, own = max(capacities), F.col(id_column).cast("bigint").alias("id")
     if length is None:
         sizes = docs.select(own, F.col(text_column).alias("text")).mapInArrow(_count_words, "id bigint, total bigint")
+        longest = F.octet_length(text_column) / 2  # a word and its space have two bytes at least
     else:
-        sizes = docs.select(own, length.cast("bigint").alias("total"))
+        sizes, longest = docs.select(own, length.cast("bigint").alias("total")), length
     pieces = sizes.where("total > 0").select(
         "id", "total", F.posexplode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, F.lit(most).cast("bigint"))).alias("piece", "start")
     )
-    parts = max(1, -(-docs.count() // GROUP_ROWS))
+    expected = docs.agg(F.sum(F.floor(F.coalesce(longest, F.lit(0)) / most) + 1)).first()[0] or 0
+    parts = max(1, -(-int(expected) // group_rows))
     pieces = pieces.select(
         "id", "piece", "start", F.least(F.col("total") - F.col("start"), F.lit(most)).alias("length"),
         F.pmod(F.xxhash64("id", "start"), F.lit(parts)).alias("part"),
