@@ -29,6 +29,7 @@ NO_LIMIT = 1 << 40
 NONE = -1
 SEEN_BITS = 20
 PAIR_BITS = 20
+LONG_WORD = 32
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -68,6 +69,13 @@ class PieceTable:
     unknown_score: float
     seen: np.ndarray
     answers: np.ndarray
+    neighbours: np.ndarray
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether two characters stand side by side in no piece, so that no piece reaches across them."""
+        pair = left.astype(np.uint64) << np.uint64(32) | right
+        at = np.minimum(np.searchsorted(self.neighbours, pair), len(self.neighbours) - 1)
+        return self.neighbours[at] != pair
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         out = np.full(len(hashes), NONE)
@@ -174,6 +182,7 @@ def piece_table(model_file: str) -> PieceTable:
         model, merges, np.array([i for i, _, _ in pieces]), scores, hashes[order], order, np.unique([len(c) for c in codes]),
         np.zeros(1, np.int64), np.zeros(1, np.int64), n.copy(), n.copy(), blanks,
         np.array(byte_ids) if byte_ids else None, proto.trainer_spec.unk_id, float(scores.min()) - 10, np.zeros(1 << SEEN_BITS, bool), np.zeros(0, np.int64),
+        np.unique(np.concatenate([np.zeros(1, np.uint64), *(c[:-1].astype(np.uint64) << np.uint64(32) | c[1:] for c in codes)])),
     )
     if merges:
         place = {p: i for i, (_, p, _) in enumerate(pieces)}
@@ -242,6 +251,12 @@ def encode_texts(
         begins[ends[:-1][ends[:-1] < len(codes)]] = True
     start = np.flatnonzero(begins)
     size = np.diff(np.append(start, len(codes)))
+    if size.max() > LONG_WORD:
+        # Texts without spaces: cut where no piece can reach across, into many short words that advance together.
+        inside = np.flatnonzero(np.repeat(size > LONG_WORD, size) & ~begins)
+        begins[inside[table.apart(codes[inside - 1], codes[inside])]] = True
+        start = np.flatnonzero(begins)
+        size = np.diff(np.append(start, len(codes)))
     place = np.arange(len(codes)) - np.repeat(start, size)
     hashes = np.add.reduceat(mix(codes.astype(np.uint64) + np.uint64(1)) * _powers(BASE, int(size.max()))[place], start)
     different, first, which = np.unique(mix(hashes + size.astype(np.uint64)), return_index=True, return_inverse=True)
