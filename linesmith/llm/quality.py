@@ -33,15 +33,20 @@ def _bucket_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     # A word bigram counts by whether it repeats its word, since unseen words have no vector of their own.
     again = np.concatenate([[False], hashes[1:] == hashes[:-1]])
     yield np.where(again, 1, 0).astype(np.int32), words.first
-    begins = np.append(words.begin, len(words.data))[words.first]
-    begins[-1] = len(words.data)
-    data = words.data.astype(np.uint32)
+    # Characters from each text's first word to its last; an n-gram there ends with its text.
+    some = np.flatnonzero(np.diff(words.first))
+    begin, end = words.begin[words.first[some]], words.end[words.first[some + 1] - 1]
+    first = np.zeros(len(words.first), np.int64)
+    first[some + 1] = end - begin
+    first = np.cumsum(first)
+    data = np.concatenate([np.empty(0, np.uint8), *(words.data[a:b] for a, b in zip(begin, end))]).astype(np.uint32) + np.uint32(1)
+    left = np.repeat(first[some + 1], end - begin) - np.arange(len(data))
     for n in NGRAMS:
         grams = np.full(len(data), n, np.uint32)
-        for k in range(n):
-            grams[: len(data) - k] += (data[k:] + np.uint32(1)) * _FACTORS[k]
+        for k in range(min(n, len(data))):
+            grams[: len(data) - k] += np.where(left[: len(data) - k] > k, data[k:], np.uint32(0)) * _FACTORS[k]
         grams = (grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-        yield (grams >> np.uint32(32 - BUCKET_BITS)).astype(np.int32), begins
+        yield (grams >> np.uint32(32 - BUCKET_BITS)).astype(np.int32), first
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
