@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text.
 
-Folding lowers the case, maps letters that only look Latin and digits that stand for letters to
-the letters meant, and turns everything else into spaces. The lexicon holds the beginnings of
+Folding lowers the case, drops accents and invisible characters, maps letters that only look Latin
+and digits that stand for letters to the letters meant, and turns everything else into spaces. The lexicon holds the beginnings of
 words that mark toxic texts, with their log odds as weights. Words of clean texts that begin the
 same way are exception phrases: they cancel the entry. A document's summed weights are
 normalised by its length and mapped to a probability.
@@ -10,6 +10,8 @@ normalised by its length and mapped to a probability.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.labelled import fit_logistic, labelled_sample, logistic, text_rows, with_row
+from linesmith.llm.text import bounded_slices
 
 # Letters of other scripts that look like Latin ones, then digits and signs that stand for letters.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнαορνικτ", "aeopcyxijsdhkmtbhaopvikt")) | dict(zip("0134578@$!", "oieastbasi"))
@@ -31,17 +34,19 @@ class _Folding(dict):
     """Folded character of each character, worked out when first met."""
 
     def __missing__(self, code: int) -> str:
-        char = chr(code)
-        self[code] = out = LOOKALIKES.get(char, char if char.isalpha() else " ")
+        plain = (c for c in unicodedata.normalize("NFKD", chr(code)).lower() if unicodedata.category(c) not in ("Mn", "Cf"))
+        self[code] = out = "".join(LOOKALIKES.get(c, c if c.isalpha() else " ") for c in plain)
         return out
 
 
 _FOLDING = _Folding()
+# An exclamation mark is a letter only within a word.
+_EXCLAIMED = re.compile(r"(?<![^\W_])!+|!+(?![^\W_])")
 
 
 def fold(text: str) -> str:
     """Folded text with a space at both ends."""
-    return f" {text.lower().translate(_FOLDING)} "
+    return f" {_EXCLAIMED.sub(' ', text).lower().translate(_FOLDING)} "
 
 
 @dataclass
@@ -124,7 +129,7 @@ def score_toxicity(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_slices(batches, "text"):
             features, hits = model.features([t or "" for t in batch.column("text").to_pylist()])
             score = logistic(features @ model.weights[:-1] + model.weights[-1])
             out = pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score), pa.array(hits)], ["id", "score", "hits"])
