@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.labelled import fit_logistic, logistic, text_rows, with_row
+from linesmith.llm.text import bounded_slices
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -35,6 +37,8 @@ NAMED = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 KINDS = ("assign", "access", "hex", "network")
+# How keys and tokens of well-known services begin.
+KEY_BEGINNINGS = ("ghp_", "sk-", "xoxb-", "key-", "eyJ")
 
 BEFORE, INSIDE, AFTER = 20, 44, 8
 CLASSES = string.ascii_lowercase + string.digits + " \n\"'=:+/_.-@&$<>(){}[],;"
@@ -56,28 +60,48 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+class Stretches:
+    """Parts of a text that some spans cover, joined where they touch, for quick look-up."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def within(self, start: int, end: int) -> list[tuple[int, int]]:
+        """The stretches that overlap ``start`` to ``end``, in order."""
+        some = slice(bisect_right(self.ends, start), bisect_left(self.starts, end))
+        return list(zip(self.starts[some], self.ends[some]))
+
+
 def long_tokens(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     """Long tokens with a digit that no fixed pattern touches."""
+    covered = Stretches((s, e) for s, _, e in taken)
     tokens = [m.span() for m in TOKEN.finditer(text) if DIGIT.search(m[0])]
-    return [(a, b) for a, b in tokens if not any(s < b and a < e for s, _, e in taken)]
+    return [(a, b) for a, b in tokens if not covered.within(a, b)]
 
 
 def candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     """What no fixed pattern covers of long tokens with a digit, and of shorter ones that a credential's name or value precedes."""
     out: list[tuple[int, int]] = []
+    covered = Stretches((s, e) for s, _, e in taken)
     for start, end in (m.span() for m in TOKEN.finditer(text)):
         at = start
-        for cut, after in [*((max(s, start), e) for s, _, e in taken if s < end and start < e), (end, end)]:
+        for cut, after in [*((max(s, start), e) for s, e in covered.within(start, end)), (end, end)]:
             part = text[at:cut]
             a = at + len(part) - len(part.lstrip(JOINTS)) if at > start else at
             b = at + len(part.rstrip(JOINTS)) if cut < end else end
             if b - a >= SHORTEST_NAMED and (at > start or b - a >= SHORTEST and DIGIT.search(text, a, b)):
                 out.append((a, b))
             at = max(at, after)
-    for start, end in (m.span(1) for m in NAMED.finditer(text)):
-        if not any(a < end and start < b for a, b in [*out, *((s, e) for s, _, e in taken)]):
-            out.append((start, end))
-    return sorted(out)
+    known = Stretches([*out, *((s, e) for s, _, e in taken)])
+    named = (m.span(1) for m in NAMED.finditer(text))
+    return sorted([*out, *((start, end) for start, end in named if not known.within(start, end))])
 
 
 def windows(text: str, start: int, end: int) -> list[int]:
@@ -162,7 +186,7 @@ def made_up_findings(count: int) -> list[tuple[str, int, int, int]]:
         kind = i % 14
         before = draw(letters + " ", 5, 25) + " "
         value = [
-            lambda: rng.choice(["ghp_", "sk-", "xoxb-", "key-", ""]) + draw(names, 24, 44),
+            lambda: rng.choice([*KEY_BEGINNINGS[:4], ""]) + draw(names, 24, 44),
             lambda: draw(names + "+/", 32, 60) + "==",
             lambda: "eyJ" + draw(names, 16, 30) + "." + draw(names, 16, 40),
             lambda: draw("0123456789ABCDEF", 32, 44),
@@ -195,7 +219,8 @@ def labelled_findings(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Encoded tokens with labels, from at most ``rows`` of the corpus's own and as many made-up ones.
 
-    Values that the fixed patterns find count as secrets, long tokens apart from them as none. For half of the
+    Values that the fixed patterns find count as secrets, long tokens apart from them as none, unless they
+    begin as keys of well-known services do. For half of the
     secrets the name before the value is blanked, so that the network learns what values look like.
     Documents and tokens are chosen by hashes, so that neither the order of rows nor a source counts.
     """
@@ -212,7 +237,8 @@ def labelled_findings(
                         if a % 2:
                             code[:BEFORE] = _CLASS[32]
                         out.append((code.astype(np.uint8).tobytes(), 1))
-                others = ((w, b) for a, b in long_tokens(text, spans) for w in windows(text, a, b))
+                plain = (t for t in long_tokens(text, spans) if not text.startswith(KEY_BEGINNINGS, t[0]))
+                others = ((w, b) for a, b in plain for w in windows(text, a, b))
                 out += [(encode(text, w, b).astype(np.uint8).tobytes(), 0) for w, b in others]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x for x, _ in out], pa.binary()), pa.array([y for _, y in out], pa.int32())], ["code", "label"]
@@ -245,7 +271,7 @@ def find_secrets(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_slices(batches, "text"):
             spans, redacted, more, codes = [], [], [], []
             texts = batch.column("text").to_pylist()
             for i, text in enumerate(texts):
