@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.llm.exact_search import exact_top_k
+from linesmith.llm.graph import stored
 from linesmith.llm.labelled import held_out
 from linesmith.llm.middle import fill_in_middle, restored_text
 from linesmith.llm.near_duplicates import near_duplicates
@@ -108,7 +109,8 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s.kind != KINDS[-1])
     return found.select(
-        F.col("id").alias("doc_id"), *map(count, KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+        F.col("id").alias("doc_id"), *map(count, KINDS[:-1]), F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"), count(KINDS[-1]),
     )
 
 
@@ -129,7 +131,7 @@ def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen-byte codes of all vectors, with the squared error of each vector and of all vectors of its label."""
     found, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"), carry=("label",))
-    found = found.select(F.col("id").alias("vec_id"), "code", "error", "row.label")
+    found = stored(found.select(F.col("id").alias("vec_id"), "code", "error", "row.label"), "vector-codes")
     labels = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return found.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")
