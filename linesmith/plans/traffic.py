@@ -246,3 +246,33 @@ SELECT msisdn, month, report_time AS reached_at, CAST(used AS BIGINT) AS used_by
 FROM running WHERE used >= 1000000
 QUALIFY row_number() OVER (PARTITION BY msisdn, month ORDER BY report_time) = 1
 """
+
+
+def traffic_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mobile data use per day, network and site category (level 3), with subtotals down to everything (level 0).
+
+    Each subscriber counts once at every level. Sessions are first added up for each subscriber, so a hot one
+    costs no task more than the others.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("report_time") / 86_400).cast("int"))
+    sessions = traffic(spark, data_dir).where("usable and report_time is not null")
+    parts = sessions.groupBy(day.alias("day"), F.regexp_replace("ap", "^[^:]*:", "").alias("network"), "category", "msisdn").agg(
+        F.count("*").alias("n"), F.sum(F.col("up_bytes") + F.col("down_bytes")).alias("bytes")
+    )
+    report = parts.rollup("day", "network", "category").agg(
+        F.bit_count(F.grouping_id()).alias("unused"), F.sum("n").alias("sessions"), F.count_distinct("msisdn").alias("subscribers"),
+        F.sum("bytes").alias("bytes"),
+    )
+    return report.where("sessions > 0").select((3 - F.col("unused")).cast("int").alias("level"), "day", "network", "category", "sessions", "subscribers", "bytes")
+
+
+TRAFFIC_USAGE_REPORT_SQL = TRAFFIC_SQL + """
+, sessions AS (
+  SELECT CAST(report_time AS DATE) AS day, CASE WHEN contains(ap, ':') THEN substr(ap, instr(ap, ':') + 1) ELSE ap END AS network,
+         category, msisdn, up_bytes + down_bytes AS bytes
+  FROM records WHERE usable AND report_time IS NOT NULL
+)
+SELECT CAST(3 - bit_count(GROUPING(day, network, category)) AS INTEGER) AS level, day, network, category, count(*) AS sessions,
+       count(DISTINCT msisdn) AS subscribers, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM sessions GROUP BY ROLLUP (day, network, category)
+"""

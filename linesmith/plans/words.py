@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesmith.functions.strings import split_dropping_trailing
+from linesmith.session import table_path
 from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_delimited, write_delimited
 from linesmith.sources.tables import read_raw
@@ -130,3 +132,54 @@ SELECT *, count(*) OVER (PARTITION BY word) AS documents,
        occurrences * ln((SELECT count(DISTINCT source_file) FROM text_lines)::DOUBLE / count(*) OVER (PARTITION BY word)) AS weight
 FROM postings
 """
+
+
+def word_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words follow each other more often than chance would have it, to find names and fixed phrases.
+
+    ``score`` is the logarithm of a pair's count divided by the count that its words would have if they met
+    by chance. An empty token between two words parts them.
+    """
+    tokens = split_dropping_trailing(F.col("line"), "\t")
+    pairs = text_lines(spark, data_dir).select(tokens.alias("t")).where("size(t) > 1").select(
+        F.inline(F.arrays_zip(F.expr("slice(t, 1, size(t) - 1)").alias("first"), F.expr("slice(t, 2, size(t) - 1)").alias("second")))
+    ).toDF("first", "second").where("first != '' and second != ''")
+    path = fresh_output(spark, None, "word_pairs")
+    pairs.groupBy("first", "second").agg(F.count("*").alias("occurrences")).write.parquet(path)
+    counts = spark.read.schema("first string, second string, occurrences bigint").parquet(path)
+    total = counts.agg(F.sum("occurrences")).first()[0] or 0
+    for side in ("first", "second"):
+        counts = counts.join(counts.groupBy(side).agg(F.sum("occurrences").alias(f"with_{side}")), side)
+    lift = F.col("occurrences") * F.lit(float(total)) / F.col("with_first") / F.col("with_second")
+    return counts.select("first", "second", "occurrences", F.round(F.ln(lift), 6).alias("score"))
+
+
+WORD_ASSOCIATIONS_SQL = TOKENS_SQL + """
+, pairs AS (
+  SELECT word AS first, lead(word) OVER (PARTITION BY source_file, line_no ORDER BY token_index) AS second FROM tokens
+), counts AS (
+  SELECT first, second, count(*) AS occurrences FROM pairs WHERE first <> '' AND second <> '' GROUP BY 1, 2
+)
+SELECT first, second, occurrences,
+       round(ln(occurrences * (sum(occurrences) OVER ())::DOUBLE / sum(occurrences) OVER (PARTITION BY first)
+                / sum(occurrences) OVER (PARTITION BY second)), 6) AS score
+FROM counts
+"""
+
+
+def document_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the documents and words in each language, to balance a training corpus.
+
+    A word is a longest run of characters that Unicode doesn't count as white space. Missing sources and
+    languages form groups of their own.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\p{IsWhite_Space}]+")), F.lit(0))
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return docs.groupBy("source", "lang").agg(F.count("*").alias("documents"), F.sum(words).alias("words"))
+
+
+DOCUMENT_LANGUAGE_MIX_SQL = r"""
+SELECT source, lang, count(*) AS documents,
+       sum(len(regexp_extract_all(coalesce(text, ''), '[^\x09-\x0D \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')))::BIGINT AS words
+FROM documents GROUP BY source, lang
+"""
