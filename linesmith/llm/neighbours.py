@@ -123,7 +123,8 @@ def nearest_neighbours(
     schema = "id bigint, vector array<double>, tiles array<bigint>"
     filed = rows.mapInArrow(partial(_file, centres=centres, longest=longest, probes=1), schema)
     filed = stored(filed.select("id", "vector", F.col("tiles")[0].alias("tile")), "lists")
-    parts = filed.groupBy("tile").agg(F.ceil(F.count("*") / LIST_ROWS).alias("parts"))
+    # One row for each list, of which there are MOST_LISTS at most.
+    parts = F.broadcast(filed.groupBy("tile").agg(F.ceil(F.count("*") / LIST_ROWS).alias("parts")))
     filed = filed.join(parts, "tile").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     asked = queries.mapInArrow(partial(_file, centres=centres, longest=0.0, probes=probes), schema)
     asked = asked.select("id", "vector", F.posexplode("tiles").alias("place", "tile")).join(parts, "tile")
