@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.graph import stored
-from linesmith.llm.vectors import best, best_rows, matrix, same_width, search_tiles, usable_vectors
+from linesmith.llm.vectors import best_rows, matrix, same_width, search_tiles, usable_vectors
 
 LIST_ROWS = 4_096
-MOST_LISTS = 4_096
+CENTRES = 1_024
+BROADCAST_LISTS = 500_000
 COLUMNS = 16
-CERTAINTY = 2.1
+CERTAINTY = 2.0
+PAIRS = 1 << 20
 
 
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -35,70 +37,128 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a**2).sum(axis=1)[:, None] - 2 * a @ b.T + (b**2).sum(axis=1)
 
 
-def fit_lists(sample: np.ndarray, lists: int, k: int, recall: float, rounds: int = 8) -> tuple[np.ndarray, int]:
-    """Centres of the lists by k-means, and how many of them to probe for the recall wanted.
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    step = max(1, PAIRS // len(centres))
+    return np.concatenate([_distances(points[i : i + step], centres).argmin(axis=1) for i in range(0, len(points), step)])
 
-    The number of probes is measured: over some of the sample, how far down a query's ranking of
-    the lists its true neighbours lie. Its margin allows for neighbours lost to early abandoning.
-    """
-    rng = np.random.default_rng(11)
-    centres = sample[rng.choice(len(sample), min(lists, len(sample)), replace=False)]
+
+def _centres(sample: np.ndarray, count: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
+    """Centres by k-means."""
+    centres = sample[rng.choice(len(sample), min(count, len(sample)), replace=False)]
     for _ in range(rounds):
-        nearest = _distances(sample, centres).argmin(axis=1)
+        nearest = _nearest(sample, centres)
         order = np.argsort(nearest, kind="stable")
         used, starts = np.unique(nearest[order], return_index=True)
         centres[used] = np.add.reduceat(sample[order], starts) / np.diff([*starts, len(sample)])[:, None]
-    nearest = _distances(sample, centres).argmin(axis=1)
-    tried = sample[rng.choice(len(sample), min(256, len(sample)), replace=False)]
-    true = np.argsort(_distances(tried, sample), axis=1)[:, 1 : k + 1]
-    tried = tried.copy()
-    tried[:, -1] = 0
-    rank = np.argsort(np.argsort(_distances(tried, centres), axis=1), axis=1)
-    depth = np.sort(np.take_along_axis(rank, nearest[true], axis=1).ravel())
-    return centres, int(depth[int((len(depth) - 1) * (1 + recall) / 2)]) + 1 if len(depth) else len(centres)
-
-
-def _file(batches: Iterator[pa.RecordBatch], centres: np.ndarray, longest: float, probes: int) -> Iterator[pa.RecordBatch]:
-    """Add the nearest lists: one for a row to store, ``probes`` for a query (``longest`` 0)."""
+    return centres
+
+
+def fit_lists(
+    sample: np.ndarray, lists: int, k: int, recall: float, most_centres: int = CENTRES
+) -> list[tuple[np.ndarray, int]]:
+    """Levels of centres that together make up ``lists`` lists, each with how many centres to probe.
+
+    Every level divides what the centres of the levels above leave of a vector, so the number of
+    lists can grow with the table while no level has more than ``most_centres``. The number of
+    probes is measured: over some of the sample, how far down a query's ranking of the centres
+    its true neighbours lie. Its margin allows for neighbours lost to early abandoning.
+    """
+    rng = np.random.default_rng(11)
+    depth = 1
+    while most_centres**depth < lists:
+        depth += 1
+    each = int(np.ceil(round(lists ** (1 / depth), 6)))
+    tried = rng.choice(len(sample), min(256, len(sample)), replace=False)
+    true = np.argsort(_distances(sample[tried], sample), axis=1)[:, 1 : k + 1]
+    asked = np.repeat(sample[tried], true.shape[1], axis=0)
+    asked[:, -1] = 0
+    true, levels = true.ravel(), []
+    for _ in range(depth):
+        centres = _centres(sample, each, rng)
+        nearest, probes = _nearest(sample, centres), len(centres)
+        if len(true):
+            distances = _distances(asked, centres)
+            own = distances[np.arange(len(true)), nearest[true]]
+            rank = np.sort((distances < own[:, None]).sum(axis=1))
+            probes = int(rank[int((len(rank) - 1) * (1 - (1 - recall) / 2 / depth))]) + 1
+        levels.append((centres, probes))
+        asked -= centres[nearest[true]]
+        sample = sample - centres[nearest]
+    return levels
+
+
+def _file(
+    batches: Iterator[pa.RecordBatch], levels: list[tuple[np.ndarray, int]], longest: float, probe: bool
+) -> Iterator[pa.RecordBatch]:
+    """Add the nearest list to each row to store, or the lists to probe, nearest first, to each query (``longest`` 0)."""
     for batch in batches:
         if batch.num_rows:
-            vectors, _ = same_width(matrix(pa.Table.from_batches([batch])), centres[:1, :-1])
-            nearest = np.argsort(_distances(_lifted(vectors, longest), centres), axis=1)[:, :probes]
-            column = pa.array(nearest.astype(np.int64).tolist(), pa.list_(pa.int64()))
+            vectors, _ = same_width(matrix(pa.Table.from_batches([batch])), levels[0][0][:1, :-1])
+            rest, tiles = _lifted(vectors, longest), np.zeros((batch.num_rows, 1), np.int64)
+            for centres, probes in levels:
+                near = np.argsort(_distances(rest, centres), axis=1)[:, : probes if probe else 1]
+                rest = (rest[:, None] - centres[near]).reshape(-1, rest.shape[1])
+                tiles = (tiles.reshape(-1, 1) * len(centres) + near).reshape(batch.num_rows, -1)
+            column = pa.array(tiles.tolist(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.select(["id", "vector"]).columns, column], ["id", "vector", "tiles"])
 
 
 def _adaptive_search(query_ids, queries, ids, rows, bounds, k: int, longest: float):
+    """Search all queries of a tile together, column block by column block."""
     width = rows.shape[1] + 1
     turn = np.linalg.qr(np.random.default_rng(12).standard_normal((width, width)))[0]
     turned, asked = _lifted(rows, longest) @ turn, _lifted(queries, 0) @ turn
-    cuts = [*range(0, width, COLUMNS), width]
-    blocks = [np.ascontiguousarray(turned[:, a:b]) for a, b in zip(cuts, cuts[1:])]
-    for query, original, point, bound in zip(query_ids, queries, asked, bounds):
-        left = np.flatnonzero(ids != query)
-        first = left[: 8 * k]
-        known = ((turned[first] - point) ** 2).sum(axis=1)
-        limit = np.partition(known, k - 1)[k - 1] if len(known) > k else np.inf
-        limit = min(limit, longest + (original**2).sum() - 2 * bound + 1e-9 * longest)
-        partial_sum = np.zeros(len(left))
-        for block, a, b in zip(blocks, cuts, cuts[1:]):
-            partial_sum += ((block[left] - point[a:b]) ** 2).sum(axis=1)
-            if b < width:
-                # Over b of the components, a distance within the limit seldom looks larger than this.
-                stay = partial_sum <= limit * b / width * (1 + CERTAINTY / np.sqrt(b)) ** 2
-                left, partial_sum = left[stay], partial_sum[stay]
-                if len(left) > k and b == COLUMNS:
-                    near = left[np.argpartition(partial_sum, k - 1)[:k]]
-                    limit = min(limit, ((turned[near] - point) ** 2).sum(axis=1).max())
-        scores = (rows[left] * original).sum(axis=1)
-        left, scores = left[scores >= bound], scores[scores >= bound]
-        keep = best(ids[left], scores, k)
-        yield query, ids[left[keep]], scores[keep]
+    limits = longest + (queries**2).sum(axis=1) - 2 * bounds
+    step = max(1, PAIRS // (len(ids) + k * width))
+    for at in range(0, len(query_ids), step):
+        chunk = slice(at, at + step)
+        query, row = _near_pairs(asked[chunk], turned, query_ids[chunk, None] == ids, limits[chunk], k, 1e-9 * longest)
+        query += at
+        scores = (rows[row] * queries[query]).sum(axis=1)
+        keep = np.flatnonzero(scores >= bounds[query])
+        keep = keep[np.lexsort((ids[row[keep]], -scores[keep], query[keep]))]
+        # The place of each pair among those of its query.
+        place = np.arange(len(keep)) - np.searchsorted(query[keep], query[keep])
+        keep = keep[place < k]
+        yield query_ids[query[keep]], ids[row[keep]], scores[keep]
+
+
+def _near_pairs(
+    asked: np.ndarray, turned: np.ndarray, own: np.ndarray, limits: np.ndarray, k: int, rounding: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a row whose distance may be within the query's limit, or among its ``k`` smallest."""
+    width = turned.shape[1]
+    partial_sums = np.where(own, np.inf, 0.0)
+    query = row = None
+    for a in range(0, width, COLUMNS):
+        b = min(a + COLUMNS, width)
+        if query is None:
+            partial_sums += _distances(asked[:, a:b], turned[:, a:b])
+        else:
+            partial_sums += ((turned[row, a:b] - asked[query, a:b]) ** 2).sum(axis=1)
+        if a == 0 and len(turned) > k:
+            near = np.argpartition(partial_sums, k - 1, axis=1)[:, :k]
+            limits = np.minimum(limits, ((turned[near] - asked[:, None]) ** 2).sum(axis=2).max(axis=1))
+        # The share of a distance that b of its rotated components hold follows a beta distribution.
+        share = b / width
+        most = (limits + rounding) * min(1, share + CERTAINTY * np.sqrt(2 * share * (1 - share) / (width + 2)))
+        if query is not None:
+            stay = partial_sums <= most[query]
+            query, row, partial_sums = query[stay], row[stay], partial_sums[stay]
+            continue
+        stay = (partial_sums <= most[:, None]) & ~own
+        # Whole blocks are multiplied while many pairs are left, single pairs after that.
+        if b == width or np.count_nonzero(stay) * 16 < stay.size:
+            query, row = np.nonzero(stay)
+            partial_sums = partial_sums[query, row]
+        else:
+            partial_sums[~stay] = np.inf
+    return query, row
 
 
 def nearest_neighbours(
     queries: DataFrame, rows: DataFrame, k: int = 20, recall: float = 0.95, sample_rows: int = 20_000,
-    id_column: str = "vec_id", vector_column: str = "embedding",
+    id_column: str = "vec_id", vector_column: str = "embedding", list_rows: int = LIST_ROWS, most_centres: int = CENTRES,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows by inner product, a row with the query's own id aside.
 
@@ -107,7 +167,9 @@ def nearest_neighbours(
     empty or not finite throughout take no part; shorter ones count as padded with zeros.
 
     The lists' centres and the number of probes are fitted on at most ``sample_rows`` rows; every
-    row is filed. A list with many rows is searched in parts, so that no task holds it whole.
+    row is filed. There is a list for every ``list_rows`` rows, by as many levels of up to
+    ``most_centres`` centres as that takes. A list with many rows is searched in parts, so that no
+    task holds it whole.
     """
     some = F.exists("vector", lambda x: x != 0)
     rows = stored(usable_vectors(rows, id_column, vector_column).where(some), "vectors")
@@ -117,16 +179,17 @@ def nearest_neighbours(
     if not count:
         return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     picked = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
-    lists = min(MOST_LISTS, -(-count // LIST_ROWS))
-    centres, probes = fit_lists(_lifted(matrix(picked), longest), lists, k, recall)
+    lists = -(-count // list_rows)
+    levels = fit_lists(_lifted(matrix(picked), longest), lists, k, recall, most_centres)
 
     schema = "id bigint, vector array<double>, tiles array<bigint>"
-    filed = rows.mapInArrow(partial(_file, centres=centres, longest=longest, probes=1), schema)
+    filed = rows.mapInArrow(partial(_file, levels=levels, longest=longest, probe=False), schema)
     filed = stored(filed.select("id", "vector", F.col("tiles")[0].alias("tile")), "lists")
-    # One row for each list, of which there are MOST_LISTS at most.
-    parts = F.broadcast(filed.groupBy("tile").agg(F.ceil(F.count("*") / LIST_ROWS).alias("parts")))
+    parts = filed.groupBy("tile").agg(F.ceil(F.count("*") / list_rows).alias("parts"))
+    if lists <= BROADCAST_LISTS:
+        parts = F.broadcast(parts)
     filed = filed.join(parts, "tile").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    asked = queries.mapInArrow(partial(_file, centres=centres, longest=0.0, probes=probes), schema)
+    asked = queries.mapInArrow(partial(_file, levels=levels, longest=0.0, probe=True), schema)
     asked = asked.select("id", "vector", F.posexplode("tiles").alias("place", "tile")).join(parts, "tile")
     asked = stored(asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))), "probes")
     search = partial(_adaptive_search, k=k, longest=longest)

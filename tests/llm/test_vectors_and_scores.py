@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from linesmith.llm.exact_search import exact_top_k
-from linesmith.llm.neighbours import nearest_neighbours
+from linesmith.llm.neighbours import fit_lists, nearest_neighbours
 from linesmith.llm.quality import fit_quality, score_quality
 
 SCHEMA = "vec_id bigint, embedding array<float>, id string"
@@ -42,6 +42,22 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
     assert nearest_neighbours(rows.where("false"), rows.where("false")).count() == 0
 
 
+def test_many_lists_are_probed_in_part(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 16))
+    good = centres[rng.integers(0, 40, 3000)] + 0.3 * rng.normal(size=(3000, 16))
+    good[100:500] = good[100]
+    rows = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(good)], SCHEMA.replace("float", "double"))
+    want = {(q, i): s for q, _, i, s in brute(good, 20, 20)}
+    levels = fit_lists(np.column_stack([good, np.zeros(len(good))]), 60, 20, 0.95, most_centres=8)
+    assert [len(centres) for centres, _ in levels] == [8, 8] and np.prod([probes for _, probes in levels]) < 32
+    for most_centres in (8, 100):
+        found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, list_rows=50, most_centres=most_centres).collect()
+        # Equal vectors have equal scores, so hits are counted by score.
+        last = {q: s for (q, _), s in want.items()}
+        assert len(found) == len(want) and sum(r.score >= last[r.query_id] - 1e-9 for r in found) >= 0.9 * len(want)
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(7)
 
