@@ -18,6 +18,7 @@ from linesmith.sinks import fs
 from linesmith.sinks.publish import fresh_output
 from linesmith.sinks.text import read_lines
 from linesmith.sources.archives import SUMMARY_SCHEMA, archive_lines, empty_members, summarise_archives, unpack_archives, unreadable_archives
+from linesmith.sources.salvage import SALVAGE_SCHEMA, salvage_archives
 from linesmith.sources.tables import read_raw
 
 ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
@@ -200,3 +201,20 @@ def archive_delivery_report(
     summaries.where("error is not null").select("path", "error").write.parquet(f"{path}/_unreadable")
     fs.remove_own(spark, scratch)
     return spark.read.schema(report.schema).parquet(path)
+
+
+def salvage_damaged_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Recover the lines that can still be read from uploads that are damaged or cut short, and count them by member.
+
+    The lines go to ``<output>/lines``, one gzip text file for each upload; the paths of uploads from which
+    nothing could be recovered go to ``<output>/lost``.
+    """
+    path, scratch = fresh_output(spark, output, "salvaged_archives"), work_path(spark, "salvaged-rows")
+    salvage_archives(read_raw(spark, data_dir, "archive_uploads")).write.parquet(scratch)
+    found = spark.read.schema(SALVAGE_SCHEMA).parquet(scratch)
+    found.where("line_no > 0").repartition("path").sortWithinPartitions("path", "member_no", "line_no").select(
+        F.col("path").alias("upload"), "line"
+    ).write.option("compression", "gzip").option("lineSep", "\n").partitionBy("upload").text(f"{path}/lines")
+    found.where("member_no is null").select("path").write.parquet(f"{path}/lost")
+    members = found.where("member_no is not null").groupBy("path", "member_no", "member", "complete")
+    return members.agg(F.count_if(F.col("line_no") > 0).alias("lines"))
