@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from linesmith.plans.weather.anomalies import monthly_temperature_anomalies
 from linesmith.session import work_path
 
-MONTHS = [f"month_{m}" for m in range(1, 13)]
+MONTHS = range(12)
 SETTLED = 1e-9
 
 
 def yearly_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's usual temperature of every calendar month, in tenths of a degree; stations that lack a month are left out."""
     normals = monthly_temperature_anomalies(spark, data_dir)
-    by_month = [F.max(F.when(F.col("month") == i + 1, F.col("normal"))).alias(m) for i, m in enumerate(MONTHS)]
-    return normals.groupBy("station_id").agg(*by_month).dropna()
+    by_month = [F.max(F.when(F.col("month") == m + 1, F.col("normal"))) for m in MONTHS]
+    return normals.groupBy("station_id").agg(F.array(*by_month).alias("course")).where(F.forall("course", F.isnotnull))
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared distance to the nearest centre, and which one that is."""
-    squares = [sum((F.col(m) - F.lit(x)) * (F.col(m) - F.lit(x)) for m, x in zip(MONTHS, centre)) for centre in centres]
-    return F.array_min(F.array(*[F.struct(s.alias("square"), F.lit(i + 1).alias("group_no")) for i, s in enumerate(squares)]))
+    def measured(centre: Column, place: Column) -> Column:
+        squares = F.zip_with(centre, "course", lambda a, b: (a - b) * (a - b))
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x).alias("square"), (place + 1).alias("group_no"))
+
+    # The centres are data of the expression, not part of its code, so it is compiled only once.
+    return F.array_min(F.transform(F.lit(centres), measured))
 
 
 def _first_centres(courses: DataFrame, k: int) -> list[list[float]]:
@@ -33,7 +37,7 @@ def _first_centres(courses: DataFrame, k: int) -> list[list[float]]:
     while len(centres) < k:
         weight = _nearest(centres).getField("square") if centres else F.lit(1.0)
         even = (F.pmod(F.xxhash64("station_id", F.lit(len(centres))), F.lit(1 << 31)) + 0.5) / (1 << 31)
-        drawn = F.max_by(F.array(*MONTHS), F.when(weight > 0, F.log(even) / weight))
+        drawn = F.max_by("course", F.when(weight > 0, F.log(even) / weight))
         course = courses.agg(drawn.alias("course")).first().course
         if course is None:
             break
@@ -56,7 +60,7 @@ def group_courses(courses: DataFrame, k: int = 8) -> DataFrame:
         near = courses.withColumn("near", _nearest(centres))
         # The course farthest from its centre starts a group anew if one has become empty.
         rows = near.groupBy("near.group_no").agg(
-            F.array(*map(F.avg, MONTHS)).alias("mean"), F.max_by(F.struct("near.square", F.array(*MONTHS).alias("course")), "near.square").alias("far")
+            F.array(*[F.avg(F.col("course")[m]) for m in MONTHS]).alias("mean"), F.max(F.struct("near.square", "course")).alias("far")
         ).collect()
         means = {r.group_no: r.mean for r in rows}
         spare = [r.far.course for r in sorted(rows, key=lambda r: -r.far.square)]

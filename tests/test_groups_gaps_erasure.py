@@ -5,15 +5,17 @@ import random
 
 from linesmith.plans.erasure import erase_listeners
 from linesmith.plans.weather.gaps import estimate_missing_temperatures
-from linesmith.plans.weather.groups import MONTHS, climate_groups, group_courses
+from linesmith.plans.weather.groups import climate_groups, group_courses
 from linesmith.sinks import fs
 from tests.helpers import weather_line, write_tables
 
+COURSES = "station_id string, course array<double>"
+
 
 def test_no_station_is_nearer_to_another_group(spark):
     rng = random.Random(3)
     courses = {f"s{i}": [rng.choice([0, 100, 250]) + 80 * math.sin(m / 2) + rng.gauss(0, 20) for m in range(12)] for i in range(200)}
-    table = spark.createDataFrame([(s, *c) for s, c in courses.items()], ["station_id", *MONTHS])
+    table = spark.createDataFrame(list(courses.items()), COURSES)
     found = {r.station_id: r for r in group_courses(table, 6).collect()}
     members = {}
     for station, row in found.items():
@@ -26,7 +28,7 @@ def test_no_station_is_nearer_to_another_group(spark):
 
 
 def test_few_different_courses_make_few_groups(spark):
-    table = spark.createDataFrame([(f"s{i}", *[float(i % 3)] * 12) for i in range(9)], ["station_id", *MONTHS])
+    table = spark.createDataFrame([(f"s{i}", [float(i % 3)] * 12) for i in range(9)], COURSES)
     found = group_courses(table).collect()
     assert {r.group_no for r in found} == {1, 2, 3} and all(r.distance == 0 for r in found)
     assert group_courses(table.where("false")).count() == 0
