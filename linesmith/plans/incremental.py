@@ -26,6 +26,9 @@ from linesmith.sources.listening import parse_listens
 from linesmith.sources.tables import read_raw
 
 YEAR_MAX_SCHEMA = "year int, max_temperature int"
+PAIRS_SCHEMA = "track_id int, user_id int, batch string"
+# Up to this many pairs of a batch, about 20 MB, are sent to all tasks that read the earlier ones.
+BROADCAST_PAIRS = 1_000_000
 STATS_SCHEMA = "track_id int, listeners bigint, plays bigint, scrobbles bigint, radio_plays bigint, skips bigint"
 
 
@@ -97,7 +100,7 @@ def _batch_col(source_file):
 def apply_listen_files(
     spark: SparkSession, data_dir: str, root: str, files: Iterable[str], step_size: int = 1
 ) -> list[str]:
-    """Store each pending file's listener pairs and sums as its own delta, then refresh the statistics.
+    """Store each pending file's new listener pairs and its sums as its own delta, then refresh the statistics.
 
     Files are applied ``step_size`` at a time (one by default), with the
     statistics stored and the files marked after each step.
@@ -116,10 +119,14 @@ def _apply_listen_step(spark: SparkSession, data_dir: str, root: str, pending: l
     raw = read_raw(spark, data_dir, "listen_lines").where(F.col("source_file").isin(pending))
     parsed = parse_listens(raw).withColumn("batch", _batch_col(F.col("source_file")))
     is_listen = F.col("listen_status") == "listen"
+    # Files are published in this order, so a pair that several files hold is stored with the first of them.
+    first = F.min(F.when(is_listen, F.col("source_file")))
     pairs = (
-        parsed.groupBy("batch", "track_id", "user_id").agg(F.max(is_listen).alias("_listen"))
-        .where(F.col("_listen")).select("batch", "track_id", "user_id")
+        parsed.groupBy("track_id", "user_id").agg(first.alias("_first")).where(F.col("_first").isNotNull())
+        .select("track_id", "user_id", _batch_col(F.col("_first")).alias("batch"))
     )
+    if fs.exists(spark, f"{root}/pairs"):
+        pairs = _new_pairs(pairs, f"{root}/pairs")
     valid_sum = F.col("sum_valid")
 
     def total(c):
@@ -145,11 +152,24 @@ def _apply_listen_step(spark: SparkSession, data_dir: str, root: str, pending: l
         mark_applied(spark, root, f)
 
 
+def _new_pairs(pairs: DataFrame, stored: str) -> DataFrame:
+    """The pairs that no earlier batch has stored. Earlier pairs are read, but shuffled only for a very large batch."""
+    spark = pairs.sparkSession
+    path = work_path(spark, "batch-pairs")
+    pairs.write.parquet(path)
+    pairs = spark.read.schema(PAIRS_SCHEMA).parquet(path)
+    sought = pairs.select("track_id", "user_id")
+    if pairs.count() <= BROADCAST_PAIRS:
+        sought = F.broadcast(sought)
+    known = spark.read.schema(PAIRS_SCHEMA).parquet(stored).join(sought, ["track_id", "user_id"], "left_semi")
+    return pairs.join(known, ["track_id", "user_id"], "left_anti")
+
+
 def stats_from_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Track statistics over every stored delta: listeners distinct across batches, totals summed."""
-    pairs = spark.read.parquet(f"{root}/pairs").select("track_id", "user_id")
+    """Track statistics over every stored delta: each listener stored once, totals summed."""
+    pairs = spark.read.parquet(f"{root}/pairs").select("track_id")
     sums = spark.read.parquet(f"{root}/sums").select("track_id", "scrobbles", "radio_plays", "skips")
-    listeners = pairs.distinct().groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
+    listeners = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
     totals = sums.groupBy("track_id").agg(*[F.sum(c).alias(c) for c in ("scrobbles", "radio_plays", "skips")])
     zero = F.lit(0).cast("bigint")
     joined = listeners.join(totals, "track_id", "full_outer")

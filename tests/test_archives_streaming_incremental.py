@@ -169,5 +169,7 @@ def test_incremental_track_statistics_after_each_batch(spark, tmp_path):
         assert got == sorted(tuple(r) for r in listening.track_statistics(spark, sub).collect())
     again = incremental.incremental_track_statistics(spark, d, root, files=["p0"])
     assert sorted(tuple(r) for r in again.collect()) == got
+    # Each listener of a track is stored once, however many files hold it.
+    assert spark.read.parquet(f"{root}/pairs").count() == sum(r[1] for r in got)
     together = incremental.incremental_track_statistics(spark, d, str(tmp_path / "together"), step_size=3)
     assert sorted(tuple(r) for r in together.collect()) == got
