@@ -94,6 +94,8 @@ def _file(
     for batch in batches:
         if batch.num_rows:
             vectors, _ = same_width(matrix(pa.Table.from_batches([batch])), levels[0][0][:1, :-1])
+            # Components beyond those of the sample don't help to find the list.
+            vectors = vectors[:, : levels[0][0].shape[1] - 1]
             rest, tiles = _lifted(vectors, longest), np.zeros((batch.num_rows, 1), np.int64)
             for centres, probes in levels:
                 near = np.argsort(_distances(rest, centres), axis=1)[:, : probes if probe else 1]

@@ -69,3 +69,10 @@ def test_quality_is_learned(spark):
     docs = spark.createDataFrame([*[(i, t) for i, t, _ in rows[400:]], (900, None), (901, "")], "doc_id bigint, text string")
     scores = {r.id: r.score for r in score_quality(docs, model).collect()}
     assert all((scores[i] >= 0.5) == bool(label) for i, _, label in rows[400:]) and scores[900] == scores[901]
+
+
+def test_a_vector_longer_than_all_sampled_ones_is_found(spark):
+    rows = [(i, [1.0, i / 100], "x") for i in range(60)] + [(60, [0.5, 0.5, 0.5, 9.0], "x")]
+    rows = spark.createDataFrame(rows, SCHEMA.replace("float", "double"))
+    found = nearest_neighbours(rows.where("vec_id >= 59"), rows, k=60, sample_rows=5).collect()
+    assert len(found) == 120 and {(r.query_id, r.vec_id) for r in found} >= {(59, 60), (60, 59)}
