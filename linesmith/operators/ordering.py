@@ -22,6 +22,7 @@ def segmented_prefix_sum(
     order: Sequence[Column],
     value: Column,
     name: str,
+    slim: DataFrame | None = None,
 ) -> DataFrame:
     """Sum of ``value`` over the rows before each row, within ``group``, in ``order``.
 
@@ -29,12 +30,15 @@ def segmented_prefix_sum(
     example ``line_no div 65536``).  Each row's window is limited to its
     chunk, and the totals of earlier chunks come from a per-chunk table
     whose size is the number of chunks, so a group of any size is split
-    over many tasks.
+    over many tasks.  ``slim`` may give the same rows without wide columns
+    that neither ``chunk`` nor ``value`` needs, so that these move only once.
     """
     group = list(group)
     keyed = df.withColumn("_chunk", chunk).withColumn("_value", value)
     in_chunk = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = keyed.withColumn("_local", F.coalesce(F.sum("_value").over(in_chunk), F.lit(0)))
+    if slim is not None:
+        keyed = slim.withColumn("_chunk", chunk).withColumn("_value", value)
     sizes = keyed.groupBy(*group, "_chunk").agg(F.sum("_value").alias("_total"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, "_chunk", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
@@ -55,9 +59,14 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "posit
     come from a sample, and sorting again could place them elsewhere. The
     result is returned in that order.
     """
-    path = work_path(df.sparkSession, "ordered")
-    df.orderBy(*order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
-    ordered = df.sparkSession.read.parquet(path)
-    numbered = segmented_prefix_sum(ordered, [], F.col("_part"), list(order), F.lit(1), name)
-    numbered = numbered.withColumn(name, F.col(name) + 1).drop("_part")
-    return numbered.orderBy(name)
+    spark, path = df.sparkSession, work_path(df.sparkSession, "ordered")
+    # The id holds the number of the sorted partition above its lower 33 bits, and the row's place in it below them.
+    df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    ordered = spark.read.parquet(path).withColumn("_part", F.shiftright("_place", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_rows"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND((1 << 33) - 1)
+    # There is one offset for each sorted partition, so the rows stay where they are.
+    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + place + 1)
+    return numbered.drop("_part", "_place", "_offset").orderBy(name)

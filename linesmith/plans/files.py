@@ -65,10 +65,12 @@ def scan_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     Offsets are a chunked prefix sum of UTF-8 lengths plus one newline; the
     global order is a range sort numbered per sorted partition.
     """
-    lines = wx.distinct_lines(read_raw(spark, data_dir, "weather_lines"))
+    # Dealt out by file and chunk, copies of a line meet where offsets are added up, so the lines move once for both.
+    size = F.octet_length("line").cast("bigint") + 1
+    lines = read_raw(spark, data_dir, "weather_lines").withColumn("_of", F.floor(F.col("line_no") / LINE_CHUNK)).withColumn("_size", size)
     with_offsets = segmented_prefix_sum(
-        lines, ["source_file"], F.floor(F.col("line_no") / LINE_CHUNK), [F.col("line_no")],
-        F.octet_length("line").cast("bigint") + 1, "offset",
+        wx.distinct_lines(lines.repartition("source_file", "_of")), ["source_file"], F.col("_of"), [F.col("line_no")], F.col("_size"), "offset",
+        slim=wx.distinct_lines(lines.drop("line")),
     )
     ordered = global_row_number(with_offsets, [F.col("offset"), F.col("source_file"), F.col("line_no")], "position")
     return ordered.select("source_file", "line_no", "offset", "line", "position")

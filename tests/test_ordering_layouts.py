@@ -135,3 +135,12 @@ def test_compaction_keeps_files_whole_and_ordered(spark, small_dir):
         parts.append("\n".join(["", *g.line, ""]))
     for _, g in src.drop_duplicates(["source_file", "line_no"]).sort_values("line_no").groupby("source_file"):
         assert any("\n".join(["", *g.line, ""]) in part for part in parts)
+
+
+def test_global_row_number_moves_the_rows_only_to_sort_them(spark, capsys):
+    rows = spark.range(5000).select((F.col("id") * 37 % 5000).alias("x"), F.lit("wide text").alias("text"))
+    numbered = global_row_number(rows, [F.col("x")])
+    numbered.explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 1 and "_part" in moves[0]  # the sizes of the sorted partitions
+    assert [r.position - r.x for r in numbered.collect()] == [1] * 5000
