@@ -27,6 +27,7 @@ from linesmith.sources.tables import read_raw
 
 YEAR_MAX_SCHEMA = "year int, max_temperature int"
 PAIRS_SCHEMA = "track_id int, user_id int, batch string"
+SUMS_SCHEMA = "track_id int, listeners bigint, scrobbles bigint, radio_plays bigint, skips bigint, batch string"
 # Up to this many pairs of a batch, about 20 MB, are sent to all tasks that read the earlier ones.
 BROADCAST_PAIRS = 1_000_000
 STATS_SCHEMA = "track_id int, listeners bigint, plays bigint, scrobbles bigint, radio_plays bigint, skips bigint"
@@ -102,20 +103,23 @@ def apply_listen_files(
 ) -> list[str]:
     """Store each pending file's new listener pairs and its sums as its own delta, then refresh the statistics.
 
-    Files are applied ``step_size`` at a time (one by default), with the
-    statistics stored and the files marked after each step.
+    The deltas of all pending files are worked out together, in one pass over the input. Files are
+    then applied ``step_size`` at a time (one by default), with the statistics stored and the files
+    marked after each step, so a step's work doesn't grow with the input.
 
-    Each batch's delta is written in a private attempt folder and moved into
-    place by an atomic rename; a batch redone after a stop finds its delta
+    A delta is moved into place by an atomic rename; a batch redone after a stop finds its delta
     already in place (complete, since renames are atomic) and keeps it.
     """
     pending = sorted({f for f in files if not is_applied(spark, root, f)})
-    for start in range(0, len(pending), step_size):
-        _apply_listen_step(spark, data_dir, root, pending[start:start + step_size])
+    if pending:
+        deltas = _listen_deltas(spark, data_dir, root, pending)
+        for start in range(0, len(pending), step_size):
+            _apply_listen_step(spark, root, pending[start:start + step_size], deltas)
     return pending
 
 
-def _apply_listen_step(spark: SparkSession, data_dir: str, root: str, pending: list[str]) -> None:
+def _listen_deltas(spark: SparkSession, data_dir: str, root: str, pending: list[str]) -> str:
+    """A folder with what each pending file adds to the ones before it: ``pairs`` and ``sums``, by batch."""
     raw = read_raw(spark, data_dir, "listen_lines").where(F.col("source_file").isin(pending))
     parsed = parse_listens(raw).withColumn("batch", _batch_col(F.col("source_file")))
     is_listen = F.col("listen_status") == "listen"
@@ -127,6 +131,14 @@ def _apply_listen_step(spark: SparkSession, data_dir: str, root: str, pending: l
     )
     if fs.exists(spark, f"{root}/pairs"):
         pairs = _new_pairs(pairs, f"{root}/pairs")
+    attempt = attempt_path(root)
+    # Laid out by batch, so that the number of files stays near that of the batches.
+    pairs.repartitionByRange("batch", "track_id", "user_id").write.partitionBy("batch").parquet(f"{attempt}/pairs")
+    pairs = spark.read.schema(PAIRS_SCHEMA).parquet(f"{attempt}/pairs")
+    if fs.exists(spark, f"{root}/pairs"):
+        # A run that stopped halfway may have stored a pending file's pairs without its sums.
+        stored = spark.read.schema(PAIRS_SCHEMA).parquet(f"{root}/pairs")
+        pairs = pairs.unionByName(stored.where(F.col("batch").isin([batch_id(f) for f in pending])))
     valid_sum = F.col("sum_valid")
 
     def total(c):
@@ -138,15 +150,19 @@ def _apply_listen_step(spark: SparkSession, data_dir: str, root: str, pending: l
              F.max(valid_sum).alias("_present"))
         .where(F.col("_present")).drop("_present")
     )
-    for name, df in (("pairs", pairs), ("sums", sums)):
-        attempt = attempt_path(root)
-        df.write.partitionBy("batch").parquet(attempt)
+    listeners = pairs.groupBy("batch", "track_id").agg(F.count("*").alias("listeners"))
+    sums = sums.join(listeners, ["batch", "track_id"], "full_outer")
+    sums.repartitionByRange("batch", "track_id").write.partitionBy("batch").parquet(f"{attempt}/sums")
+    return attempt
+
+
+def _apply_listen_step(spark: SparkSession, root: str, pending: list[str], deltas: str) -> None:
+    for name, schema in (("pairs", PAIRS_SCHEMA), ("sums", SUMS_SCHEMA)):
         for f in pending:
-            bid = batch_id(f)
-            src = f"{attempt}/batch={bid}"
+            src = f"{deltas}/{name}/batch={batch_id(f)}"
             if not fs.exists(spark, src):
-                df.sparkSession.createDataFrame([], df.drop("batch").schema).write.parquet(src)
-            publish(spark, src, f"{root}/{name}/batch={bid}")
+                spark.createDataFrame([], schema).drop("batch").write.parquet(src)
+            publish(spark, src, f"{root}/{name}/batch={batch_id(f)}")
     write_version(stats_from_deltas(spark, root), f"{root}/stats", ["track_id"])
     for f in pending:
         mark_applied(spark, root, f)
@@ -166,21 +182,11 @@ def _new_pairs(pairs: DataFrame, stored: str) -> DataFrame:
 
 
 def stats_from_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Track statistics over every stored delta: each listener stored once, totals summed."""
-    pairs = spark.read.parquet(f"{root}/pairs").select("track_id")
-    sums = spark.read.parquet(f"{root}/sums").select("track_id", "scrobbles", "radio_plays", "skips")
-    listeners = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
-    totals = sums.groupBy("track_id").agg(*[F.sum(c).alias(c) for c in ("scrobbles", "radio_plays", "skips")])
-    zero = F.lit(0).cast("bigint")
-    joined = listeners.join(totals, "track_id", "full_outer")
-    return joined.select(
-        "track_id",
-        F.coalesce("listeners", zero).alias("listeners"),
-        (F.coalesce("scrobbles", zero) + F.coalesce("radio_plays", zero)).alias("plays"),
-        F.coalesce("scrobbles", zero).alias("scrobbles"),
-        F.coalesce("radio_plays", zero).alias("radio_plays"),
-        F.coalesce("skips", zero).alias("skips"),
-    )
+    """Track statistics over every stored delta: its new listeners and its totals, summed."""
+    sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/sums")
+    counts = ("listeners", "scrobbles", "radio_plays", "skips")
+    stats = sums.groupBy("track_id").agg(*[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in counts])
+    return stats.select("track_id", "listeners", (F.col("scrobbles") + F.col("radio_plays")).alias("plays"), *counts[1:])
 
 
 def incremental_track_statistics(

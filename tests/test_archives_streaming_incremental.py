@@ -6,6 +6,7 @@ import io
 import os
 import tarfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from linesmith.plans import incremental, listening, traffic
@@ -173,3 +174,25 @@ def test_incremental_track_statistics_after_each_batch(spark, tmp_path):
     assert spark.read.parquet(f"{root}/pairs").count() == sum(r[1] for r in got)
     together = incremental.incremental_track_statistics(spark, d, str(tmp_path / "together"), step_size=3)
     assert sorted(tuple(r) for r in together.collect()) == got
+
+
+def test_many_listening_files_are_read_in_one_pass(spark, tmp_path, monkeypatch):
+    lines = [(f"p{n}", f"{user} {n % 2} 1 0 1") for n in range(5) for user in (1, n)]
+    folder, reads = write_tables(spark, tmp_path, {"listen_lines": lines}), []
+    read_raw = incremental.read_raw
+    monkeypatch.setattr(incremental, "read_raw", lambda *args: reads.append(args) or read_raw(*args))
+    root, publish = str(tmp_path / "state"), incremental.publish
+
+    def stopped(spark, source, target):
+        if "/sums/" in target:
+            raise InterruptedError
+        return publish(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "publish", stopped)
+        incremental.incremental_track_statistics(spark, folder, root)
+    reads.clear()
+    found = incremental.incremental_track_statistics(spark, folder, root)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, listening.track_statistics(spark, folder).collect()))
+    assert len(reads) == 2  # the names of the files, then their lines
+    assert len(incremental.committed_versions(spark, f"{root}/stats")) == 5
