@@ -9,6 +9,7 @@ from linesmith.operators.ordering import segmented_prefix_sum
 from linesmith.plans.weather.base import OBSERVATIONS_SQL, output_or_scratch, valid
 from linesmith.sinks.binary import read_int_text_pairs, write_int_text_pairs
 from linesmith.sinks.text import read_parts, write_delimited
+from linesmith.sources.weather import distinct_lines
 
 SORT_COLUMNS = ["source_file", "line_no", "temperature", "line"]
 
@@ -57,8 +58,10 @@ def _read_sorted_parts(spark: SparkSession, path: str) -> DataFrame:
 
 def sort_by_temperature_hashed(spark: SparkSession, data_dir: str, n: int = 8, output: str | None = None) -> DataFrame:
     """n files, each sorted by temperature; equal temperatures share a file; no order across files."""
-    records = keyed_records(spark, data_dir).select(*SORT_COLUMNS)
-    laid = records.repartition(n, "temperature").sortWithinPartitions("temperature", "source_file", "line_no")
+    # A file is written by one task. Copies are dropped file by file, so that neighbouring lines, which are alike,
+    # stay together and that task reads them well compressed.
+    by_file = keyed_records(spark, data_dir, dedupe=False).select(*SORT_COLUMNS).repartition("source_file")
+    laid = distinct_lines(by_file).repartition(n, "temperature").sortWithinPartitions("temperature", "source_file", "line_no")
     path = write_delimited(laid, output_or_scratch(spark, output, "sort_hashed"))
     return _read_sorted_parts(spark, path)
 
