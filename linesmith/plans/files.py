scan_unsplit_files: move the lines once instead of three times

Symptom: numbering the lines of 10 times as many files took 11 times the CPU seconds, most of them for moving and hashing whole lines.
Evidence: the table was read with its text twice, to number the lines and to count those of each chunk, and the text was shuffled once for each and again for the numbering: 491 MB for 2.2 million lines.
Fix: deal the lines out by file and chunk first, drop copies there in the sort that the numbering needs anyway, and count chunks without the text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 600 -> 499 s, shuffle 5.86 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 319 MB; at 6 GB of input CPU 2445 -> 1408 s, shuffle 36.37 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.70 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 565 -> 371 s, shuffle 5.86 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 319 MB.

@@ -47,9 +47,11 @@ def scan_unsplit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Same result as reading each file whole in one task, computed as a
     chunked prefix count so a large file is never a single task.
     """
-    lines = wx.distinct_lines(read_raw(spark, data_dir, "weather_lines"))
+    # Dealt out by file and chunk, copies of a line meet where lines are numbered, so the lines move once for both.
+    lines = read_raw(spark, data_dir, "weather_lines").withColumn("_of", F.floor(F.col("line_no") / LINE_CHUNK))
     numbered = segmented_prefix_sum(
-        lines, ["source_file"], F.floor(F.col("line_no") / LINE_CHUNK), [F.col("line_no")], F.lit(1), "position"
+        wx.distinct_lines(lines.repartition("source_file", "_of"), ["source_file", "_of", "line_no"]),
+        ["source_file"], F.col("_of"), [F.col("line_no")], F.lit(1), "position", slim=wx.distinct_lines(lines.drop("line")),
     )
     return numbered.select("source_file", "line_no", (F.col("position") + 1).alias("position"), "line")
 

@@ -125,15 +125,19 @@ def parse_observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLU
     return typed.select(*columns)
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+def distinct_lines(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """One row per line.  ``df`` keeps the line key, and rows equal in it are copies of one line.
 
     Comparing all columns plans as a hash aggregate with a map-side partial
     step; keeping the first value of each text column would sort instead.
     Callers project to the narrow typed columns first so the shuffle never
     carries the raw text it does not need.
+
+    Rows that are already dealt out by columns of the line key may give that
+    ``key``: they are then sorted by it and compared with their neighbours,
+    which needs no hash tables of whole lines and leaves them in order.
     """
-    return df.distinct()
+    return df.distinct() if key is None else df.dropDuplicates(list(key))
 
 
 def observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:

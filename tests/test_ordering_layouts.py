@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linesmith.operators.ordering import global_row_number, segmented_prefix_sum
 from linesmith.plans import files
 from linesmith.plans.weather import layouts, lookup, ordering
+from tests.helpers import write_tables
 
 
 def test_segmented_prefix_sum_matches_brute_force(spark):
@@ -122,6 +123,14 @@ def test_unsplit_positions_and_offsets(spark, small_dir):
     assert (first["offset"] == 0).all()
 
 
+def test_odd_lines_and_copies_are_numbered_across_chunks(spark, tmp_path):
+    numbers = [0, 1, 7, files.LINE_CHUNK - 1, files.LINE_CHUNK, files.LINE_CHUNK + 5, 9 * files.LINE_CHUNK]
+    lines = [("a", n, text) for n, text in zip(numbers, ["x", "", "é\r", None, "", "yy", "z"])] + [("b", 3, "only"), ("", 1, "unnamed")]
+    folder = write_tables(spark, tmp_path, {"weather_lines": lines * 2 + [(None, 1, "no file"), ("c", None, "no number")]})
+    found = {(r.source_file, r.line_no, r.line): r.position for r in files.scan_unsplit_files(spark, folder).collect()}
+    assert found == dict(zip(lines, [1, 2, 3, 4, 5, 6, 7, 1, 1]))
+
+
 def test_compaction_keeps_files_whole_and_ordered(spark, small_dir):
     from linesmith.sources.tables import read_raw
 

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from linesmith.plans import listening, numbers
+from linesmith.plans import files, listening, numbers
 from linesmith.plans.weather import keyed, stations, yearly
 from linesmith.plans.weather.base import valid
 from linesmith.sources.tables import read_raw
@@ -57,3 +57,8 @@ def test_top_k_is_a_bounded_sort(spark, small_dir):
 def test_projection_reaches_the_scan(spark, small_dir):
     plan = plan_of(read_raw(spark, small_dir, "weather_lines").select("source_file"))
     assert "ReadSchema: struct<source_file:string>" in plan
+
+
+def test_whole_files_are_numbered_with_one_move_of_their_lines(spark, small_dir):
+    plan = plan_of(files.scan_unsplit_files(spark, small_dir))
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[.*\bline#", plan, flags=re.MULTILINE)) == 1
