@@ -129,6 +129,9 @@ def test_odd_lines_and_copies_are_numbered_across_chunks(spark, tmp_path):
     folder = write_tables(spark, tmp_path, {"weather_lines": lines * 2 + [(None, 1, "no file"), ("c", None, "no number")]})
     found = {(r.source_file, r.line_no, r.line): r.position for r in files.scan_unsplit_files(spark, folder).collect()}
     assert found == dict(zip(lines, [1, 2, 3, 4, 5, 6, 7, 1, 1]))
+    found = [tuple(r) for r in files.scan_with_offsets(spark, folder).select("offset", "source_file", "line_no", "line").collect()]
+    offsets = [0, 2, 3, 7, 7, 8, 11, 0, 0]
+    assert found == sorted((offset, *line) for offset, line in zip(offsets, lines))
 
 
 def test_compaction_keeps_files_whole_and_ordered(spark, small_dir):

@@ -62,3 +62,9 @@ def test_projection_reaches_the_scan(spark, small_dir):
 def test_whole_files_are_numbered_with_one_move_of_their_lines(spark, small_dir):
     plan = plan_of(files.scan_unsplit_files(spark, small_dir))
     assert len(re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[.*\bline#", plan, flags=re.MULTILINE)) == 1
+
+
+def test_offsets_are_added_up_without_hashing_whole_lines(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(files, "global_row_number", lambda df, order, name: df.withColumn(name, F.lit(0)))
+    plan = plan_of(files.scan_with_offsets(spark, small_dir))
+    assert nodes(plan, "SortAggregate") and not re.search(r"HashAggregate\nInput .*\nKeys \[\d+\]: \[.*\bline#", plan)
