@@ -70,9 +70,10 @@ def scan_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     # Dealt out by file and chunk, copies of a line meet where offsets are added up, so the lines move once for both.
     size = F.octet_length("line").cast("bigint") + 1
     lines = read_raw(spark, data_dir, "weather_lines").withColumn("_of", F.floor(F.col("line_no") / LINE_CHUNK)).withColumn("_size", size)
+    lines, key = lines.repartition("source_file", "_of"), ["source_file", "_of", "line_no"]
     with_offsets = segmented_prefix_sum(
-        wx.distinct_lines(lines.repartition("source_file", "_of"), ["source_file", "_of", "line_no"]),
-        ["source_file"], F.col("_of"), [F.col("line_no")], F.col("_size"), "offset", slim=wx.distinct_lines(lines.drop("line")),
+        wx.distinct_lines(lines, key), ["source_file"], F.col("_of"), [F.col("line_no")], F.col("_size"), "offset",
+        slim=wx.distinct_lines(lines.drop("line"), key),
     )
     ordered = global_row_number(with_offsets, [F.col("offset"), F.col("source_file"), F.col("line_no")], "position")
     return ordered.select("source_file", "line_no", "offset", "line", "position")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesmith.functions.strings import (
@@ -134,10 +134,13 @@ def distinct_lines(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame
     carries the raw text it does not need.
 
     Rows that are already dealt out by columns of the line key may give that
-    ``key``: they are then sorted by it and compared with their neighbours,
-    which needs no hash tables of whole lines and leaves them in order.
+    ``key``: they are then sorted by it and the first of each is kept, which
+    needs no hash tables and leaves them in order.
     """
-    return df.distinct() if key is None else df.dropDuplicates(list(key))
+    if key is None:
+        return df.distinct()
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(key[-1]))
+    return df.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def observations(raw: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:

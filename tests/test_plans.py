@@ -67,4 +67,6 @@ def test_whole_files_are_numbered_with_one_move_of_their_lines(spark, small_dir)
 def test_offsets_are_added_up_without_hashing_whole_lines(spark, small_dir, monkeypatch):
     monkeypatch.setattr(files, "global_row_number", lambda df, order, name: df.withColumn(name, F.lit(0)))
     plan = plan_of(files.scan_with_offsets(spark, small_dir))
-    assert nodes(plan, "SortAggregate") and not re.search(r"HashAggregate\nInput .*\nKeys \[\d+\]: \[.*\bline#", plan)
+    assert not re.search(r"HashAggregate\nInput .*\nKeys \[\d+\]: \[.*\bline#", plan)
+    # A chunk's lengths are added up where its lines meet: besides these and the lines, only rows for whole chunks move.
+    assert nodes(plan, "Exchange") == 3
